@@ -42,12 +42,14 @@ def _single_diacritic_table() -> tuple[str, str]:
     """
     src, dst = [], []
     for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
-        parts = unicodedata.normalize("NFD", ch)
+        low = chr(cp).lower()
+        if len(low) != 1:
+            continue
+        parts = unicodedata.normalize("NFD", low)
         if len(parts) == 2 and parts[0].isascii() and parts[0].isalpha() \
                 and unicodedata.combining(parts[1]):
-            src.append(ch.lower() if ch.lower() != ch else ch)
-            dst.append(parts[0].lower())
+            src.append(low)
+            dst.append(parts[0])
     pairs = dict(zip(src, dst))
     return "".join(pairs.keys()), "".join(pairs.values())
 
