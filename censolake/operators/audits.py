@@ -177,3 +177,62 @@ def field_dictionary(records: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set(F.when(F.col("is_last"), F.col("m.kind")))).alias("kinds"),
                  F.count(F.when(F.col("is_last"), 1)).alias("present"),
                  F.count(F.when(F.col("is_last") & (F.col("m.kind") != "null"), 1)).alias("filled")))
+
+
+# Reference SQL (tables registered as views under their names) for the audits.
+CATALOG_COUNT_AUDIT_SQL = """
+WITH n AS (SELECT source_id, count(*) AS actual FROM records GROUP BY source_id)
+SELECT c.source_id, c.table_name, c.record_count AS claimed, coalesce(n.actual, 0) AS actual,
+       CASE WHEN coalesce(n.actual, 0) = 0 THEN 'empty'
+            WHEN c.record_count = coalesce(n.actual, 0) THEN 'ok' ELSE 'mismatch' END AS status
+FROM source_catalog c LEFT JOIN n ON c.source_id = n.source_id
+"""
+
+ORPHAN_RECORDS_SQL = """
+SELECT id, source_id, payload FROM records
+WHERE source_id NOT IN (SELECT source_id FROM source_catalog)
+"""
+
+MODULE_YEAR_COVERAGE_SQL = """
+WITH n AS (SELECT source_id, count(*) AS actual FROM records GROUP BY source_id)
+SELECT c.census, c.module, c.year, count(*) AS sources, coalesce(sum(n.actual), 0) AS records,
+       list_sort(list(DISTINCT c.source_type)) AS source_types
+FROM source_catalog c LEFT JOIN n ON c.source_id = n.source_id
+GROUP BY c.census, c.module, c.year
+"""
+
+DATASET_INFO_SQL = """
+SELECT (SELECT count(*) FROM records) AS total_records,
+       (SELECT count(*) FROM source_catalog) AS total_sources,
+       (SELECT count(*) FROM records WHERE source_id IN (SELECT source_id FROM source_catalog)) AS indexed_records,
+       (SELECT list_sort(list(DISTINCT census)) FROM source_catalog) AS censuses,
+       (SELECT list_sort(list(DISTINCT year)) FROM source_catalog) AS years
+"""
+
+LOAD_STATISTICS_SQL = """
+SELECT count(DISTINCT source_id) AS sources, count(*) AS records, count(DISTINCT geo_key) AS geo_keys,
+       count(DISTINCT state) AS states
+FROM records
+"""
+
+RECORDS_BY_STATE_SQL = """
+SELECT c.census, r.state, count(*) AS records, count(DISTINCT r.source_id) AS sources,
+       count(DISTINCT r.geo_key) AS geo_keys
+FROM records r JOIN source_catalog c ON r.source_id = c.source_id
+GROUP BY c.census, r.state
+"""
+
+GEO_COVERAGE_BY_CENSUS_SQL = """
+SELECT c.census, c.year, count(*) AS records, count(DISTINCT r.geo_key) AS geo_keys,
+       count(DISTINCT r.state) AS states, count(r.geo_key) AS with_key
+FROM records r JOIN source_catalog c ON r.source_id = c.source_id
+GROUP BY c.census, c.year
+"""
+
+REMOVE_DUPLICATE_LOADS_SQL = """
+WITH removed AS (
+  SELECT source_id FROM source_catalog c
+  WHERE source_id > (SELECT min(source_id) FROM source_catalog d WHERE d.table_name = c.table_name))
+SELECT id, source_id, payload, geo_key, state, municipality FROM records
+WHERE source_id NOT IN (SELECT source_id FROM removed)
+"""

@@ -70,3 +70,13 @@ def migrate(catalog: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFram
     new_catalog, new_records = rekey(catalog, recs)
     return new_catalog, new_records.select("id", "source_id", "payload", "geo_key", "state",
                                            "municipality")
+
+
+# Reference SQL for the renumbered records.
+REKEY_RECORDS_SQL = """
+WITH ids AS (SELECT source_id AS old_source_id, row_number() OVER (ORDER BY source_id) AS new_source_id
+             FROM source_catalog)
+SELECT row_number() OVER (ORDER BY r.id) AS id, r.id AS old_id, ids.new_source_id AS source_id,
+       r.source_id AS old_source_id, r.payload, r.geo_key, r.state, r.municipality
+FROM records r JOIN ids ON r.source_id = ids.old_source_id
+"""

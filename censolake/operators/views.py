@@ -87,3 +87,19 @@ def page_bounds(page: int, page_size: int, max_size: int) -> tuple[int, int]:
 def with_total(page: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``total``, the number of matches before paging, as a scalar subquery."""
     return page.withColumn("total", matches.select(F.count(F.lit(1))).scalar())
+
+
+# Reference SQL (tables registered as views under their names) stating what the
+# views return; the tests compare the DataFrame jobs with it.
+PERIOD_VIEW_SQL = """
+SELECT r.id, c.census, c.year AS publication_year, CAST(coalesce(c.period, c.year - 1) AS INTEGER) AS period,
+       c.module, c.level, r.state, r.municipality, r.geo_key, r.payload
+FROM records r JOIN source_catalog c ON r.source_id = c.source_id
+"""
+
+CONSOLIDATED_VIEW_SQL = """
+SELECT r.id, c.census, c.level, c.year AS publication_year,
+       CAST(coalesce(c.period, c.year - 1) AS INTEGER) AS period, c.module, c.source_type,
+       r.state, r.municipality, r.geo_key, r.payload
+FROM records r JOIN source_catalog c ON r.source_id = c.source_id
+"""

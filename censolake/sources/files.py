@@ -51,3 +51,20 @@ def duplicate_file_contents(files: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("files"), F.max("length").alias("length"),
                  F.array_sort(F.collect_list("path")).alias("paths"))
             .filter(F.col("files") >= 2))
+
+
+# Reference SQL for discovering archives with the default pattern.
+DISCOVER_ARCHIVES_SQL = r"""
+SELECT folder, path, name, length,
+       CAST(row_number() OVER (PARTITION BY folder ORDER BY name, path) AS INTEGER) AS file_no
+FROM (SELECT regexp_extract(path, '^(.*microdatos_tabulados/)[^/]*$', 1) AS folder, path, name, length
+      FROM source_files)
+WHERE folder <> '' AND path = folder || name AND regexp_full_match(name, '.*\.dbf\.zip')
+"""
+
+# Reference SQL for groups of byte-identical files.
+DUPLICATE_FILE_CONTENTS_SQL = """
+SELECT md5(content) AS md5, CAST(count(*) AS INTEGER) AS files, max(length) AS length,
+       list_sort(list(path)) AS paths
+FROM source_files GROUP BY md5(content) HAVING count(*) >= 2
+"""
