@@ -9,6 +9,8 @@ over many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,19 +66,14 @@ def header_rule(first: Column, filled: Column, distinct: Column | None,
     values exist (only when ``distinct`` is given), 8 says no.
     """
     t = strip_ws(F.coalesce(first, F.lit("")))
-    low = F.lower(t)
-    note = F.lit(False)
-    for p in NOTE_PREFIXES:
-        note = note | low.startswith(p)
-    kw = F.lit(False)
-    for k in keywords:
-        kw = kw | low.contains(k)
+    notes = "^(" + "|".join(re.escape(p.strip()) for p in NOTE_PREFIXES) + ") "
+    words = "(" + "|".join(re.escape(k) for k in keywords) + ")"
     rule = (F.when((t == "") | (F.length(t) > 50), 1)
             .when(t.contains("INEGI") & t.contains("Censo Nacional"), 2)
             .when(t.rlike(r"^\d{4}$") & (filled <= 2), 3)
-            .when(note, 4)
+            .when(F.lower(t).rlike(notes), 4)
             .when(t.contains("\n") | t.contains("\r"), 5)
-            .when(kw, 6))
+            .when(F.lower(t).rlike(words), 6))
     if distinct is not None:
         rule = rule.when(distinct >= 3, 7)
     return rule.otherwise(8)
@@ -90,10 +87,11 @@ def classify_header_rows(profile: DataFrame, keywords: list[str] = HEADER_KEYWOR
 
 def detect_sheet_layout(profile: DataFrame, sheets: DataFrame, keywords: list[str] = HEADER_KEYWORDS) -> DataFrame:
     """(header_start, header_end, data_start) per sheet, or zeros when no table is found."""
-    t = strip_ws(F.coalesce(F.col("first"), F.lit("")))
-    rule7 = header_rule(F.col("first"), F.col("filled"), F.col("distinct"), keywords)
-    rule6 = header_rule(F.col("first"), F.col("filled"), None, keywords)
-    p = profile.select(
+    t = F.col("_t")
+    rule6 = F.col("_rule6")
+    rule7 = F.when(rule6 == 8, F.when(F.col("distinct") >= 3, 7).otherwise(8)).otherwise(rule6)
+    p = (profile.withColumn("_t", strip_ws(F.coalesce(F.col("first"), F.lit(""))))
+         .withColumn("_rule6", header_rule(F.col("first"), F.col("filled"), None, keywords))).select(
         *SHEET, "row_no",
         (F.col("has_number") | t.rlike(r"^\d{3,9}$") | F.lower(t).contains("mexicanos")).alias("data_like"),
         (F.col("first").isNotNull() & (F.length(t) <= 80) & ~(t.rlike(r"^\d{4}$") & (F.col("filled") <= 2))

@@ -8,19 +8,29 @@ from pyspark.sql import functions as F
 from censolake.functions.ranking import rank_within
 from censolake.operators import sheets as sh
 from censolake.plans.ingest import batch_of
+from censolake.session import ensure_checkpoint_dir
 from censolake.sinks.staging_writer import staged_line, write_staging
-from censolake.sources.files import discover_files
+from censolake.sources.files import select_files
 from censolake.sources.workbooks import workbook_table
 
 
-def recover_tables(table: DataFrame) -> dict[str, DataFrame]:
-    """All table-recovery steps over a workbook cell table (cells, sheet rows, error rows)."""
+def recover_tables(table: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """All table-recovery steps over a workbook cell table (cells, sheet rows, error rows).
+
+    With ``materialize`` the layout, headers and records are checkpointed to
+    the shared checkpoint folder as they are produced, so the steps that
+    consume them several times (staging, sidecars, report) do not recompute
+    the whole chain and a lost executor restarts from the last step.
+    """
+    def step(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if materialize else df
+
     cells = table.filter(F.col("status") == "cell").select("path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text")
     sheets = table.filter(F.col("status") == "sheet").select("path", "sheet_no", "sheet")
     profile = sh.profile_sheet_rows(cells, sheets)
-    layout = sh.detect_sheet_layout(profile, sheets)
-    headers = sh.flatten_headers(cells, layout)
-    records = sh.extract_sheet_records(cells, layout, headers)
+    layout = step(sh.detect_sheet_layout(profile, sheets))
+    headers = step(sh.flatten_headers(cells, layout))
+    records = step(sh.extract_sheet_records(cells, layout, headers))
     tagged = sh.tag_workbook_records(records, sheets)
     return {"cells": cells, "sheets": sheets, "profile": profile, "layout": layout, "headers": headers,
             "records": records, "tagged": tagged, "errors": table.filter(F.col("status") == "error")}
@@ -73,10 +83,11 @@ def workbook_meta(steps: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stage every discovered ``*.xlsx`` workbook below ``out_dir``; return (lines, report)."""
-    found = discover_files(files, "*.xlsx").select("path")
-    chosen = files.join(found, "path", "left_semi")
+    chosen = select_files(files, "*.xlsx")
+    found = chosen.select("path")
     workbook_table(chosen).write.mode("overwrite").parquet(f"{out_dir}/cells")
-    steps = recover_tables(spark.read.parquet(f"{out_dir}/cells"))
+    ensure_checkpoint_dir(spark)
+    steps = recover_tables(spark.read.parquet(f"{out_dir}/cells"), materialize=True)
     workbook_lines(steps["tagged"]).write.mode("overwrite").parquet(f"{out_dir}/workbook_lines")
     lines = spark.read.parquet(f"{out_dir}/workbook_lines")
     meta = workbook_meta(steps, lines)

@@ -28,15 +28,34 @@ def folder_of(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"^(.*" + DOWNLOAD_FOLDER + r")[^/]*$", 1)
 
 
+def discovered(pattern: str) -> F.Column:
+    """True for files directly inside a download folder whose name matches ``pattern``."""
+    folder = folder_of(F.col("path"))
+    return (folder != "") & (F.col("path") == F.concat(folder, F.col("name"))) & F.col("name").rlike(glob_regex(pattern))
+
+
+def select_files(files: DataFrame, pattern: str, max_files: int | None = None) -> DataFrame:
+    """The files (with content) that :func:`discover_files` lists.
+
+    Without a per-folder limit this is a plain filter, so file contents are
+    never shuffled; with one, the small listing is joined back by path.
+    """
+    if max_files is None:
+        return files.filter(discovered(pattern))
+    listing = discover_files(files, pattern, max_files).select("path")
+    from censolake.functions.joins import dimension
+
+    return files.join(dimension(listing), "path", "left_semi")
+
+
 def discover_files(files: DataFrame, pattern: str = "*.dbf.zip", max_files: int | None = None) -> DataFrame:
     """Files directly inside a download folder whose name matches ``pattern``, numbered by name.
 
     Only the listing columns are read (never the content); the per-folder
     window runs over file metadata, one row per file.
     """
-    listing = files.select("path", "name", "length").withColumn("folder", folder_of(F.col("path")))
-    listing = listing.filter((F.col("folder") != "") & (F.col("path") == F.concat("folder", "name"))
-                             & F.col("name").rlike(glob_regex(pattern)))
+    listing = (files.select("path", "name", "length").filter(discovered(pattern))
+               .withColumn("folder", folder_of(F.col("path"))))
     w = Window.partitionBy("folder").orderBy("name", "path")
     out = listing.withColumn("file_no", F.row_number().over(w).cast("int"))
     if max_files is not None:
