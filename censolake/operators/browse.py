@@ -24,7 +24,7 @@ def list_sources(catalog: DataFrame, census=None, level=None, year=None, module=
     offset, size = page_bounds(page, page_size, 500)
     matches = source_filter(catalog, census, level, year, module, source_type)
     page_df = (matches.orderBy("census", "year", "module", "source_id")
-               .offset(offset).limit(size).select(*CATALOG_COLUMNS))
+               .limit(offset + size).offset(offset).select(*CATALOG_COLUMNS))
     return with_total(page_df, matches)
 
 
@@ -44,9 +44,9 @@ def record_filter(catalog: DataFrame, records: DataFrame, census=None, level=Non
     return joined_records(cat, recs)
 
 
-def decoded_data(payload_col: str = "payload") -> F.Column:
+def decoded_data(payload_col: str = "payload", after_limit: bool = False) -> F.Column:
     """The payload parsed and re-written as compact JSON, ``{}`` when invalid."""
-    p = parsed(payload_col)
+    p = parsed(payload_col, after_limit)
     return F.when(p["valid"], p["compact"]).otherwise(F.lit("{}"))
 
 
@@ -57,9 +57,9 @@ def query_records(catalog: DataFrame, records: DataFrame, census=None, level=Non
     offset, size = page_bounds(page, page_size, 1000)
     matches = record_filter(catalog, records, census, level, year, period, module, state,
                             geo_key, municipality, source_type)
-    page_df = (matches.orderBy("census", "year", "id").offset(offset).limit(size)
+    page_df = (matches.orderBy("census", "year", "id").limit(offset + size).offset(offset)
                .select("id", "census", "level", "year", "period", "module", "geo_key", "state",
-                       "municipality", decoded_data().alias("data")))
+                       "municipality", decoded_data(after_limit=True).alias("data")))
     return with_total(page_df, matches)
 
 

@@ -165,7 +165,8 @@ def search_records(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q:
     if page < 1 or not 1 <= page_size <= 100:
         raise ValueError("page must be 1 or more and page_size 1 to 100")
     matches = filter_matches(scored_matches(postings, lengths, docs, q), census, module, state)
-    page_df = matches.orderBy("rank", "id").offset((page - 1) * page_size).limit(page_size)
+    skip = (page - 1) * page_size
+    page_df = matches.orderBy("rank", "id").limit(skip + page_size).offset(skip)
     return page_df.withColumn("total", matches.select(F.count(F.lit(1))).scalar())
 
 

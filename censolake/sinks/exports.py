@@ -48,7 +48,7 @@ def export_json(catalog: DataFrame, records: DataFrame, out_dir: str, census=Non
                 source_id=None, module=None, state=None, max_rows: int = 10_000) -> DataFrame:
     """Write the selection as JSON lines (payload nested as ``datos``) and return its rows."""
     rows = (export_selection(catalog, records, census, year, source_id, module, state, max_rows)
-            .select(*EXPORT_COLUMNS, decoded_data().alias("data")))
+            .select(*EXPORT_COLUMNS, decoded_data(after_limit=True).alias("data")))
     head = F.to_json(F.struct(*[F.col(c).alias(h) for c, h in zip(EXPORT_COLUMNS, EXPORT_HEADER)]),
                      {"ignoreNullFields": "false"})
     line = F.concat(F.expr("left(_head, length(_head) - 1)"), F.lit(',"datos":'), F.col("data"),
