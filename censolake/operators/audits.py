@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censolake.functions.joins import dimension
-from censolake.functions.payload import parsed, python_text
+from censolake.functions.payload import canonical_payload, parsed, python_text
 from censolake.operators.views import joined_records
 
 
@@ -57,7 +57,7 @@ def double_loaded_sources(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """Table names loaded more than once, with per-load counts and a content comparison.
 
     Loads hold the same content when every distinct payload (compared as
-    compact JSON, invalid ones as text) occurs equally often in each load.  The
+    parsed JSON in member order, invalid ones as text) occurs equally often in each load.  The
     comparison is exact: multiplicities are counted per (table, payload, load),
     never by collecting a load's payloads.
     """
@@ -67,10 +67,7 @@ def double_loaded_sources(catalog: DataFrame, records: DataFrame) -> DataFrame:
     dup_sources = catalog.join(loads.select("table_name"), "table_name").select("source_id", "table_name")
     recs = records.join(dimension(dup_sources), "source_id")
     counts = recs.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
-    p = parsed("payload")
-    canon = recs.select("table_name", "source_id",
-                        F.when(p["valid"], F.concat(F.lit("j"), p["compact"]))
-                        .otherwise(F.concat(F.lit("t"), F.col("payload"))).alias("canon"))
+    canon = recs.select("table_name", "source_id", canonical_payload(F.col("payload")).alias("canon"))
     mult = canon.groupBy("table_name", "canon", "source_id").agg(F.count(F.lit(1)).alias("m"))
     per_payload = mult.groupBy("table_name", "canon").agg(
         F.count(F.lit(1)).alias("holders"), F.min("m").alias("lo"), F.max("m").alias("hi"))

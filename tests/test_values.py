@@ -53,3 +53,11 @@ def test_compacting_is_idempotent_and_escapes_become_literal():
     once = parse_one('{ "a" : "\\u00e9 x" ,\n "b":[ 1 , {"c" : null} ] }')["compact"]
     assert once == '{"a":"é x","b":[1,{"c":null}]}'
     assert parse_one(once)["compact"] == once
+
+
+def test_canonical_form_ignores_spacing_and_number_spelling():
+    from censolake.functions.payload import _canonical_one
+
+    assert _canonical_one('{"a": 1.50, "b": [1 , 2]}') == _canonical_one('{"a":1.5,"b":[1,2]}')
+    assert _canonical_one('{"b": 1, "a": 2}') != _canonical_one('{"a": 2, "b": 1}')
+    assert _canonical_one('{"a": 1') == 't{"a": 1'
