@@ -129,10 +129,11 @@ def search_phrase(postings: DataFrame, q: str) -> DataFrame:
 
 
 def scored_matches(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q: str) -> DataFrame:
-    """Every match of ``q`` with its BM25 rank, joined back to its searchable text.
+    """Every match of ``q`` with its BM25 rank and its census, module and state.
 
     N, the mean length and n are taken over all indexed records before any
-    filter, as scalar subqueries.
+    filter, as scalar subqueries.  The searchable text is not carried here:
+    pages join it for their own rows only.
     """
     if not 1 <= len(q) <= 200:
         raise ValueError("q must have 1 to 200 characters")
@@ -145,8 +146,8 @@ def scored_matches(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q:
     idf = F.when(idf_raw > 0, idf_raw).otherwise(F.lit(1e-6))
     f = F.col("hits").cast("double")
     rank = -idf * f * F.lit(2.2) / (f + F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("n_tokens") / avg_len))
-    return (hits.join(lengths, "id").join(docs, "id")
-            .select("id", rank.alias("rank"), "census", "module", "state", "text"))
+    return (hits.join(lengths, "id").join(docs.select("id", "census", "module", "state"), "id")
+            .select("id", rank.alias("rank"), "census", "module", "state"))
 
 
 def filter_matches(matches: DataFrame, census=None, module=None, state=None) -> DataFrame:
@@ -166,8 +167,10 @@ def search_records(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q:
         raise ValueError("page must be 1 or more and page_size 1 to 100")
     matches = filter_matches(scored_matches(postings, lengths, docs, q), census, module, state)
     skip = (page - 1) * page_size
-    page_df = matches.orderBy("rank", "id").limit(skip + page_size).offset(skip)
-    return page_df.withColumn("total", matches.select(F.count(F.lit(1))).scalar())
+    page_df = (matches.orderBy("rank", "id").limit(skip + page_size).offset(skip)
+               .join(docs.select("id", "text"), "id").orderBy("rank", "id"))
+    return page_df.select("id", "rank", "census", "module", "state", "text",
+                          matches.select(F.count(F.lit(1))).scalar().alias("total"))
 
 
 def search_facets(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q: str, census=None,

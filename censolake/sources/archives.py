@@ -52,11 +52,11 @@ def _open_members(path: str, content: bytes, with_content: bool, select: bool) -
 
 def _members_fn(with_content: bool, select: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = ["path", "member", "format", "size", "content", "status", "error"]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = _open_members(path, bytes(content), with_content, select)
-                yield pd.DataFrame(rows, columns=["path", "member", "format", "size", "content",
-                                                  "status", "error"])
+                for row in _open_members(path, bytes(content), with_content, select):
+                    yield pd.DataFrame([row], columns=cols)
     return run
 
 

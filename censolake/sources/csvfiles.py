@@ -66,6 +66,8 @@ def _utf8(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "text": [bytes(c).decode("utf-8", errors="replace") for c in b["content"]]})
 
 
+BATCH_ROWS = 50_000
+
 ROW_SCHEMA = ("path string, member string, row_no long, header array<string>, cells array<string>, "
               "status string, error string")
 
@@ -76,21 +78,28 @@ def _split(encoding: str):
         for batch in batches:
             for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
                 text = bytes(content).decode(encoding, errors="replace")
-                rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-                if not rows:
-                    yield pd.DataFrame([[path, member, None, None, None, "empty", "Archivo CSV vacío"]],
-                                       columns=cols)
-                    continue
-                header, out, row_no = rows[0], [], 0
-                for line_no, r in enumerate(rows[1:], 2):
-                    if len(r) > len(header):
-                        out.append([path, member, None, header, r, "rejected",
-                                    f"Fila {line_no}: {len(r)} campos, se esperaban {len(header)}"])
-                        continue
-                    row_no += 1
-                    out.append([path, member, row_no, header, r + [None] * (len(header) - len(r)),
-                                "row", None])
-                out.append([path, member, None, header, None, "header", None])
+                header, out, row_no = None, [], 0
+                try:
+                    for n, r in enumerate((r for r in csv.reader(io.StringIO(text, newline="")) if r), 1):
+                        if header is None:
+                            header = r
+                            continue
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=cols)
+                            out = []
+                        if len(r) > len(header):
+                            out.append([path, member, None, header, r, "rejected",
+                                        f"Fila {n}: {len(r)} campos, se esperaban {len(header)}"])
+                            continue
+                        row_no += 1
+                        out.append([path, member, row_no, header, r + [None] * (len(header) - len(r)),
+                                    "row", None])
+                except csv.Error as exc:
+                    out.append([path, member, None, header, None, "rejected", f"CSV ilegible: {exc}"])
+                if header is None:
+                    out.append([path, member, None, None, None, "empty", "Archivo CSV vacío"])
+                else:
+                    out.append([path, member, None, header, None, "header", None])
                 yield pd.DataFrame(out, columns=cols)
     return run
 

@@ -98,9 +98,16 @@ def _number(v: str) -> tuple[str, str]:
     return "float", repr(float(v))
 
 
+BATCH_ROWS = 100_000
+
+
 def workbook_cells(path: str, content: bytes) -> list[list]:
     """Rows of the cell table for one workbook (cells, one ``sheet`` row per kept sheet)."""
-    rows = []
+    return list(iter_workbook_cells(path, content))
+
+
+def iter_workbook_cells(path: str, content: bytes):
+    """Stream the cell-table rows of one workbook, sheet by sheet."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     pr = wb.find(f"{NS}workbookPr")
@@ -116,7 +123,7 @@ def workbook_cells(path: str, content: bytes) -> list[list]:
             continue
         target = rels.get(sh.get(f"{REL_NS}id"), "")
         target = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        rows.append([path, sheet_no, name, None, None, None, None, "sheet", None])
+        yield [path, sheet_no, name, None, None, None, None, "sheet", None]
         row_no = 0
         for _, el in ET.iterparse(io.BytesIO(zf.read(target)), events=("end",)):
             if el.tag == f"{NS}row":
@@ -149,18 +156,37 @@ def workbook_cells(path: str, content: bytes) -> list[list]:
                 kind, text = "string", _serial_to_text(float(v.text), date1904)
             else:
                 kind, text = _number(v.text.strip())
-            rows.append([path, sheet_no, name, row_no, col_no, kind, text, "cell", None])
-    return rows
+            yield [path, sheet_no, name, row_no, col_no, kind, text, "cell", None]
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cell rows in bounded batches; a workbook that fails midway gives only its error row."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                rows = workbook_cells(path, bytes(content))
+                rows = list(iter_workbook_cells(path, bytes(content))) if len(content) < (64 << 20) else None
             except Exception as exc:  # not a readable workbook
                 rows = [[path, None, None, None, None, None, None, "error", f"No se pudo abrir el libro: {exc}"]]
-            yield pd.DataFrame(rows, columns=COLUMNS)
+            if rows is not None:
+                for i in range(0, max(len(rows), 1), BATCH_ROWS):
+                    yield pd.DataFrame(rows[i:i + BATCH_ROWS], columns=COLUMNS)
+                continue
+            # A large workbook is validated first, then streamed in bounded batches.
+            try:
+                for _ in iter_workbook_cells(path, bytes(content)):
+                    pass
+            except Exception as exc:
+                yield pd.DataFrame([[path, None, None, None, None, None, None, "error",
+                                     f"No se pudo abrir el libro: {exc}"]], columns=COLUMNS)
+                continue
+            buf = []
+            for row in iter_workbook_cells(path, bytes(content)):
+                buf.append(row)
+                if len(buf) >= BATCH_ROWS:
+                    yield pd.DataFrame(buf, columns=COLUMNS)
+                    buf = []
+            if buf:
+                yield pd.DataFrame(buf, columns=COLUMNS)
 
 
 def workbook_table(files: DataFrame) -> DataFrame:

@@ -54,6 +54,9 @@ def test_bm25_matches_fts5(spark, sf0001, q):
     ddf = spark.createDataFrame(docs)
     postings, lengths = search.build_text_index(ddf)
     got = sorted((r.id, round(r.rank, 6)) for r in search.scored_matches(postings, lengths, ddf, q).collect())
+    page = search.search_records(postings, lengths, ddf, q, page_size=100).collect()
+    assert [(r.id, round(r.rank, 6)) for r in page] == sorted(want, key=lambda x: (x[1], x[0]))[:100]
+    assert all(r.text == next(d.text for d in docs if d.id == r.id) for r in page[:3])
     assert got == want
 
 
