@@ -45,7 +45,7 @@ def rekey(catalog: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]
     bucketed numbering, never a single-partition window.
     """
     ids = source_id_map(catalog)
-    new_catalog = (catalog.join(F.broadcast(ids), catalog.source_id == ids.old_source_id)
+    new_catalog = (catalog.join(ids, catalog.source_id == ids.old_source_id)
                    .withColumn("source_id", F.col("new_source_id"))
                    .select(*CATALOG_COLUMNS))
     kept = (records.join(dimension(ids), records.source_id == ids.old_source_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from censolake.functions.joins import dimension
 from censolake.operators import names
 from censolake.plans import ingest, loading, workbook_ingest
 
@@ -40,5 +41,5 @@ def build_from_files(spark: SparkSession, files: DataFrame, aliases: DataFrame,
             .unionByName(spark.read.parquet(f"{out_dir}/workbooks/staging/staging_meta")))
     records = loading.load_dataset(spark, lines, meta, f"{out_dir}/dataset", with_index=True)
     catalog = spark.read.parquet(f"{out_dir}/dataset/source_catalog").select("source_id", "table_name")
-    return (records.join(F.broadcast(catalog), "source_id", "left")
+    return (records.join(dimension(catalog), "source_id", "left")
             .select("id", "source_id", "table_name", "payload", "geo_key", "state", "municipality"))

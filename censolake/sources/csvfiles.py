@@ -69,16 +69,16 @@ def _utf8(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 BATCH_ROWS = 50_000
 
 ROW_SCHEMA = ("path string, member string, row_no long, header array<string>, cells array<string>, "
-              "status string, error string")
+              "status string, error string, err_no long")
 
 
 def _split(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["path", "member", "row_no", "header", "cells", "status", "error"]
+        cols = ["path", "member", "row_no", "header", "cells", "status", "error", "err_no"]
         for batch in batches:
             for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
                 text = bytes(content).decode(encoding, errors="replace")
-                header, out, row_no = None, [], 0
+                header, out, row_no, errs = None, [], 0, 0
                 try:
                     for n, r in enumerate((r for r in csv.reader(io.StringIO(text, newline="")) if r), 1):
                         if header is None:
@@ -88,18 +88,20 @@ def _split(encoding: str):
                             yield pd.DataFrame(out, columns=cols)
                             out = []
                         if len(r) > len(header):
+                            errs += 1
                             out.append([path, member, None, header, r, "rejected",
-                                        f"Fila {n}: {len(r)} campos, se esperaban {len(header)}"])
+                                        f"Fila {n}: {len(r)} campos, se esperaban {len(header)}", errs])
                             continue
                         row_no += 1
                         out.append([path, member, row_no, header, r + [None] * (len(header) - len(r)),
-                                    "row", None])
+                                    "row", None, None])
                 except csv.Error as exc:
-                    out.append([path, member, None, header, None, "rejected", f"CSV ilegible: {exc}"])
+                    errs += 1
+                    out.append([path, member, None, header, None, "rejected", f"CSV ilegible: {exc}", errs])
                 if header is None:
-                    out.append([path, member, None, None, None, "empty", "Archivo CSV vacío"])
+                    out.append([path, member, None, None, None, "empty", "Archivo CSV vacío", errs + 1])
                 else:
-                    out.append([path, member, None, header, None, "header", None])
+                    out.append([path, member, None, header, None, "header", None, None])
                 yield pd.DataFrame(out, columns=cols)
     return run
 
@@ -122,7 +124,7 @@ def _types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def typed_csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
-    rows = csv_rows(members, encoding).filter(F.col("status") == "row").drop("status", "error")
+    rows = csv_rows(members, encoding).filter(F.col("status") == "row").drop("status", "error", "err_no")
     return rows.mapInPandas(_types, "path string, member string, row_no long, header array<string>, "
                                     "cells array<string>, kinds array<string>, texts array<string>")
 
