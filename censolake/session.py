@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or publish files write below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder.  Without that setting the session's
+    table location (``spark.sql.warehouse.dir``) is used instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/censolake-work"
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the configured checkpoint folder."""
+    """Point the SparkContext at the shared folder so ``checkpoint()`` writes there."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
     return shared_dir(spark)
 
 
@@ -54,18 +54,3 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/censolake-out/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` when it has one."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def makedirs(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
