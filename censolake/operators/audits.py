@@ -176,6 +176,44 @@ def field_dictionary(records: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("is_last") & (F.col("m.kind") != "null"), 1)).alias("filled")))
 
 
+
+def geo_key_conflicts(records: DataFrame) -> DataFrame:
+    """Geographic keys recorded with more than one state name, across all sources.
+
+    Such keys point at inconsistent gazetteers between censuses or at keys
+    promoted from the wrong field.  Names compare exactly; the per-key name
+    list is bounded by the number of distinct names, not by the records.
+    """
+    keyed = records.filter(F.col("geo_key").isNotNull() & F.col("state").isNotNull())
+    per_name = keyed.groupBy("geo_key", "state").agg(F.count(F.lit(1)).alias("n"))
+    return (per_name.groupBy("geo_key")
+            .agg(F.count(F.lit(1)).alias("states"), F.array_sort(F.collect_list("state")).alias("names"),
+                 F.sum("n").alias("records"))
+            .filter(F.col("states") > 1))
+
+
+def staged_vs_loaded(staging_lines: DataFrame, catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """Per staged table: lines staged, lines a load keeps, and the loads and records stored for it.
+
+    ``status`` is ``not_loaded`` when no catalog row has the table name,
+    ``complete`` when every load stores all kept lines, else ``partial``.
+    """
+    from censolake.sources.staging import staged_lines
+
+    s = staged_lines(staging_lines).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("staged_lines"),
+        F.count(F.when(~F.col("_blank") & F.col("_p.valid") & (F.col("_p.kind") == "object"), 1)).alias("kept_lines"))
+    loads = catalog.select("source_id", "table_name").join(record_counts(records), "source_id", "left")
+    per_table = loads.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("loads"), F.coalesce(F.sum("actual"), F.lit(0)).cast("long").alias("loaded_records"),
+        F.min(F.coalesce("actual", F.lit(0))).alias("_min"))
+    j = s.join(per_table, "table_name", "left")
+    status = (F.when(F.col("loads").isNull(), "not_loaded")
+              .when(F.col("_min") == F.col("kept_lines"), "complete").otherwise("partial"))
+    return j.select("table_name", "staged_lines", "kept_lines", F.coalesce("loads", F.lit(0)).cast("long").alias("loads"),
+                    F.coalesce("loaded_records", F.lit(0)).cast("long").alias("loaded_records"), status.alias("status"))
+
+
 # Reference SQL (tables registered as views under their names) for the audits.
 CATALOG_COUNT_AUDIT_SQL = """
 WITH n AS (SELECT source_id, count(*) AS actual FROM records GROUP BY source_id)
@@ -233,3 +271,10 @@ WITH removed AS (
 SELECT id, source_id, payload, geo_key, state, municipality FROM records
 WHERE source_id NOT IN (SELECT source_id FROM removed)
 """
+
+GEO_KEY_CONFLICTS_SQL = """
+SELECT geo_key, count(*) AS states, list_sort(list(state)) AS names, sum(n) AS records
+FROM (SELECT geo_key, state, count(*) AS n FROM records
+      WHERE geo_key IS NOT NULL AND state IS NOT NULL GROUP BY geo_key, state)
+GROUP BY geo_key HAVING count(*) > 1
+"""

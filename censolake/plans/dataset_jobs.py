@@ -105,3 +105,12 @@ def geo_coverage_by_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.field_dictionary(read_table(spark, data_dir, "records"))
+
+
+def geo_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.geo_key_conflicts(read_table(spark, data_dir, "records"))
+
+
+def staged_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.staged_vs_loaded(read_table(spark, data_dir, "staging_lines"),
+                                   *catalog_and_records(spark, data_dir))
