@@ -63,7 +63,7 @@ def ingest_batch(out_dir: str):
 
 
 def start_incremental_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                             files_per_batch: int = 10, available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``landing_dir``; returns the running query."""
     stream = (spark.readStream.schema(SOURCE_FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
