@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censolake.functions.joins import dimension
+from censolake.functions.partitions import spread
 from censolake.functions.payload import canonical_payload, parsed, python_text
 from censolake.operators.views import joined_records
 
@@ -35,7 +36,8 @@ def orphan_records(catalog: DataFrame, records: DataFrame) -> DataFrame:
 
 def invalid_payloads(records: DataFrame) -> DataFrame:
     """Records whose payload is not strict JSON, or is JSON but not an object."""
-    p = records.select("id", "source_id", "payload", parsed("payload").alias("p"))
+    p = spread(records.select("id", "source_id", "payload")).select(
+        "id", "source_id", "payload", parsed("payload").alias("p"))
     reason = (F.when(~F.col("p.valid"), "invalid_json")
               .when(F.col("p.kind") != "object", "not_object"))
     return (p.withColumn("reason", reason).filter(F.col("reason").isNotNull())
@@ -65,7 +67,7 @@ def double_loaded_sources(catalog: DataFrame, records: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("loads"), F.array_sort(F.collect_list("source_id")).alias("source_ids"))
              .filter(F.col("loads") >= 2))
     dup_sources = catalog.join(loads.select("table_name"), "table_name").select("source_id", "table_name")
-    recs = records.join(dimension(dup_sources), "source_id")
+    recs = spread(records).join(dimension(dup_sources), "source_id")
     counts = recs.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
     canon = recs.select("table_name", "source_id", canonical_payload(F.col("payload")).alias("canon"))
     mult = canon.groupBy("table_name", "canon", "source_id").agg(F.count(F.lit(1)).alias("m"))
@@ -108,7 +110,7 @@ def payload_field_filter(records: DataFrame, name: str, value: str) -> DataFrame
     A cheap JVM-side test (the name's text, or any escape, occurs in the
     payload) skips parsing payloads that cannot match.
     """
-    cand = records.filter(F.col("payload").contains(name) | F.col("payload").contains("\\"))
+    cand = spread(records.filter(F.col("payload").contains(name) | F.col("payload").contains("\\")))
     p = cand.select("id", "source_id", parsed("payload").alias("p"))
     hits = p.select("id", "source_id", F.filter("p.members", lambda m: m["name"] == F.lit(name)).alias("ms"))
     last = F.element_at("ms", -1)
@@ -163,7 +165,8 @@ def field_dictionary(records: DataFrame) -> DataFrame:
     A name repeated inside one payload counts once per record, with its last
     value (as a JSON parser keeps it); its first position is its earliest one.
     """
-    p = records.select("source_id", parsed("payload").alias("p")).filter(F.col("p.kind") == "object")
+    p = (spread(records.select("source_id", "payload")).select("source_id", parsed("payload").alias("p"))
+         .filter(F.col("p.kind") == "object"))
     m = p.select("source_id", F.transform("p.members", lambda x: x["name"]).alias("names"),
                  F.posexplode("p.members").alias("pos", "m"))
     n = F.size("names")

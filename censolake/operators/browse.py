@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censolake.functions.partitions import spread
 from censolake.functions.payload import parsed
 from censolake.operators.views import (CATALOG_COLUMNS, apply_filters, contains, equal,
                                        equal_lower, equal_upper, joined_records, page_bounds,
@@ -65,7 +66,7 @@ def query_records(catalog: DataFrame, records: DataFrame, census=None, level=Non
 
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Every record's payload parsed: validity and compact JSON (``{}`` when invalid)."""
-    p = records.select("id", parsed("payload").alias("p"))
+    p = spread(records.select("id", "payload")).select("id", parsed("payload").alias("p"))
     return p.select("id", F.col("p.valid").alias("valid"),
                     F.when(F.col("p.valid"), F.col("p.compact")).otherwise(F.lit("{}")).alias("data"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from censolake.functions.partitions import spread
 from censolake.functions.payload import parsed, python_text
 from censolake.functions.text import like_contains, tokens, tokens_py
 from censolake.operators.views import joined_records
@@ -33,7 +34,7 @@ def build_search_text(catalog: DataFrame, records: DataFrame) -> DataFrame:
     values print as Python prints them.  An invalid or non-object payload acts
     as an empty object.
     """
-    j = joined_records(catalog, records).select(
+    j = joined_records(catalog, spread(records)).select(
         "id", F.coalesce("census", F.lit("")).alias("census"),
         F.coalesce("module", F.lit("")).alias("module"),
         F.coalesce("state", F.lit("")).alias("state"), parsed("payload").alias("p"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from censolake.functions.partitions import spread
 from censolake.operators.browse import decoded_data, record_filter
 from censolake.operators.views import consolidated_view
 
@@ -78,7 +79,7 @@ def export_by_census_partitioned(spark: SparkSession, catalog: DataFrame, record
     publication replaces any earlier one and the returned rows are read back
     from the written folders.
     """
-    rows = (consolidated_view(catalog, records)
+    rows = (consolidated_view(catalog, spread(records))
             .select("id", "level", "period", "module", "source_type", "state", "municipality",
                     "geo_key", decoded_data().alias("data"), "census",
                     F.col("publication_year").alias("year")))
