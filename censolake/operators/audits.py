@@ -217,7 +217,7 @@ def staged_vs_loaded(staging_lines: DataFrame, catalog: DataFrame, records: Data
                     F.coalesce("loaded_records", F.lit(0)).cast("long").alias("loaded_records"), status.alias("status"))
 
 
-# Reference SQL (tables registered as views under their names) for the audits.
+# Equivalent SQL (tables registered as views under their names) for the audits.
 CATALOG_COUNT_AUDIT_SQL = """
 WITH n AS (SELECT source_id, count(*) AS actual FROM records GROUP BY source_id)
 SELECT c.source_id, c.table_name, c.record_count AS claimed, coalesce(n.actual, 0) AS actual,

@@ -71,14 +71,14 @@ def decode_payloads(records: DataFrame) -> DataFrame:
                     F.when(F.col("p.valid"), F.col("p.compact")).otherwise(F.lit("{}")).alias("data"))
 
 
-# Reference SQL for the first catalog page without filters.
+# Equivalent SQL for the first catalog page without filters.
 LIST_SOURCES_FIRST_PAGE_SQL = """
 SELECT source_id, census, level, year, period, module, source_type, table_name, origin_file,
        record_count, field_count, ingested_at, (SELECT count(*) FROM source_catalog) AS total
 FROM source_catalog ORDER BY census, year, module, source_id LIMIT 50
 """
 
-# Reference SQL for counting joined records without filters.
+# Equivalent SQL for counting joined records without filters.
 COUNT_JOINED_RECORDS_SQL = """
 SELECT 'records' AS target, count(*) AS total
 FROM records r JOIN source_catalog c ON r.source_id = c.source_id

@@ -73,7 +73,7 @@ def migrate(catalog: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFram
                                            "municipality")
 
 
-# Reference SQL for the renumbered records.
+# Equivalent SQL for the renumbered records.
 REKEY_RECORDS_SQL = """
 WITH ids AS (SELECT source_id AS old_source_id, row_number() OVER (ORDER BY source_id) AS new_source_id
              FROM source_catalog)

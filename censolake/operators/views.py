@@ -89,7 +89,7 @@ def with_total(page: DataFrame, matches: DataFrame) -> DataFrame:
     return page.withColumn("total", matches.select(F.count(F.lit(1))).scalar())
 
 
-# Reference SQL (tables registered as views under their names) stating what the
+# Equivalent SQL (tables registered as views under their names) stating what the
 # views return; the tests compare the DataFrame jobs with it.
 PERIOD_VIEW_SQL = """
 SELECT r.id, c.census, c.year AS publication_year, CAST(coalesce(c.period, c.year - 1) AS INTEGER) AS period,

@@ -93,7 +93,7 @@ def export_by_census_partitioned(spark: SparkSession, catalog: DataFrame, record
                        "module", "source_type", "state", "municipality", "geo_key", "data")
 
 
-# Reference SQL for the default export selection (no filters, first 10,000 rows).
+# Equivalent SQL for the default export selection (no filters, first 10,000 rows).
 EXPORT_SELECTION_SQL = """
 SELECT r.id, c.census, c.level, c.year, c.period, c.module, r.geo_key, r.state, r.municipality, r.payload
 FROM records r JOIN source_catalog c ON r.source_id = c.source_id

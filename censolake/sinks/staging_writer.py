@@ -47,7 +47,7 @@ def archive_table_names(members: DataFrame) -> DataFrame:
                         .alias("table_name"))
 
 
-def write_staging(lines: DataFrame, meta: DataFrame, out_dir: str, batch_folder: Column | None = None) -> None:
+def write_staging(lines: DataFrame, meta: DataFrame, out_dir: str) -> None:
     """Write staged lines (folder, file_name, line_no, line) and sidecars (folder, file_name, content)."""
     lines.write.mode("overwrite").parquet(f"{out_dir}/staging_lines")
     meta.write.mode("overwrite").parquet(f"{out_dir}/staging_meta")

@@ -72,7 +72,7 @@ def duplicate_file_contents(files: DataFrame) -> DataFrame:
             .filter(F.col("files") >= 2))
 
 
-# Reference SQL for discovering archives with the default pattern.
+# Equivalent SQL for discovering archives with the default pattern.
 DISCOVER_ARCHIVES_SQL = r"""
 SELECT folder, path, name, length,
        CAST(row_number() OVER (PARTITION BY folder ORDER BY name, path) AS INTEGER) AS file_no
@@ -81,7 +81,7 @@ FROM (SELECT regexp_extract(path, '^(.*microdatos_tabulados/)[^/]*$', 1) AS fold
 WHERE folder <> '' AND path = folder || name AND regexp_full_match(name, '.*\.dbf\.zip')
 """
 
-# Reference SQL for groups of byte-identical files.
+# Equivalent SQL for groups of byte-identical files.
 DUPLICATE_FILE_CONTENTS_SQL = """
 SELECT md5(content) AS md5, CAST(count(*) AS INTEGER) AS files, max(length) AS length,
        list_sort(list(path)) AS paths

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Comparing a Spark result with equivalent SQL run by DuckDB over the same tables."""
 
 import math
 import os

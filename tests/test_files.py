@@ -1,7 +1,5 @@
 """Archive, dBase, CSV and workbook readers on files built by the tests (contents made up)."""
 
-import codecs
-
 from pyspark.sql import functions as F
 
 from censolake.plans import workbook_ingest
@@ -176,4 +174,3 @@ def test_workbook_cells_kinds_dates_and_merged_headers(spark):
         sh.extract_sheet_records(table.filter("status = 'cell'"), layout, sh.flatten_headers(
             table.filter("status = 'cell'"), layout)), table.filter("status = 'sheet'")).first()
     assert (tagged.census, tagged.year, tagged.module) == ("CNGMD", 2019, "agua")
-    assert codecs.lookup("cp850")
