@@ -6,8 +6,9 @@ import csv
 import io
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from censolake.functions.payload import MEMBERS
@@ -67,50 +68,142 @@ def _utf8(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 BATCH_ROWS = 50_000
+CHUNK_BYTES = 8 << 20
+SCAN_BLOCK = 16 << 20
 
 ROW_SCHEMA = ("path string, member string, row_no long, header array<string>, cells array<string>, "
               "status string, error string, err_no long")
 
+CHUNK_SCHEMA = ("path string, member string, chunk_no int, header array<string>, data binary, "
+                "status string, error string")
 
-def _split(encoding: str):
+PARSED_SCHEMA = ("path string, member string, chunk_no int, row_no long, header array<string>, "
+                 "cells array<string>, status string, error string, err_no long")
+
+
+def safe_cuts(content: bytes, target: int) -> list[int]:
+    """Byte offsets just after line breaks that lie outside quoted fields, about ``target`` apart.
+
+    The quote byte is the same in code page 850, Latin-1 and UTF-8 (where it
+    never occurs inside a multi-byte character), so the cuts hold for all three.
+    """
+    cuts, parity, next_cut = [], 0, target
+    for start in range(0, len(content), SCAN_BLOCK):
+        block = np.frombuffer(content, dtype=np.uint8, count=min(SCAN_BLOCK, len(content) - start), offset=start)
+        quotes = (np.cumsum(block == 0x22) + parity) % 2
+        breaks = np.flatnonzero((block == 0x0A) & (quotes == 0)) + start + 1
+        i = int(np.searchsorted(breaks, next_cut))
+        while i < len(breaks) and breaks[i] < len(content):
+            cuts.append(int(breaks[i]))
+            next_cut = int(breaks[i]) + target
+            i = int(np.searchsorted(breaks, next_cut))
+        parity = int(quotes[-1]) if len(block) else parity
+    return cuts
+
+
+def _header_of(text: str) -> list[str] | None:
+    for r in csv.reader(io.StringIO(text, newline="")):
+        if r:
+            return r
+    return None
+
+
+def _chunk_fn(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["path", "member", "row_no", "header", "cells", "status", "error", "err_no"]
+        cols = ["path", "member", "chunk_no", "header", "data", "status", "error"]
         for batch in batches:
             for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
-                text = bytes(content).decode(encoding, errors="replace")
-                header, out, row_no, errs = None, [], 0, 0
+                content = bytes(content)
+                bounds = [0, *safe_cuts(content, CHUNK_BYTES), len(content)]
+                try:
+                    header = _header_of(content[:bounds[1]].decode(encoding, errors="replace"))
+                except csv.Error as exc:
+                    yield pd.DataFrame([[path, member, None, None, None, "empty", f"CSV ilegible: {exc}"]],
+                                       columns=cols)
+                    continue
+                if header is None:
+                    yield pd.DataFrame([[path, member, None, None, None, "empty", "Archivo CSV vacío"]],
+                                       columns=cols)
+                    continue
+                rows = [[path, member, None, header, None, "header", None]]
+                rows += [[path, member, i, header, content[a:b], "chunk", None]
+                         for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                yield pd.DataFrame(rows, columns=cols)
+    return run
+
+
+def _parse_fn(encoding: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = ["path", "member", "chunk_no", "row_no", "header", "cells", "status", "error", "err_no"]
+        for batch in batches:
+            for path, member, chunk_no, header, data in zip(batch["path"], batch["member"], batch["chunk_no"],
+                                                             batch["header"], batch["data"]):
+                header = list(header)
+                text = bytes(data).decode(encoding, errors="replace")
+                out, rows, errs, skip_header = [], 0, 0, chunk_no == 0
                 try:
-                    for n, r in enumerate((r for r in csv.reader(io.StringIO(text, newline="")) if r), 1):
-                        if header is None:
-                            header = r
+                    for r in csv.reader(io.StringIO(text, newline="")):
+                        if not r:
+                            continue
+                        if skip_header:
+                            skip_header = False
                             continue
                         if len(out) >= BATCH_ROWS:
                             yield pd.DataFrame(out, columns=cols)
                             out = []
                         if len(r) > len(header):
                             errs += 1
-                            out.append([path, member, None, header, r, "rejected",
-                                        f"Fila {n}: {len(r)} campos, se esperaban {len(header)}", errs])
+                            out.append([path, member, chunk_no, None, header, r, "rejected",
+                                        f"{len(r)} campos, se esperaban {len(header)}", errs])
                             continue
-                        row_no += 1
-                        out.append([path, member, row_no, header, r + [None] * (len(header) - len(r)),
+                        rows += 1
+                        out.append([path, member, chunk_no, rows, header, r + [None] * (len(header) - len(r)),
                                     "row", None, None])
                 except csv.Error as exc:
                     errs += 1
-                    out.append([path, member, None, header, None, "rejected", f"CSV ilegible: {exc}", errs])
-                if header is None:
-                    out.append([path, member, None, None, None, "empty", "Archivo CSV vacío", errs + 1])
-                else:
-                    out.append([path, member, None, header, None, "header", None, None])
+                    out.append([path, member, chunk_no, None, header, None, "rejected", f"CSV ilegible: {exc}", errs])
+                out.append([path, member, chunk_no, rows, header, None, "count", None, errs])
                 yield pd.DataFrame(out, columns=cols)
     return run
 
 
 def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
     """Split CSV members: ``row`` rows, ``rejected`` rows with surplus cells, one ``header`` row
-    per member and an ``empty`` outcome for empty members."""
+    per member and an ``empty`` outcome for empty members.
+
+    Each member is cut at line breaks outside quotes into chunks that are
+    spread over the cluster and parsed in parallel, so one huge CSV does not
+    pin one task.  Rows and rejected rows are numbered per chunk and then
+    shifted by the running counts of the chunks before them, computed on the
+    small per-chunk table.  The parsed chunks are checkpointed so that the
+    counts and the rows come from one parse.
+    """
+    from censolake.session import ensure_checkpoint_dir
+
     enc = _norm(encoding)
-    return csv_members(members).select("path", "member", "content").mapInPandas(_split(enc), ROW_SCHEMA)
+    spark = members.sparkSession
+    ensure_checkpoint_dir(spark)
+    chunks = csv_members(members).select("path", "member", "content").mapInPandas(_chunk_fn(enc), CHUNK_SCHEMA)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parsed = (chunks.filter(F.col("status") == "chunk").repartition(n, "path", "member", "chunk_no")
+              .select("path", "member", "chunk_no", "header", "data")
+              .mapInPandas(_parse_fn(enc), PARSED_SCHEMA)).checkpoint()
+    counts = parsed.filter(F.col("status") == "count").select("path", "member", "chunk_no",
+                                                              F.col("row_no").alias("_rows"),
+                                                              F.col("err_no").alias("_errs"))
+    before = Window.partitionBy("path", "member").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("path", "member", "chunk_no",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
+                            F.coalesce(F.sum("_errs").over(before), F.lit(0)).alias("_err_off"))
+    body = (parsed.filter(F.col("status") != "count").join(offsets, ["path", "member", "chunk_no"])
+            .select("path", "member", (F.col("row_no") + F.col("_row_off")).cast("long").alias("row_no"),
+                    "header", "cells", "status", "error",
+                    (F.col("err_no") + F.col("_err_off")).cast("long").alias("err_no")))
+    outcomes = chunks.filter(F.col("status") != "chunk").select(
+        "path", "member", F.lit(None).cast("long").alias("row_no"), "header",
+        F.lit(None).cast("array<string>").alias("cells"), "status", "error",
+        F.when(F.col("status") == "empty", F.lit(1)).cast("long").alias("err_no"))
+    return body.unionByName(outcomes)
 
 
 def _types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -174,3 +174,20 @@ def test_workbook_cells_kinds_dates_and_merged_headers(spark):
         sh.extract_sheet_records(table.filter("status = 'cell'"), layout, sh.flatten_headers(
             table.filter("status = 'cell'"), layout)), table.filter("status = 'sheet'")).first()
     assert (tagged.census, tagged.year, tagged.module) == ("CNGMD", 2019, "agua")
+
+
+def test_csv_chunks_keep_quoted_line_breaks_and_numbering(spark, monkeypatch):
+    monkeypatch.setattr(csvfiles, "CHUNK_BYTES", 20)
+    lines = ["id,texto"]
+    for i in range(1, 31):
+        lines.append(f'{i},"línea\r\ncon salto {i}"' if i % 4 == 0 else (f"{i},x,sobra" if i % 7 == 0 else f"{i},v{i}"))
+    content = ("\r\n".join(lines) + "\r\n").encode("cp850")
+    assert csvfiles.safe_cuts(content, 20)
+    members = _csv_members(spark, [("big", content)])
+    rows = sorted((r.row_no, r.fields[0].text, r.fields[1].text) for r in csvfiles.read_legacy_csv(members).collect())
+    kept = [i for i in range(1, 31) if i % 4 == 0 or i % 7 != 0]
+    assert [r[0] for r in rows] == list(range(1, len(kept) + 1))
+    assert [int(r[1]) for r in rows] == kept
+    assert rows[kept.index(4)][2] == "línea\r\ncon salto 4"
+    errs = sorted(r.err_no for r in csvfiles.csv_rows(members).collect() if r.status == "rejected")
+    assert errs == [1, 2, 3]
