@@ -1,8 +1,9 @@
 """Workbooks (XLSX): cached cell values of every sheet as a cell table.
 
-Each workbook is opened in memory inside an Arrow-batched task and streamed
-with ``iterparse``; only the cell table leaves Python, and table recovery
-(layout, headers, records) runs as Spark aggregates and windows over it.
+Each workbook is opened in memory inside an Arrow-batched task that cuts its
+sheets into row chunks; the chunks are parsed in parallel with ``iterparse``.
+Only the cell table leaves Python, and table recovery (layout, headers,
+records) runs as Spark aggregates and windows over it.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ PKG_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
-CELL_SCHEMA = ("path string, sheet_no int, sheet string, row_no int, col_no int, kind string, text string, "
-               "status string, error string")
-COLUMNS = ["path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text", "status", "error"]
 
 
 def is_index_sheet(name: str) -> bool:
@@ -101,21 +99,46 @@ def _number(v: str) -> tuple[str, str]:
 BATCH_ROWS = 100_000
 
 
-def workbook_cells(path: str, content: bytes) -> list[list]:
-    """Rows of the cell table for one workbook (cells, one ``sheet`` row per kept sheet)."""
-    return list(iter_workbook_cells(path, content))
+CHUNK_BYTES = 4 << 20
 
+SPLIT_SCHEMA = ("path string, sheet_no int, sheet string, date1904 boolean, dates array<int>, "
+                "data binary, idx int, text string, status string, error string")
+SPLIT_COLUMNS = ["path", "sheet_no", "sheet", "date1904", "dates", "data", "idx", "text", "status", "error"]
+RAW_SCHEMA = ("path string, sheet_no int, sheet string, row_no int, col_no int, kind string, text string, "
+              "sst int, status string, error string")
+RAW_COLUMNS = ["path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text", "sst", "status", "error"]
 
-def iter_workbook_cells(path: str, content: bytes):
-    """Stream the cell-table rows of one workbook, sheet by sheet."""
+ROW_START = re.compile(rb"<(?:\w+:)?row[\s>/]")
+SHEET_DATA = re.compile(rb"<(?:\w+:)?sheetData[^>]*>(.*)</(?:\w+:)?sheetData>", re.S)
+
+
+def row_chunks(sheet_xml: bytes, target: int = None) -> list[bytes]:
+    """The ``sheetData`` content of a sheet cut at row starts into pieces of about ``target`` bytes."""
+    target = target or CHUNK_BYTES
+    m = SHEET_DATA.search(sheet_xml)
+    if not m:
+        return []
+    body = m.group(1)
+    starts = [r.start() for r in ROW_START.finditer(body)]
+    cuts, next_cut = [0], target
+    for st in starts:
+        if st >= next_cut:
+            cuts.append(st)
+            next_cut = st + target
+    cuts.append(len(body))
+    return [body[x:y] for x, y in zip(cuts, cuts[1:]) if y > x]
+
+
+def split_workbook(path: str, content: bytes) -> list[list]:
+    """Sheets as row-chunk rows, shared strings as index rows, one ``sheet`` row per kept sheet."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     pr = wb.find(f"{NS}workbookPr")
     date1904 = pr is not None and pr.get("date1904") in ("1", "true")
     rels = {r.get("Id"): r.get("Target") for r in
             ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).iter(f"{PKG_NS}Relationship")}
-    shared = _shared_strings(zf)
-    dates = _date_styles(zf)
+    dates = sorted(_date_styles(zf))
+    rows = [[path, None, None, None, None, None, i, t, "sst", None] for i, t in enumerate(_shared_strings(zf))]
     sheets = wb.find(f"{NS}sheets")
     for sheet_no, sh in enumerate(sheets.findall(f"{NS}sheet") if sheets is not None else [], 1):
         name = sh.get("name", "")
@@ -123,76 +146,101 @@ def iter_workbook_cells(path: str, content: bytes):
             continue
         target = rels.get(sh.get(f"{REL_NS}id"), "")
         target = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        yield [path, sheet_no, name, None, None, None, None, "sheet", None]
-        row_no = 0
-        for _, el in ET.iterparse(io.BytesIO(zf.read(target)), events=("end",)):
-            if el.tag == f"{NS}row":
-                el.clear()
-                continue
-            if el.tag != f"{NS}c":
-                continue
-            ref = el.get("r") or ""
-            m = re.fullmatch(r"([A-Za-z]+)(\d+)", ref)
-            if m:
-                col_no, row_no = _col_number(m.group(1)), int(m.group(2))
-            else:
-                continue
-            t = el.get("t", "n")
-            v = el.find(f"{NS}v")
-            if t == "inlineStr":
-                node = el.find(f"{NS}is")
-                if node is None:
-                    continue
-                kind, text = "string", "".join(x.text or "" for x in node.iter(f"{NS}t"))
-            elif v is None or v.text is None:
+        xml = zf.read(target)
+        rows.append([path, sheet_no, name, None, None, None, None, None, "sheet", None])
+        for chunk in row_chunks(xml):
+            rows.append([path, sheet_no, name, date1904, dates, chunk, None, None, "chunk", None])
+    return rows
+
+
+def parse_chunk(path: str, sheet_no: int, sheet: str, date1904: bool, dates: set[int], chunk: bytes):
+    """Cell rows of one row chunk; shared strings are left as indexes for a join."""
+    doc = b'<sheetData xmlns="' + NS[1:-1].encode() + b'">' + chunk + b"</sheetData>"
+    for _, el in ET.iterparse(io.BytesIO(doc), events=("end",)):
+        if el.tag == f"{NS}row":
+            el.clear()
+            continue
+        if el.tag != f"{NS}c":
+            continue
+        m = re.fullmatch(r"([A-Za-z]+)(\d+)", el.get("r") or "")
+        if not m:
+            continue
+        col_no, row_no = _col_number(m.group(1)), int(m.group(2))
+        t = el.get("t", "n")
+        v = el.find(f"{NS}v")
+        sst = None
+        if t == "inlineStr":
+            node = el.find(f"{NS}is")
+            if node is None:
                 continue
-            elif t == "s":
-                kind, text = "string", shared[int(v.text)]
-            elif t in ("str", "e"):
-                kind, text = "string", v.text
-            elif t == "b":
-                kind, text = "bool", "true" if v.text.strip() in ("1", "true") else "false"
-            elif int(el.get("s", "0")) in dates:
-                kind, text = "string", _serial_to_text(float(v.text), date1904)
-            else:
-                kind, text = _number(v.text.strip())
-            yield [path, sheet_no, name, row_no, col_no, kind, text, "cell", None]
-
-
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cell rows in bounded batches; a workbook that fails midway gives only its error row."""
+            kind, text = "string", "".join(x.text or "" for x in node.iter(f"{NS}t"))
+        elif v is None or v.text is None:
+            continue
+        elif t == "s":
+            kind, text, sst = "string", None, int(v.text)
+        elif t in ("str", "e"):
+            kind, text = "string", v.text
+        elif t == "b":
+            kind, text = "bool", "true" if v.text.strip() in ("1", "true") else "false"
+        elif int(el.get("s", "0")) in dates:
+            kind, text = "string", _serial_to_text(float(v.text), date1904)
+        else:
+            kind, text = _number(v.text.strip())
+        yield [path, sheet_no, sheet, row_no, col_no, kind, text, sst, "cell", None]
+
+
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                rows = list(iter_workbook_cells(path, bytes(content))) if len(content) < (64 << 20) else None
+                rows = split_workbook(path, bytes(content))
             except Exception as exc:  # not a readable workbook
-                rows = [[path, None, None, None, None, None, None, "error", f"No se pudo abrir el libro: {exc}"]]
-            if rows is not None:
-                for i in range(0, max(len(rows), 1), BATCH_ROWS):
-                    yield pd.DataFrame(rows[i:i + BATCH_ROWS], columns=COLUMNS)
-                continue
-            # A large workbook is validated first, then streamed in bounded batches.
+                rows = [[path, None, None, None, None, None, None, None, "error", f"No se pudo abrir el libro: {exc}"]]
+            for i in range(0, max(len(rows), 1), 256):
+                yield pd.DataFrame(rows[i:i + 256], columns=SPLIT_COLUMNS)
+
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, sheet_no, sheet, d1904, dates, data in zip(batch["path"], batch["sheet_no"], batch["sheet"],
+                                                           batch["date1904"], batch["dates"], batch["data"]):
             try:
-                for _ in iter_workbook_cells(path, bytes(content)):
-                    pass
-            except Exception as exc:
-                yield pd.DataFrame([[path, None, None, None, None, None, None, "error",
-                                     f"No se pudo abrir el libro: {exc}"]], columns=COLUMNS)
-                continue
-            buf = []
-            for row in iter_workbook_cells(path, bytes(content)):
-                buf.append(row)
-                if len(buf) >= BATCH_ROWS:
-                    yield pd.DataFrame(buf, columns=COLUMNS)
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=COLUMNS)
+                rows = list(parse_chunk(path, int(sheet_no), sheet, bool(d1904), set(dates), bytes(data)))
+            except Exception as exc:  # a damaged sheet part
+                rows = [[path, None, None, None, None, None, None, None, "error", f"No se pudo leer la hoja: {exc}"]]
+            for i in range(0, max(len(rows), 1), BATCH_ROWS):
+                yield pd.DataFrame(rows[i:i + BATCH_ROWS], columns=RAW_COLUMNS)
 
 
 def workbook_table(files: DataFrame) -> DataFrame:
-    """Cells of every ``.xlsx`` file plus one ``sheet`` row per kept sheet and ``error`` rows."""
+    """Cells of every ``.xlsx`` file plus one ``sheet`` row per kept sheet and ``error`` rows.
+
+    A first pass per workbook cuts every sheet at row starts into chunks and
+    lists the shared strings; the chunks are spread over the cluster and
+    parsed in parallel, and shared-string cells get their text by a join on
+    (path, index), so a workbook holding many rows does not pin one task.
+    The split output is checkpointed so the chunks, strings and outcomes come
+    from one pass over the workbooks.
+    """
+    from censolake.session import ensure_checkpoint_dir
+
+    spark = files.sparkSession
+    ensure_checkpoint_dir(spark)
     wb = files.filter(F.col("name").endswith(".xlsx")).select("path", "content")
-    return wb.mapInPandas(_cells, CELL_SCHEMA)
+    split = wb.mapInPandas(_split, SPLIT_SCHEMA).checkpoint()
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = (split.filter(F.col("status") == "chunk").repartition(n)
+           .select("path", "sheet_no", "sheet", "date1904", "dates", "data")
+           .mapInPandas(_parse, RAW_SCHEMA))
+    strings = split.filter(F.col("status") == "sst").select("path", F.col("idx").alias("sst"),
+                                                            F.col("text").alias("_sst_text"))
+    cells = (raw.join(strings, ["path", "sst"], "left")
+             .select("path", "sheet_no", "sheet", "row_no", "col_no", "kind",
+                     F.coalesce("text", "_sst_text").alias("text"), "status", "error"))
+    outcomes = split.filter(F.col("status").isin("sheet", "error")).select(
+        "path", "sheet_no", "sheet", F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("int").alias("col_no"),
+        F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("text"), "status", "error")
+    return cells.unionByName(outcomes)
 
 
 def read_workbook_cells(files: DataFrame) -> DataFrame:

@@ -191,3 +191,26 @@ def test_csv_chunks_keep_quoted_line_breaks_and_numbering(spark, monkeypatch):
     assert rows[kept.index(4)][2] == "línea\r\ncon salto 4"
     errs = sorted(r.err_no for r in csvfiles.csv_rows(members).collect() if r.status == "rejected")
     assert errs == [1, 2, 3]
+
+
+def test_workbook_sheets_cut_into_row_chunks(spark, monkeypatch):
+    from censolake.sources import workbooks as wbs
+
+    monkeypatch.setattr(wbs, "CHUNK_BYTES", 64)
+    rows = [["Clave", "Entidad", "Valor"]] + [[i, f"Estado {i % 3}", i * 1.5] for i in range(1, 40)]
+    wb = xlsx_bytes([("Índice", [["x"]]), ("Datos", rows)])
+    assert len(wbs.row_chunks(zip_bytes_read(wb, "xl/worksheets/sheet2.xml"), 64)) > 5
+    files = files_frame(spark, [("b/microdatos_tabulados/big.xlsx", wb)])
+    cells = {(r.row_no, r.col_no): (r.kind, r.text) for r in
+             wbs.workbook_table(files).filter("status = 'cell'").collect()}
+    assert len(cells) == 3 * 40
+    assert cells[(1, 2)] == ("string", "Entidad")
+    assert cells[(40, 2)] == ("string", "Estado 0")
+    assert cells[(40, 3)] == ("float", "58.5")
+
+
+def zip_bytes_read(data: bytes, name: str) -> bytes:
+    import io
+    import zipfile
+
+    return zipfile.ZipFile(io.BytesIO(data)).read(name)
