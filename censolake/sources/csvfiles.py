@@ -216,15 +216,17 @@ def _types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield b.assign(kinds=kinds, texts=texts)
 
 
-def typed_csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
-    rows = csv_rows(members, encoding).filter(F.col("status") == "row").drop("status", "error", "err_no")
+def typed_csv_rows(members: DataFrame, encoding: str = "cp850", split: DataFrame | None = None) -> DataFrame:
+    """Kept CSV rows with per-cell kinds and texts; ``split`` reuses a :func:`csv_rows` result."""
+    split = split if split is not None else csv_rows(members, encoding)
+    rows = split.filter(F.col("status") == "row").drop("status", "error", "err_no")
     return rows.mapInPandas(_types, "path string, member string, row_no long, header array<string>, "
                                     "cells array<string>, kinds array<string>, texts array<string>")
 
 
-def read_legacy_csv(members: DataFrame, encoding: str = "cp850") -> DataFrame:
+def read_legacy_csv(members: DataFrame, encoding: str = "cp850", split: DataFrame | None = None) -> DataFrame:
     """CSV rows as ordered records typed per cell (header order, short rows padded)."""
-    t = typed_csv_rows(members, encoding)
+    t = typed_csv_rows(members, encoding, split)
     fields = F.zip_with(F.arrays_zip("header", "kinds"), "texts",
                         lambda hk, txt: F.struct(hk["header"].alias("name"), hk["kinds"].alias("kind"),
                                                  txt.alias("text"))).cast(MEMBERS)
@@ -241,9 +243,10 @@ def infer_cell_types(members: DataFrame, encoding: str = "cp850") -> DataFrame:
                     F.col("c.kinds").alias("kind"), F.col("c.texts").alias("text")))
 
 
-def describe_csv_fields(members: DataFrame) -> DataFrame:
+def describe_csv_fields(members: DataFrame, split: DataFrame | None = None) -> DataFrame:
     """Header cells of every CSV member as fields of type C, length 0, decimals 0."""
-    heads = csv_rows(members).filter(F.col("status") == "header")
+    split = split if split is not None else csv_rows(members)
+    heads = split.filter(F.col("status") == "header")
     return (heads.select("path", "member", F.posexplode("header").alias("p", "name"))
             .select("path", "member", (F.col("p") + 1).cast("int").alias("pos"), "name",
                     F.lit("C").alias("type"), F.lit(0).alias("length"), F.lit(0).alias("decimals")))
