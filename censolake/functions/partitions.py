@@ -16,3 +16,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table below the cluster's shared folder and read it back.
+
+    This cuts lineage (a lost executor recomputes from the written table, not
+    from the inputs) and, unlike an unpersisted checkpoint, computes the plan
+    a single time.
+    """
+    from censolake.session import new_output_dir
+
+    path = new_output_dir(df.sparkSession, f"stages/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from censolake.operators import sheets as sh
 from censolake.plans import ingest, workbook_ingest
-from censolake.session import ensure_checkpoint_dir, new_output_dir
+from censolake.session import new_output_dir
 from censolake.sources import workbooks
 from censolake.sources.tables import read_table
 
 
-def _steps(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+def _steps(spark: SparkSession, data_dir: str, job: str) -> workbook_ingest.SheetSteps:
     out = new_output_dir(spark, job)
     workbooks.workbook_table(read_table(spark, data_dir, "source_files")).write.mode("overwrite").parquet(f"{out}/cells")
-    ensure_checkpoint_dir(spark)
     return workbook_ingest.recover_tables(spark.read.parquet(f"{out}/cells"), materialize=True)
 
 

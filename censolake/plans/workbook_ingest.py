@@ -2,38 +2,77 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censolake.functions.ranking import rank_within
 from censolake.operators import sheets as sh
 from censolake.plans.ingest import batch_of
-from censolake.session import ensure_checkpoint_dir
+from censolake.functions.partitions import materialize as written
 from censolake.sinks.staging_writer import staged_line, write_staging
 from censolake.sources.files import select_files
 from censolake.sources.workbooks import workbook_table
 
 
-def recover_tables(table: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
-    """All table-recovery steps over a workbook cell table (cells, sheet rows, error rows).
+class SheetSteps:
+    """The table-recovery steps over a workbook cell table, each built on first use.
 
-    With ``materialize`` the layout, headers and records are checkpointed to
-    the shared checkpoint folder as they are produced, so the steps that
-    consume them several times (staging, sidecars, report) do not recompute
-    the whole chain and a lost executor restarts from the last step.
+    With ``materialize`` the layout, headers and records are written as
+    tables in the shared folder when first used, so steps consumed several
+    times (staging, sidecars, report) are computed once and a lost executor
+    restarts from the last written step; jobs that need only the early steps
+    never compute the later ones.  Steps are read like a mapping.
     """
-    def step(df: DataFrame) -> DataFrame:
-        return df.checkpoint() if materialize else df
 
-    cells = table.filter(F.col("status") == "cell").select("path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text")
-    sheets = table.filter(F.col("status") == "sheet").select("path", "sheet_no", "sheet")
-    profile = sh.profile_sheet_rows(cells, sheets)
-    layout = step(sh.detect_sheet_layout(profile, sheets))
-    headers = step(sh.flatten_headers(cells, layout))
-    records = step(sh.extract_sheet_records(cells, layout, headers))
-    tagged = sh.tag_workbook_records(records, sheets)
-    return {"cells": cells, "sheets": sheets, "profile": profile, "layout": layout, "headers": headers,
-            "records": records, "tagged": tagged, "errors": table.filter(F.col("status") == "error")}
+    def __init__(self, table: DataFrame, materialize: bool = False):
+        self.table = table
+        self.materialize = materialize
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    def _step(self, df: DataFrame, name: str) -> DataFrame:
+        return written(df, name) if self.materialize else df
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return self.table.filter(F.col("status") == "cell").select(
+            "path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text")
+
+    @cached_property
+    def sheets(self) -> DataFrame:
+        return self.table.filter(F.col("status") == "sheet").select("path", "sheet_no", "sheet")
+
+    @cached_property
+    def errors(self) -> DataFrame:
+        return self.table.filter(F.col("status") == "error")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return sh.profile_sheet_rows(self.cells, self.sheets)
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        return self._step(sh.detect_sheet_layout(self.profile, self.sheets), "sheet_layout")
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return self._step(sh.flatten_headers(self.cells, self.layout), "sheet_headers")
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self._step(sh.extract_sheet_records(self.cells, self.layout, self.headers), "sheet_records")
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return sh.tag_workbook_records(self.records, self.sheets)
+
+
+def recover_tables(table: DataFrame, materialize: bool = False) -> SheetSteps:
+    """All table-recovery steps over a workbook cell table (cells, sheet rows, error rows)."""
+    return SheetSteps(table, materialize)
 
 
 def workbook_lines(tagged: DataFrame) -> DataFrame:
@@ -45,7 +84,7 @@ def workbook_lines(tagged: DataFrame) -> DataFrame:
     return rank_within(keyed, ["path", "table_name"], "_order", "line_no").drop("_order")
 
 
-def workbook_report(steps: dict[str, DataFrame], files: DataFrame) -> DataFrame:
+def workbook_report(steps: SheetSteps, files: DataFrame) -> DataFrame:
     """One row per workbook: ok, sheets with data, records and errors."""
     failures = sh.sheet_layout_failures(steps["layout"], steps["headers"], steps["records"])
     sheet_errors = failures.filter(F.col("reason") != "no_records").groupBy("path").agg(F.count(F.lit(1)).alias("se"))
@@ -60,7 +99,7 @@ def workbook_report(steps: dict[str, DataFrame], files: DataFrame) -> DataFrame:
                     F.lit(0).alias("failed"), records.alias("records"), errors.cast("int").alias("errors"))
 
 
-def workbook_meta(steps: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+def workbook_meta(steps: SheetSteps, lines: DataFrame) -> DataFrame:
     """Sidecar per staged workbook: file, census, year, module, records, sheets, fields, errors."""
     fields = sh.union_workbook_fields(steps["tagged"])
     campos = fields.groupBy("path", "sheets_with_data").agg(
@@ -86,7 +125,6 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, out_dir: str) -> tup
     chosen = select_files(files, "*.xlsx")
     found = chosen.select("path")
     workbook_table(chosen).write.mode("overwrite").parquet(f"{out_dir}/cells")
-    ensure_checkpoint_dir(spark)
     steps = recover_tables(spark.read.parquet(f"{out_dir}/cells"), materialize=True)
     workbook_lines(steps["tagged"]).write.mode("overwrite").parquet(f"{out_dir}/workbook_lines")
     lines = spark.read.parquet(f"{out_dir}/workbook_lines")

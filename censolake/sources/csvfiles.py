@@ -117,17 +117,14 @@ def _chunk_fn(encoding: str):
                 bounds = [0, *safe_cuts(content, CHUNK_BYTES), len(content)]
                 try:
                     header = _header_of(content[:bounds[1]].decode(encoding, errors="replace"))
+                    error = None if header is not None else "Archivo CSV vacío"
                 except csv.Error as exc:
-                    yield pd.DataFrame([[path, member, None, None, None, "empty", f"CSV ilegible: {exc}"]],
-                                       columns=cols)
-                    continue
+                    header, error = None, f"CSV ilegible: {exc}"
                 if header is None:
-                    yield pd.DataFrame([[path, member, None, None, None, "empty", "Archivo CSV vacío"]],
-                                       columns=cols)
+                    yield pd.DataFrame([[path, member, 0, None, b"", "empty", error]], columns=cols)
                     continue
-                rows = [[path, member, None, header, None, "header", None]]
-                rows += [[path, member, i, header, content[a:b], "chunk", None]
-                         for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                rows = [[path, member, i, header, content[a:b], "chunk", None]
+                        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 yield pd.DataFrame(rows, columns=cols)
     return run
 
@@ -136,11 +133,17 @@ def _parse_fn(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["path", "member", "chunk_no", "row_no", "header", "cells", "status", "error", "err_no"]
         for batch in batches:
-            for path, member, chunk_no, header, data in zip(batch["path"], batch["member"], batch["chunk_no"],
-                                                             batch["header"], batch["data"]):
+            for path, member, chunk_no, header, data, status, error in zip(
+                    batch["path"], batch["member"], batch["chunk_no"], batch["header"], batch["data"],
+                    batch["status"], batch["error"]):
+                if status == "empty":
+                    yield pd.DataFrame([[path, member, chunk_no, None, None, None, "empty", error, 1],
+                                        [path, member, chunk_no, 0, None, None, "count", None, 1]], columns=cols)
+                    continue
                 header = list(header)
                 text = bytes(data).decode(encoding, errors="replace")
-                out, rows, errs, skip_header = [], 0, 0, chunk_no == 0
+                out = [[path, member, chunk_no, None, header, None, "header", None, None]] if chunk_no == 0 else []
+                rows, errs, skip_header = 0, 0, chunk_no == 0
                 try:
                     for r in csv.reader(io.StringIO(text, newline="")):
                         if not r:
@@ -175,19 +178,17 @@ def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
     spread over the cluster and parsed in parallel, so one huge CSV does not
     pin one task.  Rows and rejected rows are numbered per chunk and then
     shifted by the running counts of the chunks before them, computed on the
-    small per-chunk table.  The parsed chunks are checkpointed so that the
-    counts and the rows come from one parse.
+    small per-chunk table.  The parsed chunks are written once to the shared
+    folder so that the counts and the rows come from one parse.
     """
-    from censolake.session import ensure_checkpoint_dir
+    from censolake.functions.partitions import materialize
 
     enc = _norm(encoding)
     spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
     chunks = csv_members(members).select("path", "member", "content").mapInPandas(_chunk_fn(enc), CHUNK_SCHEMA)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parsed = (chunks.filter(F.col("status") == "chunk").repartition(n, "path", "member", "chunk_no")
-              .select("path", "member", "chunk_no", "header", "data")
-              .mapInPandas(_parse_fn(enc), PARSED_SCHEMA)).checkpoint()
+    parsed = materialize(chunks.repartition(n, "path", "member", "chunk_no")
+                         .mapInPandas(_parse_fn(enc), PARSED_SCHEMA), "csv_chunks")
     counts = parsed.filter(F.col("status") == "count").select("path", "member", "chunk_no",
                                                               F.col("row_no").alias("_rows"),
                                                               F.col("err_no").alias("_errs"))
@@ -195,15 +196,10 @@ def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
     offsets = counts.select("path", "member", "chunk_no",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
                             F.coalesce(F.sum("_errs").over(before), F.lit(0)).alias("_err_off"))
-    body = (parsed.filter(F.col("status") != "count").join(offsets, ["path", "member", "chunk_no"])
+    return (parsed.filter(F.col("status") != "count").join(offsets, ["path", "member", "chunk_no"])
             .select("path", "member", (F.col("row_no") + F.col("_row_off")).cast("long").alias("row_no"),
                     "header", "cells", "status", "error",
                     (F.col("err_no") + F.col("_err_off")).cast("long").alias("err_no")))
-    outcomes = chunks.filter(F.col("status") != "chunk").select(
-        "path", "member", F.lit(None).cast("long").alias("row_no"), "header",
-        F.lit(None).cast("array<string>").alias("cells"), "status", "error",
-        F.when(F.col("status") == "empty", F.lit(1)).cast("long").alias("err_no"))
-    return body.unionByName(outcomes)
 
 
 def _types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

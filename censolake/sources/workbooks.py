@@ -219,15 +219,14 @@ def workbook_table(files: DataFrame) -> DataFrame:
     lists the shared strings; the chunks are spread over the cluster and
     parsed in parallel, and shared-string cells get their text by a join on
     (path, index), so a workbook holding many rows does not pin one task.
-    The split output is checkpointed so the chunks, strings and outcomes come
-    from one pass over the workbooks.
+    The split output is written once to the shared folder so the chunks,
+    strings and outcomes come from one pass over the workbooks.
     """
-    from censolake.session import ensure_checkpoint_dir
+    from censolake.functions.partitions import materialize
 
     spark = files.sparkSession
-    ensure_checkpoint_dir(spark)
     wb = files.filter(F.col("name").endswith(".xlsx")).select("path", "content")
-    split = wb.mapInPandas(_split, SPLIT_SCHEMA).checkpoint()
+    split = materialize(wb.mapInPandas(_split, SPLIT_SCHEMA), "workbook_split")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     raw = (split.filter(F.col("status") == "chunk").repartition(n)
            .select("path", "sheet_no", "sheet", "date1904", "dates", "data")
