@@ -70,10 +70,16 @@ def build_text_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return postings, lengths
 
 
-def write_text_index(postings: DataFrame, lengths: DataFrame, out_dir: str, n_ranges: int) -> None:
-    """Store the index, postings range-partitioned and sorted by term so prefix filters skip data."""
-    (postings.repartitionByRange(n_ranges, "term", "id").sortWithinPartitions("term", "id", "col")
-     .write.mode("overwrite").parquet(f"{out_dir}/postings"))
+def write_text_index(postings: DataFrame, lengths: DataFrame, out_dir: str, n_ranges: int,
+                     sort_by_term: bool = True) -> None:
+    """Store the index, replacing an earlier one.
+
+    Postings are range-partitioned and sorted by term for serving, so a term
+    filter skips row groups; a throw-away index for one query may skip that.
+    """
+    if sort_by_term:
+        postings = postings.repartitionByRange(n_ranges, "term", "id").sortWithinPartitions("term", "id", "col")
+    postings.write.mode("overwrite").parquet(f"{out_dir}/postings")
     lengths.write.mode("overwrite").parquet(f"{out_dir}/doc_lengths")
 
 

@@ -16,19 +16,23 @@ def _ranges(spark: SparkSession) -> int:
 
 
 def indexed_dataset(spark: SparkSession, catalog: DataFrame, records: DataFrame,
-                    out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Build and store search text and index; return (postings, lengths, docs) read back."""
+                    out_dir: str, serving: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Build and store search text and index; return (postings, lengths, docs) read back.
+
+    ``serving`` stores postings sorted by term for repeated queries; a job
+    answering one query stores them as produced.
+    """
     docs = search.build_search_text(catalog, records)
     docs.write.mode("overwrite").parquet(f"{out_dir}/search_text")
     docs = spark.read.parquet(f"{out_dir}/search_text")
     postings, lengths = search.build_text_index(docs)
-    search.write_text_index(postings, lengths, out_dir, _ranges(spark))
+    search.write_text_index(postings, lengths, out_dir, _ranges(spark), sort_by_term=serving)
     postings, lengths = search.read_text_index(spark, out_dir)
     return postings, lengths, docs
 
 
-def _index(spark: SparkSession, data_dir: str, job: str):
-    return indexed_dataset(spark, *catalog_and_records(spark, data_dir), new_output_dir(spark, job))
+def _index(spark: SparkSession, data_dir: str, job: str, serving: bool = False):
+    return indexed_dataset(spark, *catalog_and_records(spark, data_dir), new_output_dir(spark, job), serving)
 
 
 def build_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def build_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings, _, _ = _index(spark, data_dir, "build_text_index")
+    postings, _, _ = _index(spark, data_dir, "build_text_index", serving=True)
     return postings
 
 
