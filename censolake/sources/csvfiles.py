@@ -184,10 +184,8 @@ def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
     from censolake.functions.partitions import materialize
 
     enc = _norm(encoding)
-    spark = members.sparkSession
     chunks = csv_members(members).select("path", "member", "content").mapInPandas(_chunk_fn(enc), CHUNK_SCHEMA)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parsed = materialize(chunks.repartition(n, "path", "member", "chunk_no")
+    parsed = materialize(chunks.repartition("path", "member", "chunk_no")
                          .mapInPandas(_parse_fn(enc), PARSED_SCHEMA), "csv_chunks")
     counts = parsed.filter(F.col("status") == "count").select("path", "member", "chunk_no",
                                                               F.col("row_no").alias("_rows"),

@@ -122,8 +122,7 @@ def dbf_chunks(members: DataFrame) -> DataFrame:
 def dbf_cells(members: DataFrame) -> DataFrame:
     """Kept rows of every DBF member with typed cells (name, kind, text, type, raw)."""
     chunks = dbf_chunks(members).filter(F.col("error").isNull() & F.col("data").isNotNull())
-    n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (chunks.repartition(n, "path", "member", "chunk_no")
+    return (chunks.repartition("path", "member", "chunk_no")
             .select("path", "member", "kept_before", "fields", "data")
             .mapInPandas(_decode_chunks, f"path string, member string, row_no long, cells {CELLS}"))
 

@@ -148,8 +148,8 @@ def split_workbook(path: str, content: bytes) -> list[list]:
         target = target.lstrip("/") if target.startswith("/") else "xl/" + target
         xml = zf.read(target)
         rows.append([path, sheet_no, name, None, None, None, None, None, "sheet", None])
-        for chunk in row_chunks(xml):
-            rows.append([path, sheet_no, name, date1904, dates, chunk, None, None, "chunk", None])
+        for i, chunk in enumerate(row_chunks(xml)):
+            rows.append([path, sheet_no, name, date1904, dates, chunk, i, None, "chunk", None])
     return rows
 
 
@@ -224,11 +224,9 @@ def workbook_table(files: DataFrame) -> DataFrame:
     """
     from censolake.functions.partitions import materialize
 
-    spark = files.sparkSession
     wb = files.filter(F.col("name").endswith(".xlsx")).select("path", "content")
     split = materialize(wb.mapInPandas(_split, SPLIT_SCHEMA), "workbook_split")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = (split.filter(F.col("status") == "chunk").repartition(n)
+    raw = (split.filter(F.col("status") == "chunk").repartition("path", "sheet_no", "idx")
            .select("path", "sheet_no", "sheet", "date1904", "dates", "data")
            .mapInPandas(_parse, RAW_SCHEMA))
     strings = split.filter(F.col("status") == "sst").select("path", F.col("idx").alias("sst"),
