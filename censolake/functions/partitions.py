@@ -18,6 +18,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def python_tasks(spark) -> int:
+    """Partitions for a Python-heavy stage: the shuffle partition count, and at least one per core.
+
+    An explicit count keeps adaptive execution from coalescing a small input
+    into one task, which would run the Python work serially; Arrow batches
+    into each task stay bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table below the cluster's shared folder and read it back.
 

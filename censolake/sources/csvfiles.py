@@ -181,11 +181,11 @@ def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
     small per-chunk table.  The parsed chunks are written once to the shared
     folder so that the counts and the rows come from one parse.
     """
-    from censolake.functions.partitions import materialize
+    from censolake.functions.partitions import materialize, python_tasks
 
     enc = _norm(encoding)
     chunks = csv_members(members).select("path", "member", "content").mapInPandas(_chunk_fn(enc), CHUNK_SCHEMA)
-    parsed = materialize(chunks.repartition("path", "member", "chunk_no")
+    parsed = materialize(chunks.repartition(python_tasks(members.sparkSession), "path", "member", "chunk_no")
                          .mapInPandas(_parse_fn(enc), PARSED_SCHEMA), "csv_chunks")
     counts = parsed.filter(F.col("status") == "count").select("path", "member", "chunk_no",
                                                               F.col("row_no").alias("_rows"),

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censolake.functions.partitions import python_tasks
 from censolake.functions.payload import MEMBERS
 from censolake.functions.values import declared
 
@@ -122,7 +123,7 @@ def dbf_chunks(members: DataFrame) -> DataFrame:
 def dbf_cells(members: DataFrame) -> DataFrame:
     """Kept rows of every DBF member with typed cells (name, kind, text, type, raw)."""
     chunks = dbf_chunks(members).filter(F.col("error").isNull() & F.col("data").isNotNull())
-    return (chunks.repartition("path", "member", "chunk_no")
+    return (chunks.repartition(python_tasks(members.sparkSession), "path", "member", "chunk_no")
             .select("path", "member", "kept_before", "fields", "data")
             .mapInPandas(_decode_chunks, f"path string, member string, row_no long, cells {CELLS}"))
 

@@ -222,11 +222,12 @@ def workbook_table(files: DataFrame) -> DataFrame:
     The split output is written once to the shared folder so the chunks,
     strings and outcomes come from one pass over the workbooks.
     """
-    from censolake.functions.partitions import materialize
+    from censolake.functions.partitions import materialize, python_tasks
 
     wb = files.filter(F.col("name").endswith(".xlsx")).select("path", "content")
     split = materialize(wb.mapInPandas(_split, SPLIT_SCHEMA), "workbook_split")
-    raw = (split.filter(F.col("status") == "chunk").repartition("path", "sheet_no", "idx")
+    raw = (split.filter(F.col("status") == "chunk")
+           .repartition(python_tasks(files.sparkSession), "path", "sheet_no", "idx")
            .select("path", "sheet_no", "sheet", "date1904", "dates", "data")
            .mapInPandas(_parse, RAW_SCHEMA))
     strings = split.filter(F.col("status") == "sst").select("path", F.col("idx").alias("sst"),
