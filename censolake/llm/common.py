@@ -35,6 +35,20 @@ def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", c
                               F.col(text_col).cast("string").alias("text"), *kept))
 
 
+# Bytes of input that a task works on at once; a batch from Spark can hold several times as much.
+PIECE_BYTES = 6 << 20
+
+
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is small or a single row."""
+    if batch.num_rows > 1 and batch.nbytes > PIECE_BYTES:
+        half = batch.num_rows // 2
+        yield from pieces(batch.slice(0, half))
+        yield from pieces(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
 def arrow_map(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """``mapInArrow`` with a function from a batch to columns.
 
@@ -54,8 +68,8 @@ def arrow_map(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str)
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in pieces(whole):
                 made = fn(batch)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("carried") if f.name == "carried" else column(made[f.name], f.type) for f in target],
