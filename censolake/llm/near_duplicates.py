@@ -76,6 +76,41 @@ def inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
             .select("doc_id", "band", F.explode("found.value").alias("value")))
 
 
+def exact_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Inverted lists over whole shingle sets: documents meet only where their sizes and rare shingles allow a link.
+
+    Sets of ``n`` and ``m`` shingles need an overlap of ``p / (100 + p) * (n + m)``.  So the shingle at place ``r``,
+    rarest first, can only be the first one shared with sets of up to ``reach`` shingles.  A pair meets in the size
+    band of its smaller set.  ``own`` counts the shingles that no other document has: few in the middle of a group.
+    """
+    def explode(batch: pa.RecordBatch) -> dict:
+        sets = shingle_sets(batch.column("text"), size)
+        n = np.array([len(s) for s in sets])
+        return {"doc_id": np.repeat(batch.column("doc_id").to_numpy(), n), "n": np.repeat(n, n),
+                "value": signed(np.concatenate(sets))}
+
+    values = arrow_map(docs.select("doc_id", "text"), explode, "doc_id long, n long, value long")
+    shared = stored(values.groupBy("value").count().filter("count > 1"), "shared_shingles")
+    ordered = (values.join(shared, "value").groupBy("doc_id", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("found")))
+    least = F.col("n") * percent / 100
+    reach = (100 + percent) / percent * (F.size("found") - F.col("place")) - F.col("n")
+    band = lambda n: F.floor(F.log(n) / math.log(1.03) + 1e-9)
+    return (ordered.select("doc_id", "n", "found", F.posexplode("found").alias("place", "item"))
+            .withColumn("reach", reach + 1e-9).filter(F.col("reach") >= least)
+            .select("doc_id", F.col("item.value").alias("value"), (F.col("n") - F.size("found")).alias("own"),
+                    F.explode(F.sequence(band(least), band(F.least("reach", "n")))).alias("band")))
+
+
+def apart(listed: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members (value, band, doc_id, part) of the lists that hold more than one component."""
+    named = stored(listed.join(parts.toDF("doc_id", "part"), "doc_id", "left")
+                   .select("value", "band", "doc_id", F.coalesce("part", "doc_id").alias("part")), "labelled_lists")
+    split = stored(named.groupBy("value", "band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                   .filter("low < high").select("value", "band"), "open_lists")
+    return named.join(split, ["value", "band"])
+
+
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     sketch = classes.select("doc_id", "sketch")
@@ -105,8 +140,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     Words lie between ASCII white space and A-Z count as a-z.  Two documents are linked when
     ``100 * |intersection| >= percent * |union|``.  Null or wordless texts have no shingles and stand alone.
     Equal sets are one class from the start, so a large group of copies costs one row.  Within an
-    inverted list all members are compared with the smallest; only members that this leaves in
-    different components are then compared with each other.  Other columns are ignored.
+    inverted list all members are compared with the smallest.  Members that this leaves in different
+    components are listed again by their whole sets and compared with the middle of each list, which leaves few
+    pairs to compare directly.  Other columns are ignored.
     """
     docs = documents(docs, id_col, text_col)
     sets = stored(sketches(docs, shingle), "sketches")
@@ -121,14 +157,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     links = stored(similar_pairs(stars, classes, docs, shingle, percent), "links")
     parts = connected_components(links)
 
-    named = stored(listed.join(parts.toDF("doc_id", "part"), "doc_id", "left")
-                   .select("value", "band", "doc_id", F.coalesce("part", "doc_id").alias("part")), "labelled_lists")
-    split = stored(named.groupBy("value", "band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                   .filter("low < high").select("value", "band"), "open_lists")
-    members = stored(named.join(split, ["value", "band"]), "open_members")
+    undecided = apart(listed, parts).select("doc_id").distinct()
+    texts = stored(docs.join(dimension(undecided), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "undecided_texts")
+    listed = stored(exact_lists(texts, shingle, percent), "whole_set_lists")
+    middles = stored(listed.groupBy("value", "band").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("hub")), "list_middles")
+    near = stored(listed.join(middles, ["value", "band"]).filter("doc_id != hub")
+                  .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+                  .join(stars, ["a", "b"], "left_anti"), "middle_pairs")
+    links = stored(links.union(similar_pairs(near, classes, docs, shingle, percent)), "links")
+    parts = connected_components(links)
+    members = stored(apart(listed, parts), "open_members")
     rest = (members.toDF("value", "band", "a", "part_a").join(members.toDF("value", "band", "b", "part_b"),
                                                               ["value", "band"])
-            .filter("a < b and part_a != part_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
+            .filter("a < b and part_a != part_b").select("a", "b").distinct()
+            .join(stars.union(near), ["a", "b"], "left_anti"))
     more = similar_pairs(rest, classes, docs, shingle, percent)
     parts = connected_components(links.union(more))
     labels = classes.join(parts.toDF("doc_id", "part"), "doc_id", "left").select(
