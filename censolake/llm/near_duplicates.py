@@ -98,14 +98,14 @@ def exact_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
     band = lambda n: F.floor(F.log(n) / math.log(1.03) + 1e-9)
     return (ordered.select("doc_id", "n", "found", F.posexplode("found").alias("place", "item"))
             .withColumn("reach", reach + 1e-9).filter(F.col("reach") >= least)
-            .select("doc_id", F.col("item.value").alias("value"), (F.col("n") - F.size("found")).alias("own"),
+            .select("doc_id", "n", "reach", F.col("item.value").alias("value"), (F.col("n") - F.size("found")).alias("own"),
                     F.explode(F.sequence(band(least), band(F.least("reach", "n")))).alias("band")))
 
 
 def apart(listed: DataFrame, parts: DataFrame) -> DataFrame:
-    """Members (value, band, doc_id, part) of the lists that hold more than one component."""
+    """The rows of lists that hold more than one component, with ``part``, the component."""
     named = stored(listed.join(parts.toDF("doc_id", "part"), "doc_id", "left")
-                   .select("value", "band", "doc_id", F.coalesce("part", "doc_id").alias("part")), "labelled_lists")
+                   .withColumn("part", F.coalesce("part", "doc_id")), "labelled_lists")
     split = stored(named.groupBy("value", "band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                    .filter("low < high").select("value", "band"), "open_lists")
     return named.join(split, ["value", "band"])
@@ -167,9 +167,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     links = stored(links.union(similar_pairs(near, classes, docs, shingle, percent)), "links")
     parts = connected_components(links)
     members = stored(apart(listed, parts), "open_members")
-    rest = (members.toDF("value", "band", "a", "part_a").join(members.toDF("value", "band", "b", "part_b"),
-                                                              ["value", "band"])
-            .filter("a < b and part_a != part_b").select("a", "b").distinct()
+    side = lambda x: members.select("value", "band", *(F.col(c).alias(c + x) for c in ("doc_id", "part", "n", "reach")))
+    rest = (side("_a").join(side("_b"), ["value", "band"])
+            .filter("doc_id_a < doc_id_b and part_a != part_b and n_a <= reach_b and n_b <= reach_a")
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
             .join(stars.union(near), ["a", "b"], "left_anti"))
     more = similar_pairs(rest, classes, docs, shingle, percent)
     parts = connected_components(links.union(more))
