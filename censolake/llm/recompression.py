@@ -17,7 +17,7 @@ import numpy as np
 
 from censolake.llm.words import mix
 
-ROUNDS = 2
+ROUNDS = 3
 
 
 @dataclass

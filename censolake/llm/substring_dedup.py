@@ -68,7 +68,6 @@ def candidate_windows(docs: DataFrame, window: int = WINDOW, max_sent: int = MAX
                 "text_key": batch.column("text_key").to_numpy()[doc],
                 "hash": signed(sequence_hashes(words, window))[at]}
 
-    docs = docs.withColumn("text_key", F.xxhash64("text"))
     if shared.count() <= max_sent:
         sent = spark.sparkContext.broadcast(np.sort(shared.toPandas()["symbol"].to_numpy(dtype=np.int64)))
 
@@ -115,9 +114,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     passages.  Columns named in ``carry`` come back inside ``carried``; others are ignored.
     """
     docs = documents(docs, id_col, text_col, carry)
-    positions = repeated_windows(docs.select("doc_id", "text").filter("doc_id is not null and text is not null"),
+    # Rows with one id are told apart by their texts; where ids are unique, a constant keeps the window rows short.
+    repeated_ids = docs.groupBy("doc_id").count().filter("count > 1").limit(1).count()
+    docs = docs.withColumn("text_key", F.xxhash64("text") if repeated_ids else F.lit(0).cast("long"))
+    positions = repeated_windows(docs.select("doc_id", "text_key", "text").filter("doc_id is not null and text is not null"),
                                  window, max_sent)
-    joined = docs.withColumn("text_key", F.xxhash64("text")).join(positions, ["doc_id", "text_key"], "left")
+    joined = docs.join(positions, ["doc_id", "text_key"], "left")
 
     def cut(batch: pa.RecordBatch) -> dict:
         data, offsets = text_buffer(batch.column("text"))
