@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from censolake.functions.partitions import materialize, spread
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so only once the garbage collectors have seen them, which a long job on a quiet driver may never reach.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
-    This cuts lineage.  The shuffle files of the finished step are only deleted once the JVM
-    collects the plan that owned them, so ask for that here: a long job then needs disk for one
-    step, not for all of them.
+    This cuts lineage, and a long job needs disk for a step or two, not for all of them.
     """
-    out = materialize(df, name)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return out
+    release_finished(df.sparkSession)
+    return materialize(df, name)
 
 
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censolake.llm.common import arrow_map, documents, row_numbers, signed, stored
+from censolake.llm.common import arrow_map, documents, release_finished, row_numbers, signed, stored
 from censolake.llm.recompression import window_symbols
 from censolake.llm.words import (SPACED, column_words, cut_words, inside_rows, sequence_hashes, split_words,
                                  text_buffer)
@@ -69,7 +69,7 @@ def candidate_windows(docs: DataFrame, window: int = WINDOW, max_sent: int = MAX
                 "hash": signed(sequence_hashes(words, window))[at]}
 
     if shared.count() <= max_sent:
-        sent = spark.sparkContext.broadcast(np.sort(shared.toPandas()["symbol"].to_numpy(dtype=np.int64)))
+        sent = spark.sparkContext.broadcast(np.sort(shared.toArrow()["symbol"].to_numpy()))
 
         def listed(_, symbols: np.ndarray, __) -> np.ndarray:
             names = sent.value
@@ -117,8 +117,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     # Rows with one id are told apart by their texts; where ids are unique, a constant keeps the window rows short.
     repeated_ids = docs.groupBy("doc_id").count().filter("count > 1").limit(1).count()
     docs = docs.withColumn("text_key", F.xxhash64("text") if repeated_ids else F.lit(0).cast("long"))
-    positions = repeated_windows(docs.select("doc_id", "text_key", "text").filter("doc_id is not null and text is not null"),
-                                 window, max_sent)
+    usable = docs.select("doc_id", "text_key", "text").filter("doc_id is not null and text is not null")
+    positions = stored(repeated_windows(usable, window, max_sent), "repeated_windows")
+    release_finished(docs.sparkSession)
     joined = docs.join(positions, ["doc_id", "text_key"], "left")
 
     def cut(batch: pa.RecordBatch) -> dict:
