@@ -13,7 +13,7 @@ from censolake.llm.common import arrow_map, documents, lists, row_numbers, signe
 from censolake.llm.words import ALPHANUMERIC, FOLD_ASCII, split_words, text_buffer
 
 # Rated documents used for fitting; the rest are left out by the order of a hash of their id.
-MAX_RATED = 20_000
+MAX_RATED = 12_000
 LEAST_DOCUMENTS = 5
 ROUNDS = 250
 RATE = 0.1
