@@ -8,6 +8,7 @@ the shortest round-trip decimal, as Python prints floats (``1500.5``,
 
 from __future__ import annotations
 
+import math
 import re
 
 INT_RE = re.compile(r"[+-]?[0-9]+")
@@ -19,6 +20,18 @@ TRUE_WORDS = ("t", "y", "1", "true", "yes")
 FALSE_WORDS = ("f", "n", "0", "false", "no")
 
 
+def plain_int(text: str) -> str:
+    """An integer literal of any length without ``+`` or leading zeros."""
+    digits = text.lstrip("+-").lstrip("0")
+    return ("-" if text.startswith("-") else "") + digits if digits else "0"
+
+
+def plain_float(text: str) -> str | None:
+    """A number literal as the shortest round-trip decimal; null beyond the range of floats."""
+    value = float(text)
+    return repr(value) if math.isfinite(value) else None
+
+
 def declared(value: str | None, ftype: str) -> tuple[str, str | None]:
     """A dBase cell typed by its declared field type; values that do not fit stay text."""
     if value is None:
@@ -28,11 +41,11 @@ def declared(value: str | None, ftype: str) -> tuple[str, str | None]:
         return "null", None
     if ftype == "N":
         if "." in v:
-            if DOTTED_RE.fullmatch(v):
-                return "float", repr(float(v))
+            if DOTTED_RE.fullmatch(v) and plain_float(v):
+                return "float", plain_float(v)
             return "string", v
         if INT_RE.fullmatch(v):
-            return "int", str(int(v))
+            return "int", plain_int(v)
         return "string", v
     if ftype == "L":
         low = v.lower()
@@ -51,7 +64,7 @@ def inferred(raw: str | None) -> tuple[str, str | None]:
     if not v:
         return "null", None
     if INT_RE.fullmatch(v):
-        return "int", str(int(v))
-    if FLOAT_RE.fullmatch(v):
-        return "float", repr(float(v))
+        return "int", plain_int(v)
+    if FLOAT_RE.fullmatch(v) and plain_float(v):
+        return "float", plain_float(v)
     return "string", v

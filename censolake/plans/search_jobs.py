@@ -69,7 +69,8 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_matches(spark: SparkSession, data_dir: str, target: str = "records", q: str = "agua",
                   **filters) -> DataFrame:
-    """Matches of a catalog, record or search filter over all pages."""
+    """Matches of a catalog, record or search filter over all pages; paging parameters change nothing."""
+    filters = {k: v for k, v in filters.items() if k not in ("page", "page_size")}
     catalog, records = catalog_and_records(spark, data_dir)
     if target == "records":
         total = browse.record_filter(catalog, records, **filters).agg(F.count(F.lit(1)).alias("total"))

@@ -90,11 +90,11 @@ def workbook_report(steps: SheetSteps, files: DataFrame) -> DataFrame:
     sheet_errors = failures.filter(F.col("reason") != "no_records").groupBy("path").agg(F.count(F.lit(1)).alias("se"))
     counts = steps["tagged"].groupBy("path").agg(F.count(F.lit(1)).alias("records"),
                                                  F.countDistinct("sheet").alias("tables"))
-    bad = steps["errors"].select("path").distinct().withColumn("_bad", F.lit(True))
+    bad = steps["errors"].groupBy("path").agg(F.count_if(F.col("sheet_no").isNull()).alias("_unopened"))
     j = files.select("path").join(counts, "path", "left").join(sheet_errors, "path", "left").join(bad, "path", "left")
     records = F.coalesce("records", F.lit(0)).cast("long")
-    errors = (F.coalesce("se", F.lit(0)) + F.when(F.col("_bad").isNotNull(), 1).when(records == 0, 1).otherwise(0))
-    return j.select(F.lit("workbook").alias("kind"), "path", F.col("_bad").isNull().alias("ok"),
+    errors = (F.coalesce("se", F.lit(0)) + F.when(F.col("_unopened").isNotNull(), 1).when(records == 0, 1).otherwise(0))
+    return j.select(F.lit("workbook").alias("kind"), "path", (F.coalesce("_unopened", F.lit(0)) == 0).alias("ok"),
                     F.lit("xlsx").alias("format"), F.coalesce("tables", F.lit(0)).cast("int").alias("tables"),
                     F.lit(0).alias("failed"), records.alias("records"), errors.cast("int").alias("errors"))
 

@@ -34,11 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or publish files write below it, never to a
-    machine-local temporary folder.  Without that setting the session's
-    table location (``spark.sql.warehouse.dir``) is used instead.
+    machine-local temporary folder.  Only a local session may leave it unset;
+    its table location (``spark.sql.warehouse.dir``) is used then.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/censolake-work"
     return path
 

@@ -35,13 +35,14 @@ def export_csv(catalog: DataFrame, records: DataFrame, out_dir: str, census=None
     are doubled, nulls are empty and surrounding spaces are kept.
     """
     rows = export_selection(catalog, records, census, year, source_id, module, state, max_rows)
-    header = EXPORT_HEADER + ["datos"]
-    (rows.select([F.col(c).cast("string").alias(h) for c, h in zip(EXPORT_COLUMNS + ["payload"], header)])
-     .coalesce(1).write.mode("overwrite")
-     .option("header", True).option("lineSep", "\r\n").option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").option("emptyValue", "").option("encoding", "UTF-8")
-     .csv(out_dir))
+    quoted = [F.when(F.col(c).cast("string").rlike('[,"\r\n]'),
+                     F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""')), F.lit('"')))
+              .otherwise(F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in [*EXPORT_COLUMNS, "payload"]]
+    lines = rows.select(F.monotonically_increasing_id().alias("at"), F.concat_ws(",", *quoted).alias("value"))
+    header = rows.sparkSession.createDataFrame([(-1, ",".join([*EXPORT_HEADER, "datos"]))], "at long, value string")
+    # Spark's CSV writer would change line breaks inside values, so the lines are written as text.
+    (header.union(lines).coalesce(1).sortWithinPartitions("at").select("value")
+     .write.mode("overwrite").option("lineSep", "\r\n").text(out_dir))
     return rows
 
 

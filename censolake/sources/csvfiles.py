@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def _utf8(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 BATCH_ROWS = 50_000
 CHUNK_BYTES = 8 << 20
-SCAN_BLOCK = 16 << 20
+# Python's reader refuses longer cells; the default is 131,072 characters.
+CELL_LIMIT = 1 << 31
 
 ROW_SCHEMA = ("path string, member string, row_no long, header array<string>, cells array<string>, "
               "status string, error string, err_no long")
@@ -81,23 +83,24 @@ PARSED_SCHEMA = ("path string, member string, chunk_no int, row_no long, header
                  "cells array<string>, status string, error string, err_no long")
 
 
+# A quoted part: the quote opens it only where a cell begins; elsewhere a quote is text.
+QUOTED = re.compile(rb'(?:\A|(?<=[,\r\n]))"(?:[^"]++|"")*+(?:"|\Z)')
+
+
 def safe_cuts(content: bytes, target: int) -> list[int]:
-    """Byte offsets just after line breaks that lie outside quoted fields, about ``target`` apart.
+    """Byte offsets just after line breaks that lie outside quoted cells, about ``target`` apart.
 
     The quote byte is the same in code page 850, Latin-1 and UTF-8 (where it
     never occurs inside a multi-byte character), so the cuts hold for all three.
     """
-    cuts, parity, next_cut = [], 0, target
-    for start in range(0, len(content), SCAN_BLOCK):
-        block = np.frombuffer(content, dtype=np.uint8, count=min(SCAN_BLOCK, len(content) - start), offset=start)
-        quotes = (np.cumsum(block == 0x22) + parity) % 2
-        breaks = np.flatnonzero((block == 0x0A) & (quotes == 0)) + start + 1
-        i = int(np.searchsorted(breaks, next_cut))
-        while i < len(breaks) and breaks[i] < len(content):
-            cuts.append(int(breaks[i]))
-            next_cut = int(breaks[i]) + target
-            i = int(np.searchsorted(breaks, next_cut))
-        parity = int(quotes[-1]) if len(block) else parity
+    cuts, search = [], target
+    spans = (m.span() for m in QUOTED.finditer(content)) if b'"' in content else iter(())
+    for start, stop in itertools.chain(spans, [(len(content), len(content))]):
+        while search < start and (at := content.find(b"\n", search, start)) >= 0:
+            if at + 1 < len(content):
+                cuts.append(at + 1)
+            search = at + 1 + target
+        search = max(search, stop)
     return cuts
 
 
@@ -110,6 +113,7 @@ def _header_of(text: str) -> list[str] | None:
 
 def _chunk_fn(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(CELL_LIMIT)
         cols = ["path", "member", "chunk_no", "header", "data", "status", "error"]
         for batch in batches:
             for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
@@ -131,6 +135,7 @@ def _chunk_fn(encoding: str):
 
 def _parse_fn(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(CELL_LIMIT)
         cols = ["path", "member", "chunk_no", "row_no", "header", "cells", "status", "error", "err_no"]
         for batch in batches:
             for path, member, chunk_no, header, data, status, error in zip(

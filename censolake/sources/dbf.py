@@ -73,7 +73,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 n = int(end[0])
                 flags = flags[:n]
             kept = np.cumsum(flags != ord("*"))
-            desc = json.dumps(fields)
+            desc = json.dumps({"row_size": row_size, "fields": fields})
             rows = []
             for chunk_no, start in enumerate(range(0, max(n, 1), CHUNK_ROWS)):
                 stop = min(start + CHUNK_ROWS, n)
@@ -87,8 +87,8 @@ def _decode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, member, before, desc, data in zip(batch["path"], batch["member"], batch["kept_before"],
                                                    batch["fields"], batch["data"]):
-            fields = json.loads(desc)
-            row_size = 1 + sum(f["length"] for f in fields)
+            table = json.loads(desc)
+            fields, row_size = table["fields"], table["row_size"]
             data = bytes(data)
             out_rows, out_fields = [], []
             row_no = int(before)

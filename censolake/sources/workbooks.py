@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censolake.functions.values import inferred
+
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -27,7 +29,6 @@ PKG_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 
-
 def is_index_sheet(name: str) -> bool:
     low = name.strip().lower()
     return low.startswith("índice") or low.startswith("indice")
@@ -90,12 +91,6 @@ def _serial_to_text(serial: float, date1904: bool) -> str:
     return value.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def _number(v: str) -> tuple[str, str]:
-    if re.fullmatch(r"[+-]?\d+", v):
-        return "int", str(int(v))
-    return "float", repr(float(v))
-
-
 BATCH_ROWS = 100_000
 
 
@@ -108,25 +103,35 @@ RAW_SCHEMA = ("path string, sheet_no int, sheet string, row_no int, col_no int,
               "sst int, status string, error string")
 RAW_COLUMNS = ["path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text", "sst", "status", "error"]
 
-ROW_START = re.compile(rb"<(?:\w+:)?row[\s>/]")
-SHEET_DATA = re.compile(rb"<(?:\w+:)?sheetData[^>]*>(.*)</(?:\w+:)?sheetData>", re.S)
+ROW_START = re.compile(rb"<(?:[\w.-]+:)?row(?=[\s>/])[^>]*>")
+ROW_NUMBER = re.compile(rb"""\sr\s*=\s*["'](\d+)["']""")
+SHEET_DATA = re.compile(rb"<(?:[\w.-]+:)?sheetData[^>]*>(.*)</(?:[\w.-]+:)?sheetData>", re.S)
+ROOT = re.compile(rb"<(?:[\w.-]+:)?worksheet\b[^>]*>")
+NAMESPACE = re.compile(rb"""xmlns(?::[\w.-]+)?\s*=\s*(?:"[^"]*"|'[^']*')""")
 
 
 def row_chunks(sheet_xml: bytes, target: int = None) -> list[bytes]:
-    """The ``sheetData`` content of a sheet cut at row starts into pieces of about ``target`` bytes."""
+    """The ``sheetData`` content of a sheet cut at row starts into documents of about ``target`` bytes.
+
+    Each is wrapped with the namespaces that the sheet declares, since rows use their prefixes, and with the number
+    of the row before it, since rows may leave out their own.
+    """
     target = target or CHUNK_BYTES
     m = SHEET_DATA.search(sheet_xml)
     if not m:
         return []
-    body = m.group(1)
-    starts = [r.start() for r in ROW_START.finditer(body)]
-    cuts, next_cut = [0], target
-    for st in starts:
-        if st >= next_cut:
-            cuts.append(st)
-            next_cut = st + target
-    cuts.append(len(body))
-    return [body[x:y] for x, y in zip(cuts, cuts[1:]) if y > x]
+    body, root = m.group(1), ROOT.search(sheet_xml)
+    declared = b" ".join(NAMESPACE.findall(root.group(0))) if root else b""
+    cuts, next_cut, row_no = [(0, 0)], target, 0
+    for row in ROW_START.finditer(body):
+        if row.start() >= next_cut:
+            cuts.append((row.start(), row_no))
+            next_cut = row.start() + target
+        number = ROW_NUMBER.search(row.group(0))
+        row_no = int(number.group(1)) if number else row_no + 1
+    ends = [at for at, _ in cuts[1:]] + [len(body)]
+    return [b'<rows before="%d" %s>%s</rows>' % (before, declared, body[at:end])
+            for (at, before), end in zip(cuts, ends) if end > at]
 
 
 def split_workbook(path: str, content: bytes) -> list[list]:
@@ -153,40 +158,49 @@ def split_workbook(path: str, content: bytes) -> list[list]:
     return rows
 
 
+def _cell_value(el, dates: set[int], date1904: bool) -> tuple[str, str | None, int | None] | None:
+    """Kind, text and shared-string index of a cell, or nothing for a cell without a value."""
+    t, v = el.get("t", "n"), el.find(f"{NS}v")
+    if t == "inlineStr":
+        node = el.find(f"{NS}is")
+        return None if node is None else ("string", "".join(x.text or "" for x in node.iter(f"{NS}t")), None)
+    if v is None or v.text is None:
+        return None
+    if t == "s":
+        return "string", None, int(v.text)
+    if t in ("str", "e"):
+        return "string", v.text, None
+    if t == "b":
+        return "bool", "true" if v.text.strip() in ("1", "true") else "false", None
+    try:
+        if int(el.get("s", "0")) in dates:
+            return "string", _serial_to_text(float(v.text), date1904), None
+    except (ValueError, OverflowError):  # no date has this number: show it as it is
+        pass
+    return *inferred(v.text), None
+
+
 def parse_chunk(path: str, sheet_no: int, sheet: str, date1904: bool, dates: set[int], chunk: bytes):
-    """Cell rows of one row chunk; shared strings are left as indexes for a join."""
-    doc = b'<sheetData xmlns="' + NS[1:-1].encode() + b'">' + chunk + b"</sheetData>"
-    for _, el in ET.iterparse(io.BytesIO(doc), events=("end",)):
-        if el.tag == f"{NS}row":
+    """Cell rows of one row chunk; shared strings are left as indexes for a join.
+
+    Rows and cells that leave out their position follow the one before them.
+    """
+    row_no = col_no = 0
+    for event, el in ET.iterparse(io.BytesIO(chunk), events=("start", "end")):
+        if event == "start":
+            if el.tag == "rows" or el.tag == f"{NS}rows":
+                row_no = int(el.get("before"))
+            elif el.tag == f"{NS}row":
+                row_no, col_no = int(el.get("r") or row_no + 1), 0
+        elif el.tag == f"{NS}row":
             el.clear()
-            continue
-        if el.tag != f"{NS}c":
-            continue
-        m = re.fullmatch(r"([A-Za-z]+)(\d+)", el.get("r") or "")
-        if not m:
-            continue
-        col_no, row_no = _col_number(m.group(1)), int(m.group(2))
-        t = el.get("t", "n")
-        v = el.find(f"{NS}v")
-        sst = None
-        if t == "inlineStr":
-            node = el.find(f"{NS}is")
-            if node is None:
-                continue
-            kind, text = "string", "".join(x.text or "" for x in node.iter(f"{NS}t"))
-        elif v is None or v.text is None:
-            continue
-        elif t == "s":
-            kind, text, sst = "string", None, int(v.text)
-        elif t in ("str", "e"):
-            kind, text = "string", v.text
-        elif t == "b":
-            kind, text = "bool", "true" if v.text.strip() in ("1", "true") else "false"
-        elif int(el.get("s", "0")) in dates:
-            kind, text = "string", _serial_to_text(float(v.text), date1904)
-        else:
-            kind, text = _number(v.text.strip())
-        yield [path, sheet_no, sheet, row_no, col_no, kind, text, sst, "cell", None]
+        elif el.tag == f"{NS}c":
+            m = re.fullmatch(r"([A-Za-z]+)\d+", el.get("r") or "")
+            col_no = _col_number(m.group(1)) if m else col_no + 1
+            value = _cell_value(el, dates, date1904)
+            if value:
+                kind, text, sst = value
+                yield [path, sheet_no, sheet, row_no, col_no, kind, text, sst, "cell", None]
 
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,7 +221,7 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 rows = list(parse_chunk(path, int(sheet_no), sheet, bool(d1904), set(dates), bytes(data)))
             except Exception as exc:  # a damaged sheet part
-                rows = [[path, None, None, None, None, None, None, None, "error", f"No se pudo leer la hoja: {exc}"]]
+                rows = [[path, sheet_no, sheet, None, None, None, None, None, "error", f"Hoja dañada: {exc}"]]
             for i in range(0, max(len(rows), 1), BATCH_ROWS):
                 yield pd.DataFrame(rows[i:i + BATCH_ROWS], columns=RAW_COLUMNS)
 
@@ -232,9 +246,11 @@ def workbook_table(files: DataFrame) -> DataFrame:
            .mapInPandas(_parse, RAW_SCHEMA))
     strings = split.filter(F.col("status") == "sst").select("path", F.col("idx").alias("sst"),
                                                             F.col("text").alias("_sst_text"))
-    cells = (raw.join(strings, ["path", "sst"], "left")
-             .select("path", "sheet_no", "sheet", "row_no", "col_no", "kind",
-                     F.coalesce("text", "_sst_text").alias("text"), "status", "error"))
+    raw = materialize(raw, "workbook_cells")
+    columns = ["path", "sheet_no", "sheet", "row_no", "col_no", "kind", "text", "status", "error"]
+    shared = raw.filter(F.col("sst").isNotNull()).drop("text").join(strings, ["path", "sst"], "left")
+    cells = (raw.filter(F.col("sst").isNull()).select(*columns)
+             .unionByName(shared.withColumnRenamed("_sst_text", "text").select(*columns)))
     outcomes = split.filter(F.col("status").isin("sheet", "error")).select(
         "path", "sheet_no", "sheet", F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("int").alias("col_no"),
         F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("text"), "status", "error")

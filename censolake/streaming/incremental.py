@@ -13,6 +13,7 @@ windowed on event time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,10 @@ def _done_paths(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
     """Paths reported by batches before ``batch_id`` (empty when none ran)."""
     try:
         reports = spark.read.schema(REPORT_SCHEMA).parquet(f"{out_dir}/batches/*/report")
-    except Exception:  # no batch has written a report yet
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # no batch has written a report yet
         return spark.createDataFrame([], "path string")
     return reports.filter(F.col("batch_id") < batch_id).select("path").distinct()
 
