@@ -43,7 +43,7 @@ def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", c
 
 
 # Bytes of input that a task works on at once; a batch from Spark can hold several times as much.
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 2 << 20
 
 
 def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -81,6 +81,7 @@ def arrow_map(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("carried") if f.name == "carried" else column(made[f.name], f.type) for f in target],
                     schema=target)
+        pa.default_memory_pool().release_unused()  # the worker lives on and shares its machine with others
 
     return df.mapInArrow(run, spark_schema)
 
