@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from censolake.functions.partitions import spread
+from censolake.functions.partitions import materialize, spread
 from censolake.functions.payload import parsed, python_text
 from censolake.functions.text import like_contains, tokens, tokens_py
 from censolake.operators.views import joined_records
@@ -70,22 +70,34 @@ def build_text_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return postings, lengths
 
 
-def write_text_index(postings: DataFrame, lengths: DataFrame, out_dir: str, n_ranges: int,
-                     sort_by_term: bool = True) -> None:
-    """Store the index, replacing an earlier one.
+def write_text_index(catalog: DataFrame, records: DataFrame, index_dir: str) -> None:
+    """Store search text, postings and lengths of a dataset for any number of searches, replacing an earlier index.
 
-    Postings are range-partitioned and sorted by term for serving, so a term
-    filter skips row groups; a throw-away index for one query may skip that.
+    Postings are range-partitioned and sorted by term, so a term filter skips row groups.
     """
-    if sort_by_term:
-        postings = postings.repartitionByRange(n_ranges, "term", "id").sortWithinPartitions("term", "id", "col")
-    postings.write.mode("overwrite").parquet(f"{out_dir}/postings")
-    lengths.write.mode("overwrite").parquet(f"{out_dir}/doc_lengths")
+    spark = records.sparkSession
+    build_search_text(catalog, records).write.mode("overwrite").parquet(f"{index_dir}/search_text")
+    postings, lengths = build_text_index(spark.read.parquet(f"{index_dir}/search_text"))
+    (postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id", "col")
+     .write.mode("overwrite").parquet(f"{index_dir}/postings"))
+    lengths.write.mode("overwrite").parquet(f"{index_dir}/doc_lengths")
 
 
-def read_text_index(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_text_index(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(postings, lengths, search text) of a stored index."""
     return (spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index_dir}/postings"),
-            spark.read.parquet(f"{index_dir}/doc_lengths"))
+            spark.read.parquet(f"{index_dir}/doc_lengths"), spark.read.parquet(f"{index_dir}/search_text"))
+
+
+def unstored_index(catalog: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(postings, lengths, search text) for one search over a dataset without a stored index.
+
+    Only the search text is written, as several steps read it.  The postings stay a plan, so that Spark
+    filters terms before it shuffles them.
+    """
+    docs = materialize(build_search_text(catalog, records), "search_text")
+    postings, lengths = build_text_index(docs)
+    return postings, lengths, docs
 
 
 # --- queries -------------------------------------------------------------------------------
@@ -140,12 +152,13 @@ def scored_matches(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q:
 
     N, the mean length and n are taken over all indexed records before any
     filter, as scalar subqueries.  The searchable text is not carried here:
-    pages join it for their own rows only.
+    pages join it for their own rows only.  The hits, one row per match, are
+    stored because the ranks, their count and the page's total all need them.
     """
     if not 1 <= len(q) <= 200:
         raise ValueError("q must have 1 to 200 characters")
     terms, prefix = query_terms(q)
-    hits = phrase_hits(postings, terms, prefix)
+    hits = materialize(phrase_hits(postings, terms, prefix), "search_hits")
     n_docs = lengths.select(F.count(F.lit(1))).scalar()
     avg_len = lengths.select(F.avg("n_tokens")).scalar()
     n_hit = hits.select(F.count(F.lit(1))).scalar()

@@ -1,4 +1,8 @@
-"""Search jobs: the index is built from the loaded dataset, stored, then queried."""
+"""Search jobs over a loaded dataset.
+
+Each takes ``index_dir``, an index that ``build_text_index`` or ``load_dataset`` stored.  Without one,
+the job tokenises the dataset and keeps only what its query needs.
+"""
 
 from __future__ import annotations
 
@@ -11,64 +15,47 @@ from censolake.session import new_output_dir
 from censolake.sources.tables import catalog_and_records
 
 
-def _ranges(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def indexed_dataset(spark: SparkSession, catalog: DataFrame, records: DataFrame,
-                    out_dir: str, serving: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Build and store search text and index; return (postings, lengths, docs) read back.
-
-    ``serving`` stores postings sorted by term for repeated queries; a job
-    answering one query stores them as produced.
-    """
-    docs = search.build_search_text(catalog, records)
-    docs.write.mode("overwrite").parquet(f"{out_dir}/search_text")
-    docs = spark.read.parquet(f"{out_dir}/search_text")
-    postings, lengths = search.build_text_index(docs)
-    search.write_text_index(postings, lengths, out_dir, _ranges(spark), sort_by_term=serving)
-    postings, lengths = search.read_text_index(spark, out_dir)
-    return postings, lengths, docs
-
-
-def _index(spark: SparkSession, data_dir: str, job: str, serving: bool = False):
-    return indexed_dataset(spark, *catalog_and_records(spark, data_dir), new_output_dir(spark, job), serving)
+def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    if index_dir:
+        return search.read_text_index(spark, index_dir)
+    return search.unstored_index(*catalog_and_records(spark, data_dir))
 
 
 def build_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.build_search_text(*catalog_and_records(spark, data_dir))
 
 
-def build_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings, _, _ = _index(spark, data_dir, "build_text_index", serving=True)
-    return postings
+def build_text_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Store the index of a dataset, in ``index_dir`` if given, and return its postings."""
+    index_dir = index_dir or new_output_dir(spark, "build_text_index")
+    search.write_text_index(*catalog_and_records(spark, data_dir), index_dir)
+    return search.read_text_index(spark, index_dir)[0]
 
 
-def search_prefix(spark: SparkSession, data_dir: str, q: str = "agua") -> DataFrame:
-    postings, _, _ = _index(spark, data_dir, "search_prefix")
-    return search.search_prefix(postings, q)
+def search_prefix(spark: SparkSession, data_dir: str, q: str = "agua", index_dir: str | None = None) -> DataFrame:
+    return search.search_prefix(_index(spark, data_dir, index_dir)[0], q)
 
 
-def search_phrase(spark: SparkSession, data_dir: str, q: str = "agua potable") -> DataFrame:
-    postings, _, _ = _index(spark, data_dir, "search_phrase")
-    return search.search_phrase(postings, q)
+def search_phrase(spark: SparkSession, data_dir: str, q: str = "agua potable", index_dir: str | None = None) -> DataFrame:
+    return search.search_phrase(_index(spark, data_dir, index_dir)[0], q)
 
 
-def search_records(spark: SparkSession, data_dir: str, q: str = "agua", **kwargs) -> DataFrame:
-    return search.search_records(*_index(spark, data_dir, "search_records"), q=q, **kwargs)
+def search_records(spark: SparkSession, data_dir: str, q: str = "agua", index_dir: str | None = None,
+                   **kwargs) -> DataFrame:
+    return search.search_records(*_index(spark, data_dir, index_dir), q=q, **kwargs)
 
 
-def search_facets(spark: SparkSession, data_dir: str, q: str = "agua", **kwargs) -> DataFrame:
-    return search.search_facets(*_index(spark, data_dir, "search_facets"), q=q, **kwargs)
+def search_facets(spark: SparkSession, data_dir: str, q: str = "agua", index_dir: str | None = None,
+                  **kwargs) -> DataFrame:
+    return search.search_facets(*_index(spark, data_dir, index_dir), q=q, **kwargs)
 
 
-def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings, _, _ = _index(spark, data_dir, "term_document_frequency")
-    return search.term_document_frequency(postings)
+def term_document_frequency(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    return search.term_document_frequency(_index(spark, data_dir, index_dir)[0])
 
 
 def count_matches(spark: SparkSession, data_dir: str, target: str = "records", q: str = "agua",
-                  **filters) -> DataFrame:
+                  index_dir: str | None = None, **filters) -> DataFrame:
     """Matches of a catalog, record or search filter over all pages; paging parameters change nothing."""
     filters = {k: v for k, v in filters.items() if k not in ("page", "page_size")}
     catalog, records = catalog_and_records(spark, data_dir)
@@ -77,7 +64,7 @@ def count_matches(spark: SparkSession, data_dir: str, target: str = "records", q
     elif target == "source_catalog":
         total = browse.source_filter(catalog, **filters).agg(F.count(F.lit(1)).alias("total"))
     elif target == "search":
-        total = search.search_count(*_index(spark, data_dir, "count_matches"), q=q, **filters)
+        total = search.search_count(*_index(spark, data_dir, index_dir), q=q, **filters)
     else:
         raise ValueError(f"unknown target {target!r}")
     return total.select(F.lit(target).alias("target"), F.col("total").cast("long"))
@@ -95,7 +82,7 @@ def migrate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     new_records.write.mode("overwrite").parquet(f"{out}/records")
     cat2 = spark.read.parquet(f"{out}/source_catalog")
     rec2 = spark.read.parquet(f"{out}/records")
-    indexed_dataset(spark, cat2, rec2, f"{out}/index")
+    search.write_text_index(cat2, rec2, f"{out}/index")
     before = records.select(F.count(F.lit(1))).scalar()
     after = rec2.select(F.count(F.lit(1))).scalar()
     (spark.range(1).select(

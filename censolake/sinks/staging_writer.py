@@ -2,7 +2,7 @@
 
 Staged tables are written as two Parquet tables shaped like the staging
 inputs the loader reads (one row per line, one row per sidecar) and, for
-people and tools that want files, as JSON-line text partitioned by file name.
+people and tools that want files, as text partitioned by folder and file name.
 """
 
 from __future__ import annotations
@@ -48,8 +48,21 @@ def archive_table_names(members: DataFrame) -> DataFrame:
 
 
 def write_staging(lines: DataFrame, meta: DataFrame, out_dir: str) -> None:
-    """Write staged lines (folder, file_name, line_no, line) and sidecars (folder, file_name, content)."""
+    """Write staged lines (folder, file_name, line_no, line) and sidecars (folder, file_name, content).
+
+    Below ``files`` each table has its ``.jsonl`` and its ``.meta.json``, kept apart by folder.  A large table
+    is cut by line number into several parts, whose names sort in line order.  A table without records
+    has one blank line.  A second run replaces the first.
+    """
+    spark = lines.sparkSession
     lines.write.mode("overwrite").parquet(f"{out_dir}/staging_lines")
     meta.write.mode("overwrite").parquet(f"{out_dir}/staging_meta")
-    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
-     .write.mode("overwrite").partitionBy("file_name").text(f"{out_dir}/jsonl"))
+    lines = spark.read.parquet(f"{out_dir}/staging_lines").select("folder", "file_name", "line_no", "line")
+    meta = spark.read.parquet(f"{out_dir}/staging_meta").withColumn("line_no", F.lit(1).cast("long"))
+    tables = meta.select("folder", F.regexp_replace("file_name", r"\.meta\.json$", ".jsonl").alias("file_name"), "line_no",
+                         F.lit("").alias("line"))
+    empty = tables.join(lines.select("folder", "file_name").distinct(), ["folder", "file_name"], "left_anti")
+    (lines.unionByName(meta.withColumnRenamed("content", "line")).unionByName(empty.select(*lines.columns))
+     .repartitionByRange("folder", "file_name", "line_no").sortWithinPartitions("folder", "file_name", "line_no")
+     .select("folder", "file_name", "line")
+     .write.mode("overwrite").partitionBy("folder", "file_name").text(f"{out_dir}/files"))

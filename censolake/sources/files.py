@@ -4,12 +4,33 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from censolake.functions.joins import dimension
+
 DOWNLOAD_FOLDER = "microdatos_tabulados/"
 
 
+def below(path: F.Column, root: str) -> F.Column:
+    """The part of a full path that follows ``root``, an absolute folder."""
+    base = F.lit(root.split("://")[-1].rstrip("/") + "/")
+    return F.substr(path, F.instr(path, base) + F.length(base))
+
+
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All files below ``root`` as (file_id, path, name, length, modified, content), numbered by path.
+
+    Paths are relative to ``root``, an absolute folder.  Numbering reads only the listing, one row per file.
+    Spark leaves out files of no length.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    ids = found.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
+    return found.join(dimension(ids), "path").select(
+        "file_id", below(F.col("path"), root).alias("path"), F.substring_index("path", "/", -1).alias("name"), "length",
+        F.col("modificationTime").alias("modified"), "content")
+
+
 def glob_regex(pattern: str) -> str:
     """A case-sensitive whole-name regex for a glob with ``*`` and ``?``."""
     out = []
@@ -43,8 +64,6 @@ def select_files(files: DataFrame, pattern: str, max_files: int | None = None) -
     if max_files is None:
         return files.filter(discovered(pattern))
     listing = discover_files(files, pattern, max_files).select("path")
-    from censolake.functions.joins import dimension
-
     return files.join(dimension(listing), "path", "left_semi")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from censolake.operators import search
+from censolake.plans import search_jobs
 from censolake.sources.tables import catalog_and_records
 
 
@@ -70,3 +71,18 @@ def test_search_records_pages_and_totals(spark, sf0001):
     assert all(r.total == len(all_hits) for r in page2)
     facets = search.search_facets(postings, lengths, docs, "agua").agg(F.sum("matches")).first()[0]
     assert facets == len(all_hits)
+
+
+def test_a_stored_index_answers_as_the_dataset_does(spark, sf0001, tmp_path):
+    index = str(tmp_path)
+    for _ in range(2):
+        search_jobs.build_text_index(spark, sf0001, index_dir=index)
+    for job in (search_jobs.search_prefix, search_jobs.search_phrase, search_jobs.search_records, search_jobs.search_facets):
+        stored = sorted(map(str, job(spark, "no such folder", index_dir=index).collect()))
+        assert stored == sorted(map(str, job(spark, sf0001).collect())) and stored
+
+
+def test_terms_are_filtered_before_the_shuffle(spark, sf0001):
+    plan = search_jobs.search_phrase(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    lowest = plan.rindex("Aggregate")
+    assert "term" in plan[lowest:] and "Filter term" in plan[lowest:].replace("(", "")
