@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censolake.llm.common import arrow_map, documents, lists, row_numbers, signed
+from censolake.llm.common import arrow_map, documents, lists, row_numbers, signed, small_batches
 from censolake.llm.words import ALPHANUMERIC, FOLD_ASCII, split_words, text_buffer
 
 # Rated documents used for fitting; the rest are left out by the order of a hash of their id.
@@ -71,17 +72,22 @@ def fit(rated: DataFrame, grade_col: str = "grade", id_col: str = "doc_id", text
         return {"grade": batch.column("grade"), "tokens": lists(signed(token[new]), ends),
                 "counts": lists(counts.astype(np.int32), ends)}
 
-    found = arrow_map(rated.select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text")),
-                      tokens, "grade int, tokens array<long>, counts array<int>").toArrow().combine_chunks()
-    grades, rated_grade = np.unique(found["grade"].to_numpy(), return_inverse=True)
+    rated = arrow_map(rated.select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text")),
+                      tokens, "grade int, tokens array<long>, counts array<int>")
+    with small_batches(rated.sparkSession):
+        found = rated.toArrow()
+    # A token list can take much of the memory here, so each column goes as soon as it is used.
     column = lambda name: np.concatenate([np.zeros(0, dtype=np.int64), *(c.flatten().to_numpy() for c in found[name].chunks)])
-    token, value = column("tokens"), np.log1p(column("counts"))
-    row = np.repeat(np.arange(len(found)), [len(x) for x in found["tokens"]])
-    known, number, documents_with = np.unique(token, return_inverse=True, return_counts=True)
-    common = documents_with >= LEAST_DOCUMENTS
-    keep = common[number]
-    row, value, number = row[keep], value[keep], (np.cumsum(common) - 1)[number[keep]]
-    known = known[common]
+    grades, rated_grade = np.unique(found["grade"].to_numpy(), return_inverse=True)
+    row = np.repeat(np.arange(len(found)), pc.list_value_length(found["tokens"]).to_numpy())
+    value, token = np.log1p(column("counts")), column("tokens")
+    del found
+    known, documents_with = np.unique(token, return_counts=True)
+    known = known[documents_with >= LEAST_DOCUMENTS]
+    number = np.searchsorted(known, token)
+    keep = np.isin(token, known)
+    del token
+    row, value, number = row[keep], value[keep], number[keep]
     weights, cuts = _fit_ordinal(row, number, value, rated_grade, len(known), len(grades))
     return {"tokens": known, "weights": weights, "cuts": cuts, "grades": grades}
 
