@@ -198,21 +198,24 @@ def geo_key_conflicts(records: DataFrame) -> DataFrame:
 def staged_vs_loaded(staging_lines: DataFrame, catalog: DataFrame, records: DataFrame) -> DataFrame:
     """Per staged table: lines staged, lines a load keeps, and the loads and records stored for it.
 
-    ``status`` is ``not_loaded`` when no catalog row has the table name,
-    ``complete`` when every load stores all kept lines, else ``partial``.
+    ``status`` is ``not_loaded`` when no catalog row has the table name, ``complete`` when the loads store as
+    many records as the staged tables of that name keep lines, else ``partial``.  Folders can hold tables of the
+    same name, and a table can be loaded twice, so the distinct counts of both sides are compared.
     """
     from censolake.sources.staging import staged_lines
 
-    s = staged_lines(staging_lines).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("staged_lines"),
-        F.count(F.when(~F.col("_blank") & F.col("_p.valid") & (F.col("_p.kind") == "object"), 1)).alias("kept_lines"))
+    per_folder = staged_lines(staging_lines).groupBy("folder", "table_name").agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count(F.when(~F.col("_blank") & F.col("_p.valid") & (F.col("_p.kind") == "object"), 1)).alias("kept"))
+    s = per_folder.groupBy("table_name").agg(F.sum("staged").alias("staged_lines"), F.sum("kept").alias("kept_lines"),
+                                             F.array_sort(F.collect_set("kept")).alias("_kept"))
     loads = catalog.select("source_id", "table_name").join(record_counts(records), "source_id", "left")
-    per_table = loads.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("loads"), F.coalesce(F.sum("actual"), F.lit(0)).cast("long").alias("loaded_records"),
-        F.min(F.coalesce("actual", F.lit(0))).alias("_min"))
+    stored = F.coalesce("actual", F.lit(0)).cast("long")
+    per_table = loads.groupBy("table_name").agg(F.count(F.lit(1)).alias("loads"), F.sum(stored).alias("loaded_records"),
+                                                F.array_sort(F.collect_set(stored)).alias("_stored"))
     j = s.join(per_table, "table_name", "left")
     status = (F.when(F.col("loads").isNull(), "not_loaded")
-              .when(F.col("_min") == F.col("kept_lines"), "complete").otherwise("partial"))
+              .when(F.col("_stored") == F.col("_kept"), "complete").otherwise("partial"))
     return j.select("table_name", "staged_lines", "kept_lines", F.coalesce("loads", F.lit(0)).cast("long").alias("loads"),
                     F.coalesce("loaded_records", F.lit(0)).cast("long").alias("loaded_records"), status.alias("status"))
 

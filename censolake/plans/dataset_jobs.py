@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censolake.operators import audits, browse, migrate, views
+from censolake.operators import audits, browse, migrate, profiles, views
 from censolake.session import new_output_dir
 from censolake.sinks import exports
 from censolake.sources.tables import catalog_and_records, read_table
@@ -107,6 +107,10 @@ def field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.field_dictionary(read_table(spark, data_dir, "records"))
 
 
+def field_value_profile(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    return profiles.field_value_profile(read_table(spark, data_dir, "records"), top)
+
+
 def geo_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.geo_key_conflicts(read_table(spark, data_dir, "records"))
 
