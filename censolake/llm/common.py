@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +23,13 @@ def release_finished(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Spark sends Python at most a few megabytes at a time, as both sides hold every batch in memory."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, 2 * PIECE_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
     This cuts lineage, and a long job needs disk for a step or two, not for all of them.
     """
     release_finished(df.sparkSession)
-    with small_batches(df.sparkSession):
-        return materialize(df, name)
+    return materialize(df, name)
 
 
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +61,11 @@ def arrow_map(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str)
 
     Columns are cast to the declared schema, so functions may return numpy arrays or lists.  A ``carried``
     column is passed on unchanged; functions then return one row per input row.
+
+    Sets the session's limit for Arrow batches to a few megabytes: Spark and Python both hold every batch
+    in memory, and the limit counts when the result is computed, which may be long after this call.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * PIECE_BYTES)
     import pyspark.sql.pandas.types as arrow_types
 
     spark_schema = StructType.fromDDL(schema)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censolake.llm.common import arrow_map, documents, lists, row_numbers, signed, small_batches
+from censolake.llm.common import arrow_map, documents, lists, row_numbers, signed
 from censolake.llm.words import ALPHANUMERIC, FOLD_ASCII, split_words, text_buffer
 
 # Rated documents used for fitting; the rest are left out by the order of a hash of their id.
@@ -72,10 +72,8 @@ def fit(rated: DataFrame, grade_col: str = "grade", id_col: str = "doc_id", text
         return {"grade": batch.column("grade"), "tokens": lists(signed(token[new]), ends),
                 "counts": lists(counts.astype(np.int32), ends)}
 
-    rated = arrow_map(rated.select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text")),
-                      tokens, "grade int, tokens array<long>, counts array<int>")
-    with small_batches(rated.sparkSession):
-        found = rated.toArrow()
+    found = arrow_map(rated.select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text")),
+                      tokens, "grade int, tokens array<long>, counts array<int>").toArrow()
     # A token list can take much of the memory here, so each column goes as soon as it is used.
     column = lambda name: np.concatenate([np.zeros(0, dtype=np.int64), *(c.flatten().to_numpy() for c in found[name].chunks)])
     grades, rated_grade = np.unique(found["grade"].to_numpy(), return_inverse=True)
