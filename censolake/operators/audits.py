@@ -179,20 +179,18 @@ def field_dictionary(records: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("is_last") & (F.col("m.kind") != "null"), 1)).alias("filled")))
 
 
-
 def geo_key_conflicts(records: DataFrame) -> DataFrame:
-    """Geographic keys recorded with more than one state name, across all sources.
+    """Geographic keys recorded with more than one state or municipality name, across all sources.
 
-    Such keys point at inconsistent gazetteers between censuses or at keys
-    promoted from the wrong field.  Names compare exactly; the per-key name
-    list is bounded by the number of distinct names, not by the records.
+    Such keys point at inconsistent gazetteers between censuses or at keys promoted from the wrong field.
+    Names compare exactly; the name lists are bounded by the number of distinct names, not by the records.
     """
-    keyed = records.filter(F.col("geo_key").isNotNull() & F.col("state").isNotNull())
-    per_name = keyed.groupBy("geo_key", "state").agg(F.count(F.lit(1)).alias("n"))
+    named = records.filter(F.col("geo_key").isNotNull() & F.coalesce("state", "municipality").isNotNull())
+    per_name = named.groupBy("geo_key", "state", "municipality").agg(F.count(F.lit(1)).alias("n"))
     return (per_name.groupBy("geo_key")
-            .agg(F.count(F.lit(1)).alias("states"), F.array_sort(F.collect_list("state")).alias("names"),
-                 F.sum("n").alias("records"))
-            .filter(F.col("states") > 1))
+            .agg(F.array_sort(F.collect_set("state")).alias("states"),
+                 F.array_sort(F.collect_set("municipality")).alias("municipalities"), F.sum("n").alias("records"))
+            .filter((F.size("states") > 1) | (F.size("municipalities") > 1)))
 
 
 def staged_vs_loaded(staging_lines: DataFrame, catalog: DataFrame, records: DataFrame) -> DataFrame:
@@ -279,8 +277,9 @@ WHERE source_id NOT IN (SELECT source_id FROM removed)
 """
 
 GEO_KEY_CONFLICTS_SQL = """
-SELECT geo_key, count(*) AS states, list_sort(list(state)) AS names, sum(n) AS records
-FROM (SELECT geo_key, state, count(*) AS n FROM records
-      WHERE geo_key IS NOT NULL AND state IS NOT NULL GROUP BY geo_key, state)
-GROUP BY geo_key HAVING count(*) > 1
+SELECT geo_key, coalesce(list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)), []) AS states,
+       coalesce(list_sort(list(DISTINCT municipality) FILTER (WHERE municipality IS NOT NULL)), []) AS municipalities,
+       count(*) AS records
+FROM records WHERE geo_key IS NOT NULL AND coalesce(state, municipality) IS NOT NULL
+GROUP BY geo_key HAVING count(DISTINCT state) > 1 OR count(DISTINCT municipality) > 1
 """
