@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censolake.operators import audits, browse, migrate, profiles, views
+from censolake.operators import audits, browse, editions, migrate, profiles, views
 from censolake.session import new_output_dir
 from censolake.sinks import exports
 from censolake.sources.tables import catalog_and_records, read_table
@@ -111,6 +111,16 @@ def field_value_profile(spark: SparkSession, data_dir: str, top: int | None = No
     return profiles.field_value_profile(read_table(spark, data_dir, "records"), top)
 
 
+def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "build_gazetteer")
+    editions.build_gazetteer(*catalog_and_records(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def compare_edition_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return editions.compare_edition_fields(*catalog_and_records(spark, data_dir))
+
+
 def geo_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.geo_key_conflicts(read_table(spark, data_dir, "records"))
 
