@@ -1,8 +1,9 @@
-"""Approximate nearest neighbours through shifted Hilbert orderings.
+"""Nearest neighbours through shifted Hilbert orderings.
 
 Each ordering projects the vectors to a few dimensions, shifts the grid and sorts by the position on a Hilbert
 curve.  Near vectors tend to stand near each other in some ordering, so a query is compared, exactly, with its own
-stretch of every ordering and the two next to it.
+stretch of every ordering and the two next to it.  The distances found so far then bound the search through the rest:
+a query visits every further stretch that can hold a nearer vector, so the result is exact at any size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from censolake.functions.partitions import spread
+from censolake.functions.partitions import python_tasks, spread
 from censolake.llm.common import arrow_map, stored
 
 ORDERINGS = 12
@@ -24,6 +25,9 @@ DIMENSIONS = 8
 BITS = 7
 # Vectors per stretch of an ordering; a query meets three stretches in each.
 STRETCH = 2048
+# Bytes of query vectors that are sent to all tasks at once, and queries that a task compares at once.
+SENT_BYTES = 32 << 20
+TOGETHER = 1024
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -97,14 +101,73 @@ def _positions(ordered: DataFrame) -> DataFrame:
     return ordered.mapInArrow(number, schema)
 
 
+def _nearer(stretch: pa.RecordBatch, queries: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> Iterator[tuple]:
+    """Class, ids and distances of up to ``k`` vectors of a stretch for each query that they can matter to.
+
+    Queries are classes, vectors and the distance within which each still looks for neighbours.
+    """
+    ids = stretch.column("ids")
+    owner, ids = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy()), ids.flatten().to_numpy()
+    x = _matrix(stretch.column("vector"))
+    centre = x.mean(axis=0)
+    near = x - centre
+    square = (near ** 2).sum(axis=1)
+    radius = np.sqrt(square.max())
+    for at in range(0, len(queries[0]), TOGETHER):
+        name, y, reach = (part[at:at + TOGETHER] for part in queries)
+        away = ((y - centre) ** 2).sum(axis=1)
+        # Comparisons are negated and have some room, so that neither rounding nor overflow can hide a vector.
+        visiting = np.flatnonzero(~(np.sqrt(away) * (1 - 1e-9) > (radius + reach) * (1 + 1e-9)))
+        name, y, reach, away = name[visiting], y[visiting], reach[visiting], away[visiting]
+        total = away[:, None] + square
+        found = ~(total - 2 * (y - centre) @ near.T > reach[:, None] ** 2 + 1e-9 * total)
+        for i in np.flatnonzero(found.any(axis=1)):
+            rows = np.flatnonzero(found[i])
+            distance = np.full(len(x), np.inf)
+            distance[rows] = np.sqrt(((x[rows] - y[i]) ** 2).sum(axis=1))
+            places = np.flatnonzero(found[i][owner])
+            best = places[np.lexsort((ids[places], distance[owner[places]]))[:k]]
+            yield name[i], ids[best], distance[owner[best]]
+
+
+def _search_rest(ordered: DataFrame, asked: DataFrame, k: int, stretch: int) -> DataFrame:
+    """class, vec_id and score of all vectors that can be among the ``k`` nearest of the queries (class, vector, reach).
+
+    Tasks hold vectors in the order of the curve and are sent the queries, in parts of a bounded size.
+    """
+    spark = ordered.sparkSession
+    length = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
+    parts = max(1, -(-length[0] * (length[1] or 0) * 8 // SENT_BYTES))
+    schema, found = "class long, vec_id long, score double", None
+    for part in range(parts):
+        table = asked.filter(F.pmod(F.xxhash64("class"), F.lit(parts)) == part).toArrow().combine_chunks()
+        if not len(table):
+            continue
+        sent = spark.sparkContext.broadcast((table.column("class").to_numpy(), _matrix(table.column("vector").combine_chunks()),
+                                             table.column("reach").to_numpy()))
+
+        def compare(batch: pa.RecordBatch, sent=sent) -> dict:
+            hits = [hit for at in range(0, batch.num_rows, stretch) for hit in _nearer(batch.slice(at, stretch), sent.value, k)]
+            return {"class": np.repeat(np.array([name for name, _, _ in hits], dtype=np.int64), [len(ids) for _, ids, _ in hits]),
+                    "vec_id": np.concatenate([np.zeros(0, dtype=np.int64), *(ids for _, ids, _ in hits)]),
+                    "score": np.concatenate([np.zeros(0), *(distance for _, _, distance in hits)])}
+
+        along = (ordered.filter("ordering = 0").select("key", "class", "ids", "vector")
+                 .repartitionByRange(python_tasks(spark), "key", "class").sortWithinPartitions("key", "class"))
+        more = stored(arrow_map(along.select("ids", "vector"), compare, schema), "nearer_vectors")
+        sent.unpersist()
+        found = more if found is None else found.union(more)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_col: str = "vec_id",
                        vector_col: str = "embedding", orderings: int = ORDERINGS, stretch: int = STRETCH) -> DataFrame:
-    """query_id, rank (from 1), vec_id and score, the ``k`` nearest vectors found for each query.
+    """query_id, rank (from 1), vec_id and score, the ``k`` nearest vectors of each query.
 
     ``is_query`` is a condition on ``id``.  Nearness is the Euclidean distance in double precision, ties go to the
     smaller id, and a query never finds its own id.  Null vectors, zero vectors, vectors with null or non-finite components
     and vectors of an unusual length take no part.  Equal vectors are indexed once, with their ``k + 1`` smallest ids, which
-    is all that can be returned.  Up to three stretches of vectors the search is exact.
+    is all that can be returned.  The result is exact; ``orderings`` and ``stretch`` only decide how fast the search narrows.
     """
     valid = spread(_valid(vectors, id_col, vector_col).distinct())
     grids = _grids(valid, orderings)
@@ -157,10 +220,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_col: s
                 out["score"] += distance[best].tolist()
         return pa.table(out, schema=pa.schema([("class", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    found = meeting.groupBy("ordering", "part").applyInArrow(compare, "class long, vec_id long, score double")
-    merged = found.dropDuplicates(["class", "vec_id"])
     nearest = Window.partitionBy("class").orderBy("score", "vec_id")
-    merged = merged.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1).drop("n")
+
+    def best(found: DataFrame) -> DataFrame:
+        return (found.dropDuplicates(["class", "vec_id"]).withColumn("n", F.row_number().over(nearest))
+                .filter(F.col("n") <= k + 1).drop("n"))
+
+    met = stored(best(meeting.groupBy("ordering", "part").applyInArrow(compare, "class long, vec_id long, score double")), "met_vectors")
+    reach = met.groupBy("class").agg(F.when(F.count("*") > k, F.max("score")).otherwise(float("inf")).alias("reach"))
+    merged = best(met.union(_search_rest(ordered, classes.select("class", "vector").join(reach, "class"), k + 1, stretch)))
     by_query = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (queries.select(F.col("id").alias("query_id"), "class").join(stored(merged, "neighbours"), "class")
             .filter("query_id != vec_id").withColumn("rank", F.row_number().over(by_query)).filter(F.col("rank") <= k)

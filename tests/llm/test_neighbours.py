@@ -53,3 +53,10 @@ def test_recall_on_stored_vectors(spark):
     expected = brute_force(vectors, 10, 100)
     hits = [len({i for i, _ in out[q]} & {i for i, _ in expected[q]}) for q in expected]
     assert sum(hits) >= 0.9 * sum(len(x) for x in expected.values())
+
+
+def test_neighbours_outside_the_own_stretches_are_found(spark):
+    rng = np.random.default_rng(8)
+    vectors = {i: v.tolist() for i, v in enumerate(rng.normal(size=(3000, 12)))}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    assert found(nearest_neighbours(table, "id % 50 = 0", orderings=1, stretch=16)) == brute_force(vectors, 10, 50)
