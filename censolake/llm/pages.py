@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ ARTICLE = {"article", "main"}
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
-# Part of the best path's ratio that a path outside the article element needs.
+# Part of the best path's ratio that a path needs, and of the longest run of text that an article element needs.
 LEAST_RATIO = 0.25
 
 
@@ -45,9 +46,11 @@ class _Blocks:
     """Texts of a page in order, each with the path of block elements that holds it."""
 
     def __init__(self):
-        self.stack: list[tuple[str, str, bool]] = []  # element, path label, whether it stands around the article
-        self.blocks: list[tuple[tuple, str]] = []
+        # Element, path label, whether it stands around the article, and the numbers of the article elements it is in.
+        self.stack: list[tuple[str, str, bool, tuple]] = []
+        self.blocks: list[tuple[tuple, str, tuple]] = []
         self.parts: list[str] = []
+        self.articles = 0
 
     def text(self, raw: str) -> None:
         if not self.stack or not self.stack[-1][2]:
@@ -57,14 +60,18 @@ class _Blocks:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                self.blocks.append((tuple(label for _, label, _ in self.stack), text))
+                self.blocks.append((tuple(step[1] for step in self.stack), text, self.stack[-1][3] if self.stack else ()))
             self.parts = []
 
     def open(self, name: str, attributes: str) -> None:
         self.end_block()
         if name in CLOSES:
             self.close(CLOSES[name], implied=True)
-        around, inside = bool(self.stack) and self.stack[-1][2], any(n in ARTICLE for n, _, _ in self.stack)
+        around, articles = self.stack[-1][2:] if self.stack else (False, ())
+        inside = bool(articles)
+        if name in ARTICLE:
+            self.articles += 1
+            articles += (self.articles,)
         names = []
         if attributes:
             found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
@@ -73,7 +80,7 @@ class _Blocks:
             around |= hidden or bool(re.search(r"(?i)(?:^|\s)hidden(?:\s|/|$)", re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", "", attributes)))
         around |= name not in ARTICLE and name != "body" and any(AROUND_NAME.match(n) for n in names)
         around |= name in AROUND or not inside and (name == "header" or any(HEAD_NAME.match(n) for n in names) and name != "body")
-        self.stack.append((name, ".".join([name, *sorted(filter(None, names))]), around))
+        self.stack.append((name, ".".join([name, *sorted(filter(None, names))]), around, articles))
 
     def close(self, names: set, implied: bool = False) -> None:
         for depth in range(len(self.stack) - 1, -1, -1):
@@ -85,8 +92,8 @@ class _Blocks:
                 return
 
 
-def page_blocks(page: str) -> list[tuple[tuple, str]]:
-    """The visible texts of a page outside menus, notices and the like, with their tag paths."""
+def page_blocks(page: str) -> list[tuple[tuple, str, tuple]]:
+    """The visible texts of a page outside menus, notices and the like, with their tag paths and article elements."""
     state, at = _Blocks(), 0
     while found := TOKEN.search(page, at):
         state.text(page[at:found.start()])
@@ -113,35 +120,39 @@ def page_blocks(page: str) -> list[tuple[tuple, str]]:
     return state.blocks
 
 
-def content_paths(blocks: list[tuple[tuple, str]]) -> set[tuple]:
-    """Paths of content: those inside the article element or, without one, those with a high smoothed ratio.
+def content_paths(blocks: list[tuple[tuple, str, tuple]]) -> set[tuple]:
+    """Paths of content: those with a high smoothed ratio, which an article element with much of the text raises.
 
     A path's ratio is its text length per visit times its punctuation marks per visit.  Each text takes the mean ratio
     of its neighbours, which keeps headings and short paragraphs among long ones, and a path the mean of its texts.
+    Article elements that are short beside the longest run of text, such as teasers, raise nothing.
     """
-    article = {path for path, _ in blocks if any(step.split(".")[0] in ARTICLE for step in path)}
-    if article:
-        return article
+    inside, runs = Counter(), Counter()
+    for path, text, articles in blocks:
+        inside.update(dict.fromkeys(articles, len(text)))
+        runs[path, articles] += len(text)
+    much = LEAST_RATIO * max(runs.values(), default=0)
+    raised = {path for path, _, articles in blocks if articles and inside[articles[-1]] >= much}
     sums: dict[tuple, list[int]] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         total = sums.setdefault(path, [0, 0, 0])
         total[0] += 1
         total[1] += len(text)
         total[2] += len(PUNCTUATION.findall(text))
     ratio = {path: length / n * (1 + marks / n) for path, (n, length, marks) in sums.items()}
     fused = dict.fromkeys(sums, 0.0)
-    for i, (path, _) in enumerate(blocks):
-        near = [ratio[p] for p, _ in blocks[max(i - 1, 0):i + 2]]
+    for i, (path, _, _) in enumerate(blocks):
+        near = [ratio[p] for p, _, _ in blocks[max(i - 1, 0):i + 2]]
         fused[path] += sum(near) / len(near) / sums[path][0]
     least = LEAST_RATIO * max(fused.values(), default=0.0)
-    return {path for path, value in fused.items() if value >= least}
+    return {path for path, value in fused.items() if value + least * (path in raised) >= least}
 
 
 def main_text(page: str | None) -> str:
     """Content texts in page order, white space inside each as one space, joined by one space."""
     blocks = page_blocks(page or "")
     chosen = content_paths(blocks)
-    return " ".join(text for path, text in blocks if path in chosen)
+    return " ".join(text for path, text, _ in blocks if path in chosen)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
