@@ -40,15 +40,18 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 # Part of the best path's ratio that a path needs, and of the longest run of text that an article element needs.
 LEAST_RATIO = 0.25
+# Part of its ratio that a path around the article keeps.
+AROUND_PART = 0.05
 
 
 class _Blocks:
     """Texts of a page in order, each with the path of block elements that holds it."""
 
     def __init__(self):
-        # Element, path label, whether it stands around the article, and the numbers of the article elements it is in.
-        self.stack: list[tuple[str, str, bool, tuple]] = []
-        self.blocks: list[tuple[tuple, str, tuple]] = []
+        # Element, path label, whether it is hidden, whether it stands around the article, and the numbers of the
+        # article elements it is in.
+        self.stack: list[tuple[str, str, bool, bool, tuple]] = []
+        self.blocks: list[tuple[tuple, str, tuple, bool]] = []
         self.parts: list[str] = []
         self.articles = 0
 
@@ -60,14 +63,15 @@ class _Blocks:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                self.blocks.append((tuple(step[1] for step in self.stack), text, self.stack[-1][3] if self.stack else ()))
+                around, articles = self.stack[-1][3:] if self.stack else (False, ())
+                self.blocks.append((tuple(step[1] for step in self.stack), text, articles, around))
             self.parts = []
 
     def open(self, name: str, attributes: str) -> None:
         self.end_block()
         if name in CLOSES:
             self.close(CLOSES[name], implied=True)
-        around, articles = self.stack[-1][2:] if self.stack else (False, ())
+        hidden, around, articles = self.stack[-1][2:] if self.stack else (False, False, ())
         inside = bool(articles)
         if name in ARTICLE:
             self.articles += 1
@@ -76,11 +80,13 @@ class _Blocks:
         if attributes:
             found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
             names = re.split(r"[\s_-]+", " ".join(found.get(k, "") for k in ("class", "id", "role")))
-            hidden = found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "").lower()
-            around |= hidden or bool(re.search(r"(?i)(?:^|\s)hidden(?:\s|/|$)", re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", "", attributes)))
-        around |= name not in ARTICLE and name != "body" and any(AROUND_NAME.match(n) for n in names)
+            hidden |= found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "").lower()
+            hidden |= bool(re.search(r"(?i)(?:^|\s)hidden(?:\s|/|$)", re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", "", attributes)))
+        named = name != "body" and any(AROUND_NAME.match(n) for n in names)
+        # Names such as "has-sidebar" also stand on what holds the article, so the outermost article element starts anew.
+        around = around and (inside or named) if name in ARTICLE else around or named
         around |= name in AROUND or not inside and (name == "header" or any(HEAD_NAME.match(n) for n in names) and name != "body")
-        self.stack.append((name, ".".join([name, *sorted(filter(None, names))]), around, articles))
+        self.stack.append((name, ".".join([name, *sorted(filter(None, names))]), hidden, around, articles))
 
     def close(self, names: set, implied: bool = False) -> None:
         for depth in range(len(self.stack) - 1, -1, -1):
@@ -92,8 +98,8 @@ class _Blocks:
                 return
 
 
-def page_blocks(page: str) -> list[tuple[tuple, str, tuple]]:
-    """The visible texts of a page outside menus, notices and the like, with their tag paths and article elements."""
+def page_blocks(page: str) -> list[tuple[tuple, str, tuple, bool]]:
+    """The visible texts of a page with their tag paths, article elements and whether they look like menus, notices and the like."""
     state, at = _Blocks(), 0
     while found := TOKEN.search(page, at):
         state.text(page[at:found.start()])
@@ -120,39 +126,45 @@ def page_blocks(page: str) -> list[tuple[tuple, str, tuple]]:
     return state.blocks
 
 
-def content_paths(blocks: list[tuple[tuple, str, tuple]]) -> set[tuple]:
-    """Paths of content: those with a high smoothed ratio, which an article element with much of the text raises.
+def content_paths(blocks: list[tuple[tuple, str, tuple, bool]]) -> set[tuple]:
+    """Paths of content, with whether they stand around the article: those with a high smoothed ratio.
 
     A path's ratio is its text length per visit times its punctuation marks per visit.  Each text takes the mean ratio
     of its neighbours, which keeps headings and short paragraphs among long ones, and a path the mean of its texts.
-    Article elements that are short beside the longest run of text, such as teasers, raise nothing.
+    An article element with much of the text raises its paths; those that are short beside the longest run of text,
+    such as teasers, raise nothing.  Elements and names of menus, notices and the like lower a path,
+    which is then content only if no article element is.
     """
     inside, runs = Counter(), Counter()
-    for path, text, articles in blocks:
-        inside.update(dict.fromkeys(articles, len(text)))
-        runs[path, articles] += len(text)
-    much = LEAST_RATIO * max(runs.values(), default=0)
-    raised = {path for path, _, articles in blocks if articles and inside[articles[-1]] >= much}
-    sums: dict[tuple, list[int]] = {}
-    for path, text, _ in blocks:
-        total = sums.setdefault(path, [0, 0, 0])
-        total[0] += 1
-        total[1] += len(text)
-        total[2] += len(PUNCTUATION.findall(text))
-    ratio = {path: length / n * (1 + marks / n) for path, (n, length, marks) in sums.items()}
-    fused = dict.fromkeys(sums, 0.0)
-    for i, (path, _, _) in enumerate(blocks):
-        near = [ratio[p] for p, _, _ in blocks[max(i - 1, 0):i + 2]]
-        fused[path] += sum(near) / len(near) / sums[path][0]
+    for path, text, articles, around in blocks:
+        if not around:
+            inside.update(dict.fromkeys(articles, len(text)))
+        runs[path, articles, around] += len(text) * (AROUND_PART if around else LEAST_RATIO)
+    much = max(runs.values(), default=0)
+    raised = {(path, around) for path, _, articles, around in blocks if articles and not around and inside[articles[-1]] >= much}
+    fused: dict[tuple, float] = {}
+    for side in (False, True):
+        texts = [(path, text) for path, text, _, around in blocks if around == side]
+        sums: dict[tuple, list[int]] = {}
+        for path, text in texts:
+            total = sums.setdefault(path, [0, 0, 0])
+            total[0] += 1
+            total[1] += len(text)
+            total[2] += len(PUNCTUATION.findall(text))
+        ratio = {path: length / n * (1 + marks / n) for path, (n, length, marks) in sums.items()}
+        for i, (path, _) in enumerate(texts):
+            near = [ratio[p] for p, _ in texts[max(i - 1, 0):i + 2]]
+            value = sum(near) / len(near) / sums[path][0] * (AROUND_PART if side else 1)
+            fused[path, side] = fused.get((path, side), 0.0) + value
     least = LEAST_RATIO * max(fused.values(), default=0.0)
-    return {path for path, value in fused.items() if value + least * (path in raised) >= least}
+    return {key for key, value in fused.items() if value + least * (key in raised) >= least and not (raised and key[1])}
 
 
 def main_text(page: str | None) -> str:
     """Content texts in page order, white space inside each as one space, joined by one space."""
     blocks = page_blocks(page or "")
     chosen = content_paths(blocks)
-    return " ".join(text for path, text, _ in blocks if path in chosen)
+    return " ".join(text for path, text, _, around in blocks if (path, around) in chosen)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
