@@ -2,11 +2,14 @@
 
 Both are normalised to lower-case words.  The measure is the Dice coefficient over sets of word bigrams.  Two sets
 can only reach it if their sizes are close, so a passage meets the templates of fitting size through an
-equi-join on the number of bigrams.  Everything is DataFrame expressions.
+equi-join on the number of bigrams.  Notices inside longer passages are found around bigrams of which every
+notice holds at least one.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,20 +44,66 @@ TEMPLATES = [
 ]
 
 
+def words_of(text: Column) -> Column:
+    """The lower-case words of a text."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def word_pairs(words: Column) -> Column:
+    """Neighbouring words in order; a single word counts as a pair with nothing."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))),
+                      F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
 def bigrams(text: Column) -> Column:
-    """The set of neighbouring word pairs of a normalised text; a single word counts as a pair with nothing."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))),
-                                       F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    """The set of neighbouring word pairs of a normalised text."""
+    return F.array_distinct(word_pairs(words_of(text)))
+
+
+def notices_inside(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame | None:
+    """doc_id, licence, dice and n, the number of separate runs of words as long as a template that reach ``least``.
+
+    A run with Dice >= d shares at least d / (2 - d) of the template's bigrams, so it holds one of any larger rest.
+    The longest bigrams, which are rare in other texts, serve as that rest and say where the run begins.
+    """
+    spark, marks = docs.sparkSession, []
+    for licence, words, t in spark.createDataFrame(templates, "licence string, template string").select(
+            "licence", words_of(F.col("template")), bigrams(F.col("template"))).collect():
+        shared = math.ceil(least / (2 - least) * len(t) - 1e-9)
+        pairs = [" ".join(pair) for pair in zip(words, words[1:])]
+        rare = set(sorted(t, key=len, reverse=True)[:len(t) - shared + 1])
+        marks += [(pair, licence, t, place, len(words)) for place, pair in enumerate(pairs) if pair in rare]
+    if not marks:
+        return None
+    found = sorted({mark[0] for mark in marks})
+    other = r"[^\p{L}\p{N}]"
+    pattern = rf"(?:^|{other})(?:{'|'.join(pair.replace(' ', other + '+') for pair in found)})(?:{other}|$)"
+    known = spark.createDataFrame(marks, "pair string, licence string, t array<string>, place int, length int")
+    places = F.filter(F.transform(word_pairs(F.col("words")), lambda pair, i: F.struct(i.alias("at"), pair.alias("pair"))),
+                      lambda x: x["pair"].isin(found))
+    start = F.greatest(F.col("hit.at") + 1 - F.col("place"), F.lit(1))
+    shared = F.size(F.array_intersect("p", "t"))
+    runs = (docs.filter(F.lower("text").rlike(pattern))
+            .select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
+            .select("doc_id", "row", "words", F.explode(places).alias("hit")).withColumn("pair", F.col("hit.pair"))
+            .join(F.broadcast(known), "pair")  # a few hundred bigrams
+            .select("doc_id", "row", "licence", "t", start.alias("start"), (start + F.col("length")).alias("end"),
+                    F.array_distinct(word_pairs(F.slice("words", start, F.col("length")))).alias("p"))
+            .withColumn("dice", 2 * shared / (F.size("p") + F.size("t"))).filter(F.col("dice") >= least))
+    separate = F.aggregate(F.array_sort(F.collect_set(F.struct("start", "end"))), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+                           lambda done, run: F.when(run["start"] >= done["end"], F.struct((done["n"] + 1).alias("n"), run["end"].alias("end")))
+                           .otherwise(done))
+    return runs.groupBy("doc_id", "row", "licence").agg(F.max("dice").alias("dice"), separate["n"].cast("long").alias("n")).drop("row")
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, licence, dice (of the best passage) and passages, one row per document and licence found.
 
-    Passages are the lines of a text and its paragraphs, which end at blank lines.  Null and empty texts and an
-    empty list of templates give no rows; repeated rows count together.  Other columns are ignored.
+    Passages are the lines of a text, its paragraphs, which end at lines without more than comment marks, and runs of
+    words inside them.  A run that is also a line or paragraph counts once.  Null and empty texts and an empty list of
+    templates give no rows; repeated rows count together.  Other columns are ignored.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(templates, "licence string, template string").select("licence", bigrams(F.col("template")).alias("t"))
@@ -63,11 +112,18 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     size = F.size("t")
     known = known.withColumn("n", F.explode(F.sequence(F.ceil(size / factor - 1e-9).cast("int"), F.floor(size * factor + 1e-9).cast("int"))))
     text = F.col(text_col)
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.contains("\n"))
+    paragraphs = F.filter(F.split(text, r"\n[\s#/*;%!-]*\n"), lambda p: p.contains("\n"))
     passages = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage"))
     shared = F.size(F.array_intersect("p", "t"))
-    return (passages.filter(F.length(F.trim("passage")) > 0)
-            .select("doc_id", bigrams(F.col("passage")).alias("p")).withColumn("n", F.size("p"))
-            .join(F.broadcast(known), "n")
-            .select("doc_id", "licence", (2 * shared / (F.size("p") + F.size("t"))).alias("dice")).filter(F.col("dice") >= least)
-            .groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("passages")))
+    whole = (passages.filter(F.length(F.trim("passage")) > 0)
+             .select("doc_id", bigrams(F.col("passage")).alias("p")).withColumn("n", F.size("p"))
+             .join(F.broadcast(known), "n")
+             .select("doc_id", "licence", (2 * shared / (F.size("p") + F.size("t"))).alias("dice")).filter(F.col("dice") >= least)
+             .groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n")))
+    inside = notices_inside(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")), templates, least)
+    found = whole.withColumn("whole", F.lit(True))
+    if inside is not None:
+        found = found.unionByName(inside.withColumn("whole", F.lit(False)))
+    count = lambda kind: F.coalesce(F.sum(F.when(kind, F.col("n"))), F.lit(0))
+    return found.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"),
+                                                  F.greatest(count(F.col("whole")), count(~F.col("whole"))).alias("passages"))

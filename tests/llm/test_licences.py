@@ -26,6 +26,15 @@ def test_equals_brute_force(spark):
     assert {k[0] for k in expected} >= {1, 2, 3, 4, 9}
 
 
+def test_notices_inside_longer_passages(spark):
+    mit = TEMPLATES[3][1].replace("software and ", "software and\n# ").replace("including ", "including\n# ")
+    texts = [(1, "This small tool was written in spring. Released under the MIT License. Ask us for help at any time."),
+             (2, f"# Copyright (c) the authors\n#\n# {mit}\n#\n# The above notice shall be included in all copies.\nimport os"),
+             (3, "We like it. Licensed under CC BY 4.0. So is the next: licensed under CC BY 4.0, as we said."), (4, "under the sea, a license")]
+    out = {(r.doc_id, r.licence): (r.dice, r.passages) for r in find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert out == {(1, "MIT"): (1.0, 1), (2, "MIT"): (1.0, 1), (3, "CC-BY-4.0"): (1.0, 2)}
+
+
 def test_empty_inputs(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert find_licences(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), []).count() == 0
