@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from censolake.llm import language, quality
 from censolake.llm.decontamination import find_benchmark_passages
+from censolake.llm.inner_products import largest_products
 from censolake.llm.licences import find_licences
 from censolake.llm.mixing import mix_sources
 from censolake.llm.near_duplicates import near_duplicates
 from censolake.llm.neighbours import nearest_neighbours
 from censolake.llm.pages import extract_main_text
 from censolake.llm.substring_dedup import remove_repeats
+from censolake.llm.vectors import fixed_point
 from censolake.llm.warc import archive_pages
+from censolake.llm.whitening import whiten
 from censolake.session import new_output_dir
 from censolake.sources.tables import read_table
 
@@ -93,3 +96,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the largest inner product with every twentieth vector, in steps of 1/64."""
+    return largest_products(fixed_point(read_table(spark, data_dir, "embeddings"), 64), "id % 20 = 0")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four main components of all distinct ones, in steps of 1/256."""
+    found = whiten(fixed_point(read_table(spark, data_dir, "embeddings"), 256))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
