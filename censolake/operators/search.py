@@ -10,7 +10,7 @@ evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from censolake.functions.text import like_contains, tokens, tokens_py
 from censolake.operators.views import joined_records
 
 INDEXED_COLUMNS = ("text", "census", "module", "state")
+MAX_QUERY = 200  # characters
 
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("id", T.LongType()),
@@ -147,6 +148,14 @@ def search_phrase(postings: DataFrame, q: str) -> DataFrame:
     return phrase_hits(postings, terms, False)
 
 
+def bm25(hits: Column, n_tokens: Column, matches: Column, n_docs: Column, mean_tokens: Column) -> Column:
+    """Rank of a record with ``hits`` hits among ``matches`` of ``n_docs`` records, lower being better."""
+    idf_raw = F.log((n_docs - matches + F.lit(0.5)) / (matches + F.lit(0.5)))
+    idf = F.when(idf_raw > 0, idf_raw).otherwise(F.lit(1e-6))
+    f = hits.cast("double")
+    return -idf * f * F.lit(2.2) / (f + F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * n_tokens / mean_tokens))
+
+
 def scored_matches(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q: str) -> DataFrame:
     """Every match of ``q`` with its BM25 rank and its census, module and state.
 
@@ -155,17 +164,14 @@ def scored_matches(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q:
     pages join it for their own rows only.  The hits, one row per match, are
     stored because the ranks, their count and the page's total all need them.
     """
-    if not 1 <= len(q) <= 200:
-        raise ValueError("q must have 1 to 200 characters")
+    if not 1 <= len(q) <= MAX_QUERY:
+        raise ValueError(f"q must have 1 to {MAX_QUERY} characters")
     terms, prefix = query_terms(q)
     hits = materialize(phrase_hits(postings, terms, prefix), "search_hits")
     n_docs = lengths.select(F.count(F.lit(1))).scalar()
     avg_len = lengths.select(F.avg("n_tokens")).scalar()
     n_hit = hits.select(F.count(F.lit(1))).scalar()
-    idf_raw = F.log((n_docs - n_hit + F.lit(0.5)) / (n_hit + F.lit(0.5)))
-    idf = F.when(idf_raw > 0, idf_raw).otherwise(F.lit(1e-6))
-    f = F.col("hits").cast("double")
-    rank = -idf * f * F.lit(2.2) / (f + F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("n_tokens") / avg_len))
+    rank = bm25(F.col("hits"), F.col("n_tokens"), n_hit, n_docs, avg_len)
     return (hits.join(lengths, "id").join(docs.select("id", "census", "module", "state"), "id")
             .select("id", rank.alias("rank"), "census", "module", "state"))
 

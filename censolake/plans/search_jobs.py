@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censolake.operators import browse, search
+from censolake.operators import browse, search, search_many
 from censolake.operators.migrate import migrate
 from censolake.session import new_output_dir
 from censolake.sources.tables import catalog_and_records
@@ -45,6 +45,22 @@ def search_records(spark: SparkSession, data_dir: str, q: str = "agua", index_di
     return search.search_records(*_index(spark, data_dir, index_dir), q=q, **kwargs)
 
 
+def search_stored_index(spark: SparkSession, data_dir: str, queries: list[str] | None = None, page_size: int = 20,
+                        index_dir: str | None = None) -> DataFrame:
+    """First pages of many searches, answered together from an index that is stored first.
+
+    Without ``queries`` every module name of the catalog is searched for.  The index replaces an earlier one in ``index_dir``.
+    """
+    index_dir = index_dir or new_output_dir(spark, "search_stored_index")
+    catalog, records = catalog_and_records(spark, data_dir)
+    search.write_text_index(catalog, records, index_dir)
+    if queries is None:
+        asked = catalog.select(F.col("module").alias("q")).distinct().filter(F.length("q").between(1, search.MAX_QUERY))
+    else:
+        asked = spark.createDataFrame([(q,) for q in queries], "q string")
+    return search_many.search_many(*search.read_text_index(spark, index_dir), asked, page_size)
+
+
 def search_facets(spark: SparkSession, data_dir: str, q: str = "agua", index_dir: str | None = None,
                   **kwargs) -> DataFrame:
     return search.search_facets(*_index(spark, data_dir, index_dir), q=q, **kwargs)
