@@ -79,6 +79,11 @@ def tokens_py(text: str) -> list[str]:
     return regex.findall(r"[\p{L}\p{N}]+", fold_py(text))
 
 
+def strip(col: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def collapse_ws(col: Column) -> Column:
     """Turn line breaks and white-space runs into one space and trim."""
     return F.trim(F.regexp_replace(col, r"(?U)\s+", " "))

@@ -68,3 +68,9 @@ def inferred(raw: str | None) -> tuple[str, str | None]:
     if FLOAT_RE.fullmatch(v) and plain_float(v):
         return "float", plain_float(v)
     return "string", v
+
+
+def code_text(raw: str | None) -> tuple[str, str | None]:
+    """A cell of a code column: its trimmed text, so that leading zeros stay, or null when blank."""
+    text = (raw or "").strip()
+    return ("string", text) if text else ("null", None)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censolake.operators import audits, browse, editions, migrate, profiles, views
+from censolake.operators import audits, browse, editions, indicators, migrate, profiles, views
+from censolake.operators import catalog as cat_ops
 from censolake.session import new_output_dir
-from censolake.sinks import exports
+from censolake.sinks import exports, source_tables
 from censolake.sources.tables import catalog_and_records, read_table
 
 
@@ -128,3 +129,20 @@ def geo_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.staged_vs_loaded(read_table(spark, data_dir, "staging_lines"),
                                    *catalog_and_records(spark, data_dir))
+
+
+def publish_source_tables(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """One typed table per loaded source, and the columns of all tables."""
+    return source_tables.publish_source_tables(*catalog_and_records(spark, data_dir), new_output_dir(spark, "publish_source_tables"), **options)
+
+
+def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every numeric field per state and edition, beside the edition before."""
+    return indicators.indicator_series(*catalog_and_records(spark, data_dir))
+
+
+def backfill_geography(spark: SparkSession, data_dir: str, rules: cat_ops.GeographyRules = cat_ops.PAYLOAD_RULES) -> DataFrame:
+    """Write all records with missing geographic columns filled from their payloads."""
+    out = new_output_dir(spark, "backfill_geography")
+    cat_ops.backfill_geography(read_table(spark, data_dir, "records"), rules).write.mode("overwrite").parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records").select("id", "source_id", "geo_key", "state", "municipality", "changed")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from censolake.plans import ingest
@@ -75,3 +77,8 @@ def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, _ = ingest.ingest_archives(spark, _files(spark, data_dir), new_output_dir(spark, "ingest_archives"))
     return staged
+
+
+def ingest_csv_keep_codes(spark: SparkSession, data_dir: str, text_columns: Sequence[str] | None = None) -> DataFrame:
+    """The archives' CSV tables with geographic codes, or the columns named, as text."""
+    return ingest.ingest_csv_keep_codes(spark, _files(spark, data_dir), new_output_dir(spark, "ingest_csv_keep_codes"), text_columns)

@@ -6,14 +6,15 @@ import csv
 import io
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from censolake.functions.payload import MEMBERS
-from censolake.functions.values import inferred
+from censolake.functions.text import strip
+from censolake.functions.values import code_text, inferred
 
 ENCODINGS = ("cp850", "latin-1", "utf-8")
 
@@ -208,24 +209,30 @@ def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
 def _types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         kinds, texts = [], []
-        for cells in b["cells"]:
-            typed = [inferred(c) for c in cells]
+        for cells, as_text in zip(b["cells"], b["as_text"]):
+            typed = [code_text(c) if kept else inferred(c) for c, kept in zip(cells, as_text)]
             kinds.append([k for k, _ in typed])
             texts.append([t for _, t in typed])
-        yield b.assign(kinds=kinds, texts=texts)
+        yield b.drop(columns="as_text").assign(kinds=kinds, texts=texts)
 
 
-def typed_csv_rows(members: DataFrame, encoding: str = "cp850", split: DataFrame | None = None) -> DataFrame:
-    """Kept CSV rows with per-cell kinds and texts; ``split`` reuses a :func:`csv_rows` result."""
+def typed_csv_rows(members: DataFrame, encoding: str = "cp850", split: DataFrame | None = None,
+                   keeps_text: Callable[[Column], Column] = lambda name: F.lit(False)) -> DataFrame:
+    """Kept CSV rows with per-cell kinds and texts; ``split`` reuses a :func:`csv_rows` result.
+
+    ``keeps_text`` tells from a header name, lower-cased and trimmed, whether its cells stay text.
+    """
     split = split if split is not None else csv_rows(members, encoding)
-    rows = split.filter(F.col("status") == "row").drop("status", "error", "err_no")
+    as_text = F.transform("header", lambda name: keeps_text(F.lower(strip(name))))
+    rows = split.filter(F.col("status") == "row").drop("status", "error", "err_no").withColumn("as_text", as_text)
     return rows.mapInPandas(_types, "path string, member string, row_no long, header array<string>, "
                                     "cells array<string>, kinds array<string>, texts array<string>")
 
 
-def read_legacy_csv(members: DataFrame, encoding: str = "cp850", split: DataFrame | None = None) -> DataFrame:
+def read_legacy_csv(members: DataFrame, encoding: str = "cp850", split: DataFrame | None = None,
+                    keeps_text: Callable[[Column], Column] = lambda name: F.lit(False)) -> DataFrame:
     """CSV rows as ordered records typed per cell (header order, short rows padded)."""
-    t = typed_csv_rows(members, encoding, split)
+    t = typed_csv_rows(members, encoding, split, keeps_text)
     fields = F.zip_with(F.arrays_zip("header", "kinds"), "texts",
                         lambda hk, txt: F.struct(hk["header"].alias("name"), hk["kinds"].alias("kind"),
                                                  txt.alias("text"))).cast(MEMBERS)
