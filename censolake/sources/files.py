@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,22 +14,40 @@ DOWNLOAD_FOLDER = "microdatos_tabulados/"
 
 
 def below(path: F.Column, root: str) -> F.Column:
-    """The part of a full path that follows ``root``, an absolute folder."""
-    base = F.lit(root.split("://")[-1].rstrip("/") + "/")
+    """The part of a full path that follows ``root``, an absolute folder or its address."""
+    base = F.lit("/" + re.sub(r"^[\w+.-]+:(//[^/]*)?", "", root).strip("/") + "/")
     return F.substr(path, F.instr(path, base) + F.length(base))
 
 
+def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """path, relative to ``root``, of every file below it whose name matches ``pattern``, empty files included.
+
+    Like all of Spark's readers it passes over names that begin with a dot or an underscore.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root).inputFiles()
+    paths = spark.createDataFrame([(unquote(uri),) for uri in found], "path string")
+    return paths.select(below(F.col("path"), root).alias("path"))
+
+
+def folder_contents(spark: SparkSession, root: str) -> DataFrame:
+    """path (relative to ``root``, an absolute folder), name, length, modified and content of all files below it.
+
+    Spark's reader leaves out files of no length, so they come from the listing, without a time.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        below(F.col("path"), root).alias("path"), "length", F.col("modificationTime").alias("modified"), "content")
+    empty = list_folder(spark, root).join(found.select("path"), "path", "left_anti").select(
+        "path", F.lit(0).cast("long").alias("length"), F.lit(None).cast("timestamp").alias("modified"), F.lit(b"").alias("content"))
+    return found.unionByName(empty).withColumn("name", F.substring_index("path", "/", -1))
+
+
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root`` as (file_id, path, name, length, modified, content), numbered by path.
 
-    Paths are relative to ``root``, an absolute folder.  Numbering reads only the listing, one row per file.
-    Spark leaves out files of no length.
+    Numbering reads only the listing, one row per file.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    ids = found.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
-    return found.join(dimension(ids), "path").select(
-        "file_id", below(F.col("path"), root).alias("path"), F.substring_index("path", "/", -1).alias("name"), "length",
-        F.col("modificationTime").alias("modified"), "content")
+    ids = list_folder(spark, root).select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
+    return folder_contents(spark, root).join(dimension(ids), "path").select("file_id", "path", "name", "length", "modified", "content")
 
 
 def glob_regex(pattern: str) -> str:

@@ -4,11 +4,11 @@ All file contents here are made up for the tests.
 """
 
 import json
+import zipfile
 from pathlib import Path
-from urllib.parse import unquote
 
-from censolake.plans import loading
-from censolake.sinks.staging_writer import write_staging
+from censolake.plans import build, loading
+from censolake.sinks.staging_writer import archive_table_names, write_staging
 from censolake.sources.files import discover_files, read_folder
 from censolake.sources.staging import read_staged_files
 
@@ -17,23 +17,54 @@ META = "folder string, file_name string, content string"
 
 
 def _written(out: Path) -> dict:
-    """Text per (folder, file name), its parts joined in name order."""
-    found = {}
-    for part in sorted(out.glob("files/*/*/part-*")):
-        key = tuple(unquote(p.split("=", 1)[1]) for p in part.parts[-3:-1])
-        found[key] = found.get(key, "") + part.read_text("utf-8")
-    return found
-
-
-def test_equal_table_names_of_two_folders_stay_apart_and_reruns_replace(spark, tmp_path):
-    lines = [("a/dbf", "t.jsonl", n, json.dumps({"n": n})) for n in range(1, 200)] + [("b/dbf", "t.jsonl", 1, '{"ñ": 1}')]
-    meta = [("a/dbf", "t.meta.json", "{}"), ("b/dbf", "t.meta.json", '{"archivo": "t"}'),
-            ("b/dbf", "broken.meta.json", '{"errores": ["x"]}')]
-    want = {("a/dbf", "t.jsonl"): "".join(x[3] + "\n" for x in lines[:-1]), ("b/dbf", "t.jsonl"): '{"ñ": 1}\n',
-            ("b/dbf", "broken.jsonl"): "\n", **{(f, n): c + "\n" for f, n, c in meta}}
+    """Text per path below the staged files; what Spark leaves beside them doesn't count."""
+    return {str(file.relative_to(out / "files")): file.read_text("utf-8") for file in (out / "files").rglob("*")
+            if file.is_file() and file.name[0] not in "._"}
+
+
+def test_staged_files_are_read_back_as_written(spark, tmp_path):
+    lines = [("lote 1/a=b%/dbf", "t.jsonl", n, json.dumps({"n": n})) for n in range(1, 200)] + [
+        ("b/dbf", "t.jsonl", 1, '{"ñ": 1}'), ("", "top.jsonl", 1, '{"n": 1}')]
+    meta = [("lote 1/a=b%/dbf", "t.meta.json", "{}"), ("b/dbf", "t.meta.json", '{\n"archivo": "t"}'), ("b/dbf", "broken.meta.json", '{"errores": ["x"]}')]
+    want = {"lote 1/a=b%/dbf/t.jsonl": "".join(x[3] + "\n" for x in lines[:-2]), "b/dbf/t.jsonl": '{"ñ": 1}\n', "top.jsonl": '{"n": 1}\n',
+            "b/dbf/broken.jsonl": "", **{f"{f}/{n}": c + "\n" for f, n, c in meta}}
+    write_staging(spark.createDataFrame([("b/dbf", "old.jsonl", 1, "{}")], LINE), spark.createDataFrame([], META), str(tmp_path))
     for _ in range(2):
         write_staging(spark.createDataFrame(lines, LINE), spark.createDataFrame(meta, META), str(tmp_path))
         assert _written(tmp_path) == want
+    read_lines, read_meta = read_staged_files(spark, str(tmp_path / "files"))
+    assert sorted(map(tuple, read_lines.collect())) == sorted(lines) and sorted(map(tuple, read_meta.collect())) == sorted(meta)
+    for _ in range(2):
+        records = loading.load_staging_folder(spark, str(tmp_path / "files"), str(tmp_path / "loaded"))
+        sources = spark.read.parquet(str(tmp_path / "loaded" / "source_catalog")).orderBy("source_id").collect()
+        assert [(r.folder, r.table_name, r.record_count) for r in sources] == [
+            ("b/dbf", "broken", 0), ("b/dbf", "t", 1), ("lote 1/a=b%/dbf", "t", 199), ("", "top", 1)]
+        assert [(r.id, r.table_name) for r in records.orderBy("id").collect()] == [(1, "t"), *((n, "t") for n in range(2, 201)), (201, "top")]
+
+
+def test_tables_of_an_archive_never_share_a_name(spark):
+    members = ["x/T.dbf", "y/T.dbf", "z/T.dbf", "T_2.dbf", "T_4.csv", "U.dbf"]
+    found = archive_table_names(spark.createDataFrame([("p/a.b.dbf.zip", m) for m in members] + [("q/c.dbf.zip", "T.dbf")], "path string, member string"))
+    assert {(r.path[0], r.member): r.table_name for r in found.collect()} == {
+        ("p", "x/T.dbf"): "a_b__T", ("p", "y/T.dbf"): "a_b__T_3", ("p", "z/T.dbf"): "a_b__T_5", ("p", "T_2.dbf"): "a_b__T_2",
+        ("p", "T_4.csv"): "a_b__T_4", ("p", "U.dbf"): "a_b__U", ("q", "T.dbf"): "c__T"}
+
+
+def test_damaged_and_empty_downloads_are_reported(spark, tmp_path):
+    folder = tmp_path / "in" / "lote 1" / "microdatos_tabulados"
+    folder.mkdir(parents=True)
+    with zipfile.ZipFile(folder / "cngf_2017_ñ a_microdatos.dbf.zip", "w") as archive:
+        archive.writestr("Base/T.csv", "clave,n\r\n01,2\r\n")
+    (folder / "b.dbf.zip").write_bytes(b"")
+    (folder / "c.xlsx").write_bytes(b"PK broken")
+    for _ in range(2):
+        found = build.ingest_download_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert [tuple(r) for r in found.collect()] == [
+            ("lote 1/microdatos_tabulados/cngf_2017_ñ a_microdatos.dbf.zip", "cngf_2017_ñ a_microdatos__T", 1, '{"clave": 1, "n": 2}')]
+        report = spark.read.parquet(str(tmp_path / "out" / "ingest_report")).filter("path is not null").collect()
+        assert {(r.path.split("/")[-1], r.ok, r.records) for r in report} == {
+            ("cngf_2017_ñ a_microdatos.dbf.zip", True, 1), ("b.dbf.zip", False, 0), ("c.xlsx", False, 0)}
+    assert (tmp_path / "out/archives/staging/files/lote 1/dbf/cngf_2017_ñ a_microdatos__T.jsonl").read_text("utf-8") == '{"clave": 1, "n": 2}\n'
 
 
 def test_downloads_become_a_file_table(spark, tmp_path):
@@ -44,7 +75,8 @@ def test_downloads_become_a_file_table(spark, tmp_path):
     (tmp_path / "empty.txt").write_bytes(b"")
     files = read_folder(spark, str(tmp_path))
     assert [(r.file_id, r.path, r.name, r.length, bytes(r.content)) for r in files.orderBy("file_id").collect()] == [
-        (1, "a.txt", "a.txt", 1, b"a"), (2, "lote 1/microdatos_tabulados/b+ñ.dbf.zip", "b+ñ.dbf.zip", 3, b"zip")]
+        (1, "a.txt", "a.txt", 1, b"a"), (2, "empty.txt", "empty.txt", 0, b""),
+        (3, "lote 1/microdatos_tabulados/b+ñ.dbf.zip", "b+ñ.dbf.zip", 3, b"zip")]
     assert [r.name for r in discover_files(files).collect()] == ["b+ñ.dbf.zip"]
 
 
