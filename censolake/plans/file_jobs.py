@@ -21,6 +21,10 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.extract_archives(_files(spark, data_dir))
 
 
+def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.extract_tables(_files(spark, data_dir))
+
+
 def discover_files(spark: SparkSession, data_dir: str, pattern: str = "*.dbf.zip",
                    max_files: int | None = None) -> DataFrame:
     return files.discover_files(_files(spark, data_dir), pattern, max_files)
@@ -39,15 +43,15 @@ def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dbf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dbf.read_dbf(_members(spark, data_dir))
+    return dbf.read_dbf(_tables(spark, data_dir))
 
 
 def coerce_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dbf.coerce_declared_types(_members(spark, data_dir))
+    return dbf.coerce_declared_types(_tables(spark, data_dir))
 
 
 def describe_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _members(spark, data_dir)
+    m = _tables(spark, data_dir)
     return dbf.describe_dbf_fields(m).unionByName(csvfiles.describe_csv_fields(m))
 
 
@@ -56,19 +60,17 @@ def decode_legacy_text(spark: SparkSession, data_dir: str, encoding: str = "cp85
 
 
 def read_legacy_csv(spark: SparkSession, data_dir: str, encoding: str = "cp850") -> DataFrame:
-    return csvfiles.read_legacy_csv(_members(spark, data_dir), encoding)
+    return csvfiles.read_legacy_csv(_tables(spark, data_dir), encoding)
 
 
 def infer_cell_types(spark: SparkSession, data_dir: str, encoding: str = "cp850") -> DataFrame:
-    return csvfiles.infer_cell_types(_members(spark, data_dir), encoding)
+    return csvfiles.infer_cell_types(_tables(spark, data_dir), encoding)
 
 
 def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every extracted table of every archive; return the staged lines."""
     out = new_output_dir(spark, "write_staging")
-    ext = archives.extracted(_files(spark, data_dir))
-    ext.write.mode("overwrite").parquet(f"{out}/extracted")
-    tables = ingest.archive_tables(spark.read.parquet(f"{out}/extracted"))
+    tables = ingest.archive_tables(ingest.extract_once(spark, _files(spark, data_dir), out))
     lines, meta = ingest.staging_tables(tables)
     write_staging_files(lines, meta, f"{out}/staging")
     return tables["lines"].select("path", "member", "table_name", "line_no", "line")

@@ -1,7 +1,6 @@
 """ZIP archives: listing and extracting their dBase and CSV members.
 
-Archives are opened in memory inside Arrow-batched tasks (one archive is one
-unit of work, as a ZIP cannot be split); everything after that is Spark.
+One task opens an archive, as a ZIP cannot be split, and passes its tables on in pieces; everything after that is Spark.
 """
 
 from __future__ import annotations
@@ -14,50 +13,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = ("path string, member string, format string, size long, content binary, "
-                 "status string, error string")
+from censolake.sources import pieces
 
 DATA_EXTENSIONS = {".dbf": "dbf", ".csv": "csv"}
+LISTED = "path string, member string, format string, size long"
+READ_BYTES = 1 << 20
 
 
 def _data_format(name: str) -> str | None:
-    low = name.lower()
-    for ext, fmt in DATA_EXTENSIONS.items():
-        if low.endswith(ext):
-            return fmt
-    return None
+    return next((kind for ending, kind in DATA_EXTENSIONS.items() if name.lower().endswith(ending)), None)
 
 
-def _open_members(path: str, content: bytes, with_content: bool, select: bool) -> list[dict]:
-    """Rows for one archive: members (``status`` member) or one outcome row."""
+def _tables(archive: zipfile.ZipFile, select: bool) -> list[tuple[zipfile.ZipInfo, str]]:
+    """Data members with their format; with ``select`` the CSVs only if there is no dBase table."""
+    found = [(info, kind) for info in archive.infolist() if not info.is_dir() and (kind := _data_format(info.filename))]
+    return [x for x in found if x[1] == "dbf"] or found if select else found
+
+
+def _opened(path: str, content: bytes) -> tuple[zipfile.ZipFile | None, list, dict | None]:
+    """An archive, its tables to extract, and the outcome to report if there are none.
+
+    Every table is inflated once beforehand, a little at a time, so that a damaged one makes the archive corrupt before any
+    of its rows are out.
+    """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        infos = [i for i in zf.infolist() if not i.is_dir() and _data_format(i.filename)]
-        if select:
-            dbf = [i for i in infos if _data_format(i.filename) == "dbf"]
-            infos = dbf if dbf else infos
-        rows = []
-        for info in infos:
-            data = zf.read(info) if with_content else None
-            rows.append({"path": path, "member": info.filename, "format": _data_format(info.filename),
-                         "size": info.file_size, "content": data, "status": "member", "error": None})
-    except Exception as exc:  # a truncated or corrupt archive
-        return [{"path": path, "member": None, "format": None, "size": None, "content": None,
-                 "status": "corrupt", "error": f"Error extrayendo ZIP: {exc}"}]
-    if not rows:
-        return [{"path": path, "member": None, "format": None, "size": None, "content": None,
-                 "status": "no_data", "error": "No se encontraron archivos DBF ni CSV en el ZIP"}]
-    return rows
-
-
-def _members_fn(with_content: bool, select: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["path", "member", "format", "size", "content", "status", "error"]
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for row in _open_members(path, bytes(content), with_content, select):
-                    yield pd.DataFrame([row], columns=cols)
-    return run
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        tables = _tables(archive, select=True)
+        for info, _ in tables:
+            with archive.open(info) as file:
+                while file.read(READ_BYTES):
+                    pass
+    except Exception as exc:
+        return None, [], {"path": path, "status": "corrupt", "error": f"Archivo ZIP dañado: {exc}"}
+    return archive, tables, None if tables else {"path": path, "status": "no_data", "error": "El ZIP no contiene tablas dBase ni CSV"}
 
 
 def zip_files(files: DataFrame) -> DataFrame:
@@ -71,24 +59,46 @@ def category(member: F.Column) -> F.Column:
             .when(up.contains("BASE"), "base").otherwise("desconocida"))
 
 
-def archive_members(files: DataFrame, with_content: bool = False, select: bool = False) -> DataFrame:
-    """Every ZIP's data members plus one outcome row per corrupt or memberless archive."""
-    out = zip_files(files).mapInPandas(_members_fn(with_content, select), MEMBER_SCHEMA)
-    return out.withColumn("category", F.when(F.col("member").isNotNull(), category(F.col("member"))))
-
-
 def list_archive_members(files: DataFrame) -> DataFrame:
     """DBF and CSV members of every archive that opens, with format, category and size."""
-    return (archive_members(files).filter(F.col("status") == "member")
-            .select("path", "member", "format", "category", "size"))
-
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    found = _tables(zipfile.ZipFile(io.BytesIO(bytes(content))), select=False)
+                except Exception:  # a truncated or corrupt archive
+                    continue
+                yield pd.DataFrame([[path, info.filename, kind, info.file_size] for info, kind in found],
+                                   columns=["path", "member", "format", "size"])
 
-def extracted(files: DataFrame) -> DataFrame:
-    """Data members with content (every DBF, else the CSVs) plus outcome rows."""
-    return archive_members(files, with_content=True, select=True)
+    return zip_files(files).mapInPandas(members, LISTED).select("path", "member", "format", category(F.col("member")).alias("category"), "size")
 
 
 def extract_archives(files: DataFrame) -> DataFrame:
-    """Each archive's data members: all DBFs, or its CSVs when it has no DBF."""
-    return (extracted(files).filter(F.col("status") == "member")
-            .select("path", "member", "format", "category", "content"))
+    """Each archive's data members with their whole content: all DBFs, or its CSVs when it has no DBF."""
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                archive, tables, _ = _opened(path, bytes(content))
+                for info, kind in tables:
+                    yield pd.DataFrame([[path, info.filename, kind, archive.read(info)]], columns=["path", "member", "format", "content"])
+
+    found = zip_files(files).mapInPandas(members, "path string, member string, format string, content binary")
+    return found.select("path", "member", "format", category(F.col("member")).alias("category"), "content")
+
+
+def extract_tables(files: DataFrame) -> DataFrame:
+    """The same members in pieces of whole rows (see ``pieces``), inflated piece by piece, and one outcome row per archive without any."""
+    size = pieces.PIECE_BYTES
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                archive, tables, outcome = _opened(path, bytes(content))
+                if outcome:
+                    yield pieces.frame(outcome)
+                for info, kind in tables:
+                    with archive.open(info) as file:
+                        yield from pieces.rows_of(path, info.filename, kind, file, size)
+
+    return zip_files(files).mapInPandas(cut, pieces.SCHEMA)

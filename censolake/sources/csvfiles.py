@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import csv
 import io
-import itertools
-import re
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from censolake.functions.partitions import materialize, python_tasks
 from censolake.functions.payload import MEMBERS
 from censolake.functions.text import strip
 from censolake.functions.values import code_text, inferred
+from censolake.sources.pieces import CELL_LIMIT, as_pieces
 
 ENCODINGS = ("cp850", "latin-1", "utf-8")
 
@@ -70,86 +71,25 @@ def _utf8(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 BATCH_ROWS = 50_000
-CHUNK_BYTES = 8 << 20
-# Python's reader refuses longer cells; the default is 131,072 characters.
-CELL_LIMIT = 1 << 31
 
-ROW_SCHEMA = ("path string, member string, row_no long, header array<string>, cells array<string>, "
-              "status string, error string, err_no long")
-
-CHUNK_SCHEMA = ("path string, member string, chunk_no int, header array<string>, data binary, "
-                "status string, error string")
-
-PARSED_SCHEMA = ("path string, member string, chunk_no int, row_no long, header array<string>, "
+PARSED = ["path", "member", "piece_no", "row_no", "header", "cells", "status", "error", "err_no"]
+PARSED_SCHEMA = ("path string, member string, piece_no int, row_no long, header array<string>, "
                  "cells array<string>, status string, error string, err_no long")
 
 
-# A quoted part: the quote opens it only where a cell begins; elsewhere a quote is text.
-QUOTED = re.compile(rb'(?:\A|(?<=[,\r\n]))"(?:[^"]++|"")*+(?:"|\Z)')
-
-
-def safe_cuts(content: bytes, target: int) -> list[int]:
-    """Byte offsets just after line breaks that lie outside quoted cells, about ``target`` apart.
-
-    The quote byte is the same in code page 850, Latin-1 and UTF-8 (where it
-    never occurs inside a multi-byte character), so the cuts hold for all three.
-    """
-    cuts, search = [], target
-    spans = (m.span() for m in QUOTED.finditer(content)) if b'"' in content else iter(())
-    for start, stop in itertools.chain(spans, [(len(content), len(content))]):
-        while search < start and (at := content.find(b"\n", search, start)) >= 0:
-            if at + 1 < len(content):
-                cuts.append(at + 1)
-            search = at + 1 + target
-        search = max(search, stop)
-    return cuts
-
-
-def _header_of(text: str) -> list[str] | None:
-    for r in csv.reader(io.StringIO(text, newline="")):
-        if r:
-            return r
-    return None
-
-
-def _chunk_fn(encoding: str):
+def _parse(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(CELL_LIMIT)
-        cols = ["path", "member", "chunk_no", "header", "data", "status", "error"]
         for batch in batches:
-            for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
-                content = bytes(content)
-                bounds = [0, *safe_cuts(content, CHUNK_BYTES), len(content)]
-                try:
-                    header = _header_of(content[:bounds[1]].decode(encoding, errors="replace"))
-                    error = None if header is not None else "Archivo CSV vacío"
-                except csv.Error as exc:
-                    header, error = None, f"CSV ilegible: {exc}"
-                if header is None:
-                    yield pd.DataFrame([[path, member, 0, None, b"", "empty", error]], columns=cols)
+            for path, member, piece_no, head, data, status, error in zip(*(batch[c] for c in (
+                    "path", "member", "piece_no", "head", "data", "status", "error"))):
+                if status != "piece":
+                    yield pd.DataFrame([[path, member, piece_no, None, None, None, "empty", error, 1],
+                                        [path, member, piece_no, 0, None, None, "count", None, 1]], columns=PARSED)
                     continue
-                rows = [[path, member, i, header, content[a:b], "chunk", None]
-                        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-                yield pd.DataFrame(rows, columns=cols)
-    return run
-
-
-def _parse_fn(encoding: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(CELL_LIMIT)
-        cols = ["path", "member", "chunk_no", "row_no", "header", "cells", "status", "error", "err_no"]
-        for batch in batches:
-            for path, member, chunk_no, header, data, status, error in zip(
-                    batch["path"], batch["member"], batch["chunk_no"], batch["header"], batch["data"],
-                    batch["status"], batch["error"]):
-                if status == "empty":
-                    yield pd.DataFrame([[path, member, chunk_no, None, None, None, "empty", error, 1],
-                                        [path, member, chunk_no, 0, None, None, "count", None, 1]], columns=cols)
-                    continue
-                header = list(header)
+                header = [cell.encode("latin-1").decode(encoding, errors="replace") for cell in json.loads(head)]
                 text = bytes(data).decode(encoding, errors="replace")
-                out = [[path, member, chunk_no, None, header, None, "header", None, None]] if chunk_no == 0 else []
-                rows, errs, skip_header = 0, 0, chunk_no == 0
+                out, rows, errs, skip_header = [], 0, 0, piece_no == 0
                 try:
                     for r in csv.reader(io.StringIO(text, newline="")):
                         if not r:
@@ -158,49 +98,48 @@ def _parse_fn(encoding: str):
                             skip_header = False
                             continue
                         if len(out) >= BATCH_ROWS:
-                            yield pd.DataFrame(out, columns=cols)
+                            yield pd.DataFrame(out, columns=PARSED)
                             out = []
                         if len(r) > len(header):
                             errs += 1
-                            out.append([path, member, chunk_no, None, header, r, "rejected",
+                            out.append([path, member, piece_no, None, header, r, "rejected",
                                         f"{len(r)} campos, se esperaban {len(header)}", errs])
                             continue
                         rows += 1
-                        out.append([path, member, chunk_no, rows, header, r + [None] * (len(header) - len(r)),
+                        out.append([path, member, piece_no, rows, header, r + [None] * (len(header) - len(r)),
                                     "row", None, None])
                 except csv.Error as exc:
                     errs += 1
-                    out.append([path, member, chunk_no, None, header, None, "rejected", f"CSV ilegible: {exc}", errs])
-                out.append([path, member, chunk_no, rows, header, None, "count", None, errs])
-                yield pd.DataFrame(out, columns=cols)
+                    out.append([path, member, piece_no, None, header, None, "rejected", f"CSV ilegible: {exc}", errs])
+                out.append([path, member, piece_no, rows, header, None, "count", None, errs])
+                yield pd.DataFrame(out, columns=PARSED)
     return run
 
 
-def csv_rows(members: DataFrame, encoding: str = "cp850") -> DataFrame:
-    """Split CSV members: ``row`` rows, ``rejected`` rows with surplus cells, one ``header`` row
-    per member and an ``empty`` outcome for empty members.
+def csv_pieces(tables: DataFrame) -> DataFrame:
+    return as_pieces(tables.filter(F.col("format") == "csv"))
+
+
+def csv_rows(tables: DataFrame, encoding: str = "cp850") -> DataFrame:
+    """Rows of CSV tables: ``row`` rows, ``rejected`` rows with surplus cells and an ``empty`` outcome per table without rows.
 
-    Each member is cut at line breaks outside quotes into chunks that are
-    spread over the cluster and parsed in parallel, so one huge CSV does not
-    pin one task.  Rows and rejected rows are numbered per chunk and then
-    shifted by the running counts of the chunks before them, computed on the
-    small per-chunk table.  The parsed chunks are written once to the shared
+    Tables come in pieces that are spread over the cluster and parsed in parallel, so one huge CSV does not
+    pin one task.  Rows and rejected rows are numbered per piece and then
+    shifted by the running counts of the pieces before them, computed on the
+    small per-piece table.  The parsed pieces are written once to the shared
     folder so that the counts and the rows come from one parse.
     """
-    from censolake.functions.partitions import materialize, python_tasks
-
-    enc = _norm(encoding)
-    chunks = csv_members(members).select("path", "member", "content").mapInPandas(_chunk_fn(enc), CHUNK_SCHEMA)
-    parsed = materialize(chunks.repartition(python_tasks(members.sparkSession), "path", "member", "chunk_no")
-                         .mapInPandas(_parse_fn(enc), PARSED_SCHEMA), "csv_chunks")
-    counts = parsed.filter(F.col("status") == "count").select("path", "member", "chunk_no",
+    pieces = csv_pieces(tables).select("path", "member", "piece_no", "head", "data", "status", "error")
+    parsed = materialize(pieces.repartition(python_tasks(tables.sparkSession), "path", "member", "piece_no")
+                         .mapInPandas(_parse(_norm(encoding)), PARSED_SCHEMA), "csv_pieces")
+    counts = parsed.filter(F.col("status") == "count").select("path", "member", "piece_no",
                                                               F.col("row_no").alias("_rows"),
                                                               F.col("err_no").alias("_errs"))
-    before = Window.partitionBy("path", "member").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("path", "member", "chunk_no",
+    before = Window.partitionBy("path", "member").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("path", "member", "piece_no",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
                             F.coalesce(F.sum("_errs").over(before), F.lit(0)).alias("_err_off"))
-    return (parsed.filter(F.col("status") != "count").join(offsets, ["path", "member", "chunk_no"])
+    return (parsed.filter(F.col("status") != "count").join(offsets, ["path", "member", "piece_no"])
             .select("path", "member", (F.col("row_no") + F.col("_row_off")).cast("long").alias("row_no"),
                     "header", "cells", "status", "error",
                     (F.col("err_no") + F.col("_err_off")).cast("long").alias("err_no")))
@@ -249,10 +188,10 @@ def infer_cell_types(members: DataFrame, encoding: str = "cp850") -> DataFrame:
                     F.col("c.kinds").alias("kind"), F.col("c.texts").alias("text")))
 
 
-def describe_csv_fields(members: DataFrame, split: DataFrame | None = None) -> DataFrame:
-    """Header cells of every CSV member as fields of type C, length 0, decimals 0."""
-    split = split if split is not None else csv_rows(members)
-    heads = split.filter(F.col("status") == "header")
-    return (heads.select("path", "member", F.posexplode("header").alias("p", "name"))
-            .select("path", "member", (F.col("p") + 1).cast("int").alias("pos"), "name",
+def describe_csv_fields(tables: DataFrame, encoding: str = "cp850") -> DataFrame:
+    """Header cells of every CSV table as fields of type C, length 0, decimals 0; no row is parsed."""
+    heads = csv_pieces(tables).filter("status = 'piece' and piece_no = 0")
+    cells = F.from_json("head", "array<string>")
+    return (heads.select("path", "member", F.posexplode(cells).alias("at", "name"))
+            .select("path", "member", (F.col("at") + 1).alias("pos"), decode_column(F.encode("name", "ISO-8859-1"), encoding).alias("name"),
                     F.lit("C").alias("type"), F.lit(0).alias("length"), F.lit(0).alias("decimals")))

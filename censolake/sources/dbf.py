@@ -1,19 +1,13 @@
-"""dBase III tables: headers, field descriptors and typed rows.
+"""dBase III tables: field descriptors and typed rows.
 
-Reading is split in two Arrow-batched passes so one huge table never pins a
-single task: the first pass reads each member's header and cuts its rows
-into fixed-size chunks (counting deletion flags with numpy so each chunk
-knows how many kept rows precede it); the chunks are then spread over the
-cluster and decoded in parallel.
+Tables come in pieces of whole rows (see ``pieces``), which are spread over the cluster and decoded in parallel.
 """
 
 from __future__ import annotations
 
 import json
-import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,72 +15,14 @@ from pyspark.sql import functions as F
 from censolake.functions.partitions import python_tasks
 from censolake.functions.payload import MEMBERS
 from censolake.functions.values import declared
+from censolake.sources.dbf_header import ENCODING
+from censolake.sources.pieces import as_pieces
 
-CHUNK_ROWS = 50_000
-ENCODING = "cp850"
-
-
-def read_header(content: bytes) -> tuple[list[dict], int, int, int]:
-    """(fields, row count, header size, row size) of a dBase table.
-
-    Field names end at the first NUL and are trimmed; the descriptor list ends
-    at the 0x0D terminator.
-    """
-    if len(content) < 32:
-        raise ValueError("header too short")
-    n_rows, header_size, row_size = struct.unpack("<IHH", content[4:12])
-    fields, pos, offset = [], 32, 1
-    while pos + 32 <= len(content) and content[pos] != 0x0D:
-        d = content[pos:pos + 32]
-        name = d[:11].split(b"\x00", 1)[0].decode(ENCODING).strip()
-        ftype = d[11:12].decode(ENCODING)
-        length, decimals = d[16], d[17]
-        fields.append({"name": name, "type": ftype, "length": length, "decimals": decimals,
-                       "offset": offset})
-        offset += length
-        pos += 32
-    if pos >= len(content) or content[pos] != 0x0D:
-        raise ValueError("field descriptors are not terminated")
-    if row_size < 1 or header_size < pos + 1:
-        raise ValueError("invalid header sizes")
-    return fields, n_rows, header_size, row_size
-
-
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["path", "member", "chunk_no", "kept_before", "fields", "data", "error"]
-    for batch in batches:
-        for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
-            content = bytes(content)
-            try:
-                fields, n_rows, header_size, row_size = read_header(content)
-            except Exception as exc:
-                yield pd.DataFrame([[path, member, None, None, None, None,
-                                     f"No se pudo abrir el DBF: {exc}"]], columns=cols)
-                continue
-            body = content[header_size:]
-            n = min(n_rows, len(body) // row_size)
-            arr = np.frombuffer(body[:n * row_size], dtype=np.uint8).reshape(n, row_size) if n else \
-                np.zeros((0, row_size), dtype=np.uint8)
-            flags = arr[:, 0] if n else np.zeros(0, dtype=np.uint8)
-            end = np.flatnonzero(flags == 0x1A)
-            if end.size:
-                n = int(end[0])
-                flags = flags[:n]
-            kept = np.cumsum(flags != ord("*"))
-            desc = json.dumps({"row_size": row_size, "fields": fields})
-            rows = []
-            for chunk_no, start in enumerate(range(0, max(n, 1), CHUNK_ROWS)):
-                stop = min(start + CHUNK_ROWS, n)
-                before = int(kept[start - 1]) if start > 0 else 0
-                rows.append([path, member, chunk_no, before, desc,
-                             body[start * row_size:stop * row_size], None])
-            yield pd.DataFrame(rows, columns=cols)
-
-
-def _decode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, member, before, desc, data in zip(batch["path"], batch["member"], batch["kept_before"],
-                                                   batch["fields"], batch["data"]):
+                                                   batch["head"], batch["data"]):
             table = json.loads(desc)
             fields, row_size = table["fields"], table["row_size"]
             data = bytes(data)
@@ -113,51 +49,37 @@ def _decode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 CELLS = "array<struct<name:string,kind:string,text:string,type:string,raw:string>>"
 
 
-def dbf_chunks(members: DataFrame) -> DataFrame:
-    """Header outcome and row chunks of every DBF member (``error`` set when unreadable)."""
-    return members.filter(F.col("format") == "dbf").select("path", "member", "content").mapInPandas(
-        _chunks, "path string, member string, chunk_no int, kept_before long, fields string, "
-                 "data binary, error string")
+def dbf_pieces(tables: DataFrame) -> DataFrame:
+    return as_pieces(tables.filter(F.col("format") == "dbf"))
 
 
-def dbf_cells(members: DataFrame) -> DataFrame:
-    """Kept rows of every DBF member with typed cells (name, kind, text, type, raw)."""
-    chunks = dbf_chunks(members).filter(F.col("error").isNull() & F.col("data").isNotNull())
-    return (chunks.repartition(python_tasks(members.sparkSession), "path", "member", "chunk_no")
-            .select("path", "member", "kept_before", "fields", "data")
-            .mapInPandas(_decode_chunks, f"path string, member string, row_no long, cells {CELLS}"))
+def dbf_cells(tables: DataFrame) -> DataFrame:
+    """Kept rows of every dBase table with typed cells (name, kind, text, type, raw)."""
+    pieces = dbf_pieces(tables).filter(F.col("status") == "piece").select("path", "member", "piece_no", "kept_before", "head", "data")
+    return (pieces.repartition(python_tasks(tables.sparkSession), "path", "member", "piece_no")
+            .mapInPandas(_decode, f"path string, member string, row_no long, cells {CELLS}"))
 
 
-def read_dbf(members: DataFrame) -> DataFrame:
+def read_dbf(tables: DataFrame) -> DataFrame:
     """Decoded DBF rows: path, member, row_no and typed fields in declared order."""
-    cells = dbf_cells(members)
+    cells = dbf_cells(tables)
     fields = F.transform("cells", lambda c: F.struct(c["name"].alias("name"), c["kind"].alias("kind"),
                                                      c["text"].alias("text"))).cast(MEMBERS)
     return cells.select("path", "member", "row_no", fields.alias("fields"))
 
 
-def coerce_declared_types(members: DataFrame) -> DataFrame:
+def coerce_declared_types(tables: DataFrame) -> DataFrame:
     """One row per kept DBF row and declared field with its type, kind and text."""
-    cells = dbf_cells(members)
+    cells = dbf_cells(tables)
     return (cells.select("path", "member", "row_no", F.posexplode("cells").alias("p", "c"))
             .select("path", "member", "row_no", (F.col("p") + 1).cast("int").alias("pos"),
                     F.col("c.name").alias("name"), F.col("c.type").alias("type"),
                     F.col("c.kind").alias("kind"), F.col("c.text").alias("text")))
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
-            try:
-                fields, *_ = read_header(bytes(content))
-            except Exception:
-                continue
-            for i, f in enumerate(fields, 1):
-                rows.append([path, member, i, f["name"], f["type"], f["length"], f["decimals"]])
-        yield pd.DataFrame(rows, columns=["path", "member", "pos", "name", "type", "length", "decimals"])
-
-
-def describe_dbf_fields(members: DataFrame) -> DataFrame:
-    return members.filter(F.col("format") == "dbf").select("path", "member", "content").mapInPandas(
-        _describe, "path string, member string, pos int, name string, type string, length int, decimals int")
+def describe_dbf_fields(tables: DataFrame) -> DataFrame:
+    """path, member, pos, name, type, length and decimals of every field, from the tables' headers alone."""
+    heads = dbf_pieces(tables).filter("status = 'piece' and piece_no = 0")
+    fields = F.from_json("head", "fields array<struct<name:string,type:string,length:int,decimals:int>>")["fields"]
+    return heads.select("path", "member", F.posexplode(fields).alias("at", "f")).select(
+        "path", "member", (F.col("at") + 1).alias("pos"), "f.name", "f.type", "f.length", "f.decimals")

@@ -1,9 +1,11 @@
 """Archive, dBase, CSV and workbook readers on files built by the tests (contents made up)."""
 
+import io
+
 from pyspark.sql import functions as F
 
 from censolake.plans import workbook_ingest
-from censolake.sources import archives, csvfiles, dbf
+from censolake.sources import archives, csvfiles, dbf, pieces
 from censolake.sources.workbooks import workbook_table
 from tests.fixtures import dbf_bytes, files_frame, xlsx_bytes, zip_bytes
 
@@ -53,7 +55,7 @@ def test_dbf_accents_deleted_rows_nul_names_and_end_byte(spark):
 
 
 def test_dbf_rows_split_into_chunks_keep_numbering(spark, monkeypatch):
-    monkeypatch.setattr(dbf, "CHUNK_ROWS", 2)
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 60)
     rows = [(f"{i:03d}", f"N{i}", str(i)) for i in range(7)]
     table = dbf_bytes(ACCENT_FIELDS, rows, deleted={1, 4})
     files = files_frame(spark, [("b/microdatos_tabulados/c.dbf.zip", zip_bytes({"T.DBF": table}))])
@@ -79,7 +81,7 @@ def test_archive_outcomes_and_member_choice(spark):
     assert extracted == [("csvonly.dbf.zip", "Bases_Datos/datos.csv"), ("good.dbf.zip", "Bases_Datos/T.DBF"),
                          ("good.dbf.zip", "Catalogos/CAT.DBF")]
     outcomes = {r.path.rsplit("/", 1)[1]: r.status for r in
-                archives.extracted(files).filter(F.col("status") != "member").collect()}
+                archives.extract_tables(files).filter("member is null").collect()}
     assert outcomes == {"corrupt.dbf.zip": "corrupt", "empty.dbf.zip": "no_data"}
 
 
@@ -177,12 +179,12 @@ def test_workbook_cells_kinds_dates_and_merged_headers(spark):
 
 
 def test_csv_chunks_keep_quoted_line_breaks_and_numbering(spark, monkeypatch):
-    monkeypatch.setattr(csvfiles, "CHUNK_BYTES", 20)
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 20)
     lines = ["id,texto"]
     for i in range(1, 31):
         lines.append(f'{i},"línea\r\ncon salto {i}"' if i % 4 == 0 else (f"{i},x,sobra" if i % 7 == 0 else f"{i},v{i}"))
     content = ("\r\n".join(lines) + "\r\n").encode("cp850")
-    assert csvfiles.safe_cuts(content, 20)
+    assert len(list(pieces.csv_pieces(io.BytesIO(content), 20))) > 10
     members = _csv_members(spark, [("big", content)])
     rows = sorted((r.row_no, r.fields[0].text, r.fields[1].text) for r in csvfiles.read_legacy_csv(members).collect())
     kept = [i for i in range(1, 31) if i % 4 == 0 or i % 7 != 0]

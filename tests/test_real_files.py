@@ -10,7 +10,7 @@ from censolake.functions.payload import parse_one
 from censolake.functions.values import declared, inferred
 from censolake.plans import search_jobs
 from censolake.sinks import exports
-from censolake.sources import csvfiles, dbf, workbooks
+from censolake.sources import csvfiles, dbf, pieces, workbooks
 from censolake.sources.staging import read_staging
 from tests.fixtures import dbf_bytes, files_frame, xlsx_bytes, zip_bytes
 
@@ -62,7 +62,7 @@ def test_csv_rows_do_not_depend_on_the_chunk_size(spark, monkeypatch):
     text = "a,b\r\n" + "".join(f'5" pipe {i},"line\none ""{i}"""\r\nx"y,"z"w\r\n' for i in range(40)) + "long," + "q" * 200_000 + "\r\nlast,1\r\n"
     expected = [r for r in csv.reader(io.StringIO(text.replace("q" * 200_000, "Q"), newline=""))][1:]
     for chunk in (40, 1 << 20):
-        monkeypatch.setattr(csvfiles, "CHUNK_BYTES", chunk)
+        monkeypatch.setattr(pieces, "PIECE_BYTES", chunk)
         rows = csvfiles.csv_rows(csv_table(spark, text.encode())).filter("status = 'row'").orderBy("row_no").collect()
         assert [[c.replace("q" * 200_000, "Q") for c in r.cells] for r in rows] == expected
 
@@ -72,8 +72,8 @@ def test_dbf_rows_longer_than_their_fields(spark, monkeypatch):
     data = data[:64] + data[96:]  # drop the second descriptor: its bytes stay in the rows as padding
     data[8:10] = (65).to_bytes(2, "little")
     table = spark.createDataFrame([("a.zip", "m.dbf", "dbf", data)], "path string, member string, format string, content binary")
-    for rows in (2, 1000):
-        monkeypatch.setattr(dbf, "CHUNK_ROWS", rows)
+    for size in (20, 1000):
+        monkeypatch.setattr(pieces, "PIECE_BYTES", size)
         assert [r.fields[0].text for r in dbf.read_dbf(table).orderBy("row_no").collect()] == ["abc", "def", "ghi"]
 
 
