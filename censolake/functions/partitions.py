@@ -18,14 +18,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def python_tasks(spark) -> int:
-    """Partitions for a Python-heavy stage: the shuffle partition count, and at least one per core.
+# Input that one task of a Python-heavy stage reads.
+TASK_BYTES = 128 << 20
+
+
+def python_tasks(spark, n_bytes: int = 0) -> int:
+    """Partitions for a Python-heavy stage: the shuffle partition count, and at least one per core and per ``TASK_BYTES`` of input.
 
     An explicit count keeps adaptive execution from coalescing a small input
     into one task, which would run the Python work serially; Arrow batches
     into each task stay bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
