@@ -8,6 +8,7 @@ target is filled in key order up to the last word.  Everything is DataFrame expr
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,17 +57,18 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most_epochs: int
 
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                ordered_together: int = ORDERED_TOGETHER) -> DataFrame:
+                ordered_together: int = ORDERED_TOGETHER, carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, source, size, source_size, target and taken (words of the document in the mix), one row per input row.
 
     Null and wordless texts have size 0 and are never taken; a null source is a source of its own.  Reruns agree,
-    since keys come from a hash of the id.  Repeated rows are separate documents with equal keys.  Other columns
-    are ignored.
+    since keys come from a hash of the id.  Repeated rows are separate documents with equal keys.  Columns named in
+    ``carry`` come back inside ``carried``; others are ignored.
     """
     uniform = (F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     key = -F.log(uniform) / quality_weight(F.col(text_col))
+    carried = [F.struct(*(F.col(c) for c in carry)).alias("carried")] if carry else []
     sized = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                               word_count(F.col(text_col)).alias("size"), key.alias("key")), "sized_documents")
+                               word_count(F.col(text_col)).alias("size"), key.alias("key"), *carried), "sized_documents")
     bins = max(1, math.ceil(sized.count() / ordered_together))
     bin_of = F.floor(bins * F.col("key") / (1 + F.col("key")))
     sized = sized.withColumn("bin", bin_of)
@@ -91,4 +93,4 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most_epochs: int = MO
     whole = F.when(F.col("bin") < F.col("edge.bin"), F.col("size")).otherwise(0)
     out = planned.filter(at_edge).withColumn("part", part).unionByName(planned.filter(~at_edge).withColumn("part", whole))
     return out.select("doc_id", "source", "size", "source_size", "target",
-                      (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken"))
+                      (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken"), *(["carried"] if carry else []))

@@ -9,6 +9,7 @@ the similarity of a candidate pair, and the full sets confirm it.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +135,7 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: i
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PERCENT,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest id reachable over links) and kept, one row per input row.
 
     Words lie between ASCII white space and A-Z count as a-z.  Two documents are linked when
@@ -142,10 +143,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     Equal sets are one class from the start, so a large group of copies costs one row.  Within an
     inverted list all members are compared with the smallest.  Members that this leaves in different
     components are listed again by their whole sets and compared with the middle of each list, which leaves few
-    pairs to compare directly.  Other columns are ignored.
+    pairs to compare directly.  Columns named in ``carry`` come back inside ``carried``; others are ignored.
     """
-    docs = documents(docs, id_col, text_col)
+    docs = documents(docs, id_col, text_col, carry)
     sets = stored(sketches(docs, shingle), "sketches")
+    docs = docs.select("doc_id", "text")
     identity = ["n_shingles", "key", "key2"]
     classes = stored(sets.filter("n_shingles > 0 and doc_id is not null").groupBy(*identity)
                      .agg(F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch")), "shingle_classes")
@@ -177,5 +179,5 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     labels = classes.join(parts.toDF("doc_id", "part"), "doc_id", "left").select(
         *identity, F.coalesce("part", "doc_id").alias("part"))
     return (sets.join(stored(labels, "class_components"), identity, "left")
-            .select("doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id"), *(["carried"] if carry else []))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censolake.functions.partitions import spread
+from censolake.functions.partitions import python_tasks, spread
 from censolake.llm.common import arrow_map, stored
 from censolake.llm.zip_archives import ZipWriter, open_ranged, read_directory
 
@@ -32,17 +32,17 @@ _FIELD = re.compile(rb"^([\w-]+): *(.*?)\r$", re.M)
 def payload_references(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
     """record_id and refers_to for each record whose payload already stands in a record with a smaller id."""
     digests = stored(pages.select("record_id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("bytes"))
-                     .filter(F.col("bytes") >= least_bytes), "payload_digests")
+                     .filter((F.col("bytes") >= least_bytes) & F.col("record_id").isNotNull()), "payload_digests")
     first = stored(digests.groupBy("digest").agg(F.min("record_id").alias("refers_to"), F.max("record_id").alias("last"))
                    .filter("refers_to < last").drop("last"), "shared_payloads")
     return digests.join(first, "digest").filter("record_id > refers_to").select("record_id", "refers_to").distinct()
 
 
-def _record(record_id: int, uri: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record(record_id: int | None, uri: str | None, payload: bytes, refers_to: int | None) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{_URN}{record_id}>", f"WARC-Date: {CAPTURED}",
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{_URN}{'' if record_id is None else record_id}>", f"WARC-Date: {CAPTURED}",
             f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if uri is not None:
@@ -70,7 +70,7 @@ def write_packages(pages: DataFrame, path: str, member_bytes: int = MEMBER_BYTES
         def member() -> pa.RecordBatch:
             nonlocal held, places, size, number
             data, start = package.member(f"archive/data-{number:05d}.warc.gz", b"".join(held))
-            index.extend(f"{record} {start + at} {n}\n" for record, at, n in places)
+            index.extend(f"{-1 if record is None else record} {start + at} {n}\n" for record, at, n in places)
             held, places, size, number = [], [], 0, number + 1
             return piece(data)
 
@@ -147,7 +147,9 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = False) ->
     index = list_members(spark, path).filter("stored and member like 'indexes/%'")
     places = stored(arrow_map(index, entries, "archive string, start long, size long"), "record_places")
     fields = "record_id long, uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    out = arrow_map(places.repartitionByRange("archive", "start"), records, fields)
+    # The index is small however much it points to, so the task count follows the bytes to fetch.
+    tasks = python_tasks(spark, places.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
+    out = arrow_map(places.repartitionByRange(tasks, "archive", "start"), records, fields)
     return out if with_payload else out.drop("payload")
 
 
@@ -158,7 +160,7 @@ def _parse(data: bytes, with_payload: bool) -> dict:
     digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "revisit"
     if not revisit and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].strip("<>").removeprefix(_URN)) if name in fields else None
+    number = lambda name: int(text) if (text := fields.get(name, "").strip("<>").removeprefix(_URN)) else None
     return {"record_id": number("WARC-Record-ID"), "uri": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
             "refers_to": number("WARC-Refers-To"), "payload_bytes": int(dict(_FIELD.findall(http + b"\r"))[b"Content-Length"]),
             "payload_digest": digest, "payload": payload if with_payload and not revisit else None}
@@ -169,7 +171,8 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", uri_col:
     """Write every page to ZIP packages below ``path`` and return the records read back, one per input row.
 
     Of records with equal payloads of at least ``least_bytes`` bytes the one with the smallest id keeps the payload and
-    the others revisit it.  A null payload is empty and a null address is left out.  Other columns are ignored.
+    the others revisit it.  A null payload is empty and a null address is left out.  Rows without id are responses without id, whatever
+    they hold.  Repeated rows with one id keep their payload each.  Other columns are ignored.
     """
     records = pages.select(F.col(id_col).cast("long").alias("record_id"), F.col(uri_col).cast("string").alias("uri"),
                            F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))

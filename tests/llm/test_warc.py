@@ -24,6 +24,14 @@ def test_round_trip(spark, tmp_path):
     assert payloads[7] == b"a\r\n\r\nb\n" and payloads[3] == long.encode() and payloads[5] is None
 
 
+def test_rows_without_id_keep_their_payload(spark, tmp_path):
+    rows = [(None, "a", "x" * 200), (None, "b", "x" * 200), (7, "c", "x" * 200), (8, "d", "x" * 200), (7, "e", "x" * 200)]
+    out = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "n")).collect()
+    assert {(r.uri, r.record_id, r.record_type, r.refers_to) for r in out} == {
+        ("a", None, "response", None), ("b", None, "response", None), ("c", 7, "response", None), ("d", 8, "revisit", 7), ("e", 7, "response", None)}
+    assert {r.payload_bytes for r in out} == {200}
+
+
 def test_packages_are_ordinary_zip_files(spark, tmp_path):
     rows = spark.range(50).selectExpr("id record_id", "'u' uri", "cast(repeat('ab', id) as binary) payload", "cast(null as long) refers_to")
     write_packages(rows.coalesce(1), str(tmp_path / "z"), member_bytes=2000)
