@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from censolake.functions.joins import dimension
 from censolake.llm import quality
+from censolake.llm.common import stored
 from censolake.llm.decontamination import remove_benchmark_passages
 from censolake.llm.jobs import GOOD, quality_model
 from censolake.llm.mixing import mix_sources
@@ -30,9 +31,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dimension(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near duplicates, and one of each set of repeated rows.
+
+    Decisions are joined back by id and a hash of the row, so different texts under one id are told apart.
+    """
+    row = F.xxhash64(*docs.columns)
+    found = near_duplicates(docs.withColumn("row", row), carry=["row"]).groupBy("doc_id", "carried.row").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1")
+    found = stored(found.select(F.col("doc_id").alias("id"), "row", "kept"), "dropped_documents")
+    same = (F.col("hash") == F.col("row")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    hashed = docs.withColumn("hash", row)
+    single = hashed.join(dimension(found), same, "left_anti")
+    repeated = hashed.join(dimension(found.filter("kept")), same, "left_semi").dropDuplicates(["doc_id", "hash"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +59,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix with ``taken``, the number of words to read from each, repeats counted."""
-    taken = mix_sources(docs).filter("taken > 0").select("doc_id", "size", "target", "taken")
-    return docs.join(taken, "doc_id")
+    found = mix_sources(docs, carry=docs.columns).filter("taken > 0")
+    return found.select(*(f"carried.{c}" for c in docs.columns), "size", "target", "taken")
 
 
 STAGES = [
