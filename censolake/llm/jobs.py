@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from censolake.functions.joins import dimension
 from censolake.llm import language, quality
 from censolake.llm.decontamination import find_benchmark_passages
 from censolake.llm.inner_products import largest_products
@@ -55,7 +56,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> dict:
     """Text weights from the rated documents: abusive ones are worse than noise, noise is worse than good text."""
     labels = read_table(spark, data_dir, "labels").select(
         "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, GOOD).alias("grade"))
-    return quality.fit(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    # Sent to the texts, as long as they are few, so that texts are not shuffled.
+    labels = dimension(labels.dropDuplicates(["doc_id"]))
+    return quality.fit(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
