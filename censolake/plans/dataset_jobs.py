@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censolake.operators import audits, browse, editions, indicators, migrate, profiles, views
+from censolake.operators import audits, browse, editions, indicators, migrate, places, profiles, views
 from censolake.operators import catalog as cat_ops
 from censolake.session import new_output_dir
 from censolake.sinks import exports, source_tables
@@ -146,3 +146,20 @@ def backfill_geography(spark: SparkSession, data_dir: str, rules: cat_ops.Geogra
     out = new_output_dir(spark, "backfill_geography")
     cat_ops.backfill_geography(read_table(spark, data_dir, "records"), rules).write.mode("overwrite").parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records").select("id", "source_id", "geo_key", "state", "municipality", "changed")
+
+
+def rank_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities of each state ranked by every numeric field."""
+    return indicators.rank_municipalities(*catalog_and_records(spark, data_dir))
+
+
+def correlated_indicators(spark: SparkSession, data_dir: str, min_places: int = 30) -> DataFrame:
+    """Correlation of the numeric fields of all censuses over municipalities."""
+    return indicators.correlated_indicators(*catalog_and_records(spark, data_dir), min_places)
+
+
+def assign_keys_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all records with keys found by municipality name; return those that had none."""
+    out = new_output_dir(spark, "assign_keys_by_name")
+    places.assign_keys_by_name(*catalog_and_records(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records").filter("candidates is not null").select("id", "source_id", "candidates", "geo_key")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from censolake.functions.partitions import materialize
+from censolake.operators import collection
 from censolake.plans import ingest
 from censolake.session import new_output_dir
 from censolake.sinks.staging_writer import write_staging as write_staging_files
@@ -84,3 +86,18 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_keep_codes(spark: SparkSession, data_dir: str, text_columns: Sequence[str] | None = None) -> DataFrame:
     """The archives' CSV tables with geographic codes, or the columns named, as text."""
     return ingest.ingest_csv_keep_codes(spark, _files(spark, data_dir), new_output_dir(spark, "ingest_csv_keep_codes"), text_columns)
+
+
+def missing_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published files without an intact download; published names that stand for no archive or workbook are written beside."""
+    missing, unknown = collection.missing_downloads(
+        read_table(spark, data_dir, "published_names"), _files(spark, data_dir), read_table(spark, data_dir, "module_aliases"))
+    unknown.write.mode("overwrite").parquet(f"{new_output_dir(spark, 'missing_downloads')}/unknown_names")
+    return missing
+
+
+def republished_tables(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Tables of different archives that hold the same records, wholly or in part."""
+    tables = materialize(_tables(spark, data_dir), "archive_tables")
+    columns = ["path", "member", "fields"]
+    return collection.republished_tables(dbf.read_dbf(tables).select(*columns).unionByName(csvfiles.read_legacy_csv(tables).select(*columns)), min_share)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from censolake.sources import pieces
 
@@ -48,6 +49,20 @@ def _opened(path: str, content: bytes) -> tuple[zipfile.ZipFile | None, list, di
     return archive, tables, None if tables else {"path": path, "status": "no_data", "error": "El ZIP no contiene tablas dBase ni CSV"}
 
 
+@F.pandas_udf(BooleanType())
+def opens_as_archive(contents: pd.Series) -> pd.Series:
+    """Whether a file opens as a ZIP container, which workbooks are too."""
+    return pd.Series([content is not None and _opens(content) for content in contents])
+
+
+def _opens(content: bytes) -> bool:
+    try:
+        zipfile.ZipFile(io.BytesIO(content)).close()
+    except Exception:  # a damaged directory
+        return False
+    return True
+
+
 def zip_files(files: DataFrame) -> DataFrame:
     return files.filter(F.lower("name").endswith(".zip")).select("path", "content")
 
