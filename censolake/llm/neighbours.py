@@ -58,8 +58,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _valid(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Vectors of the most common length with finite components that are not all zero."""
-    vector = F.col(vector_col).cast("array<double>")
+    """Vectors of the most common length with finite components that are not all zero; single precision stays as it is."""
+    vector = F.col(vector_col)
+    if vectors.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).filter(
         F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
         & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
@@ -133,12 +135,15 @@ def _nearer(stretch: pa.RecordBatch, queries: tuple[np.ndarray, np.ndarray, np.n
 def _search_rest(ordered: DataFrame, asked: DataFrame, k: int, stretch: int) -> DataFrame:
     """class, vec_id and score of all vectors that can be among the ``k`` nearest of the queries (class, vector, reach).
 
-    Tasks hold vectors in the order of the curve and are sent the queries, in parts of a bounded size.
+    The vectors are written once in the order of the curve.  Tasks read them and are sent the queries, in parts of a bounded size.
     """
     spark = ordered.sparkSession
     length = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
     parts = max(1, -(-length[0] * (length[1] or 0) * 8 // SENT_BYTES))
     schema, found = "class long, vec_id long, score double", None
+    along = stored(ordered.filter("ordering = 0").select("key", "class", "ids", "vector")
+                   .repartitionByRange(python_tasks(spark), "key", "class").sortWithinPartitions("key", "class")
+                   .select("ids", "vector"), "vectors_along_curve")
     for part in range(parts):
         table = asked.filter(F.pmod(F.xxhash64("class"), F.lit(parts)) == part).toArrow().combine_chunks()
         if not len(table):
@@ -152,9 +157,7 @@ def _search_rest(ordered: DataFrame, asked: DataFrame, k: int, stretch: int) ->
                     "vec_id": np.concatenate([np.zeros(0, dtype=np.int64), *(ids for _, ids, _ in hits)]),
                     "score": np.concatenate([np.zeros(0), *(distance for _, _, distance in hits)])}
 
-        along = (ordered.filter("ordering = 0").select("key", "class", "ids", "vector")
-                 .repartitionByRange(python_tasks(spark), "key", "class").sortWithinPartitions("key", "class"))
-        more = stored(arrow_map(along.select("ids", "vector"), compare, schema), "nearer_vectors")
+        more = stored(arrow_map(spread(along), compare, schema), "nearer_vectors")
         sent.unpersist()
         found = more if found is None else found.union(more)
     return spark.createDataFrame([], schema) if found is None else found
@@ -190,7 +193,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_col: s
                 **{name: batch.column(name).take(pa.array(rows)) for name in ("class", "ids", "vector", "asked")}}
 
     keyed = arrow_map(spread(classes.join(asked, "class", "left")), keys,
-                      "ordering int, key long, class long, ids array<long>, vector array<double>, asked boolean")
+                      f"ordering int, key long, class long, ids array<long>, vector {dict(classes.dtypes)['vector']}, asked boolean")
     ordered = stored(_positions(keyed.repartitionByRange("ordering", "key", "class")
                                 .sortWithinPartitions("ordering", "key", "class")), "orderings")
     # Tasks hold consecutive ranges, so counts per task turn places into positions along each ordering.
