@@ -10,7 +10,11 @@ evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +29,7 @@ MAX_QUERY = 200  # characters
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("id", T.LongType()),
     T.StructField("col", T.StringType()), T.StructField("positions", T.ArrayType(T.IntegerType())),
+    T.StructField("leads", T.BooleanType()),
 ])
 
 
@@ -46,26 +51,45 @@ def build_search_text(catalog: DataFrame, records: DataFrame) -> DataFrame:
     return j.select("id", "census", "module", "state", text.alias("text"))
 
 
-def _column_tokens(docs: DataFrame) -> DataFrame:
-    return docs.select("id", *[tokens(F.col(c)).alias(f"_t_{c}") for c in INDEXED_COLUMNS])
+def _batch_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings of records, given as id and the tokens of every indexed column.
+
+    Places are ordered by record, term and column; each posting is then one run.
+    """
+    for batch in batches:
+        columns = [batch.column(f"_t_{c}") for c in INDEXED_COLUMNS]
+        sizes = [np.diff(tokens.offsets.to_numpy()) for tokens in columns]
+        record = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
+        if not record.size:
+            continue
+        position = np.concatenate([np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) for n in sizes]).astype(np.int32)
+        column = np.repeat(np.arange(len(columns)), [n.sum() for n in sizes])
+        terms = pa.concat_arrays([tokens.flatten() for tokens in columns]).dictionary_encode()
+        held = record * len(terms.dictionary) + terms.indices.to_numpy()  # one number per record and term
+        order = np.argsort(held * len(columns) + column, kind="stable")
+        held, column = held[order], column[order]
+        changes = np.diff(held, prepend=-1) != 0
+        starts = np.flatnonzero(changes | (np.diff(column, prepend=-1) != 0))
+        first = pa.array(order[starts])
+        yield pa.RecordBatch.from_arrays([
+            terms.dictionary.take(terms.indices.take(first)), batch.column("id").take(pa.array(record[order[starts]])),
+            pa.array(INDEXED_COLUMNS).take(pa.array(column[starts])),
+            pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.array(position[order])),
+            pa.array(changes[starts])], names=POSTINGS_SCHEMA.names)
 
 
 def build_text_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(postings, doc_lengths) over the text, census, module and state columns.
 
-    Tokens are folded runs of letters and digits.  A record's tokens are
-    exploded with their positions and grouped by (term, id, column); all
-    tokens of a record sit in one partition, so the map-side partial
-    aggregate already builds most position lists before the shuffle.
+    Tokens are folded runs of letters and digits.  Each record's postings are
+    made from its own row, without a shuffle.  ``leads`` marks one posting per
+    term and record, so that counting records needs no distinct ids.
     """
-    toks = _column_tokens(docs)
-    exploded = toks.select("id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("col"), F.col(f"_t_{c}").alias("toks")) for c in INDEXED_COLUMNS
-    ])).alias("c")).select("id", F.col("c.col").alias("col"),
-                           F.posexplode("c.toks").alias("pos", "term"))
-    postings = (exploded.groupBy("term", "id", "col")
-                .agg(F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"))
-                .select("term", "id", "col", "positions"))
+    toks = docs.select("id", *[tokens(F.col(c)).alias(f"_t_{c}") for c in INDEXED_COLUMNS])
+    postings = toks.mapInArrow(_batch_postings, POSTINGS_SCHEMA)
+    if not docs.groupBy("id").count().filter("count > 1").isEmpty():  # rows with one id are one record
+        postings = (postings.groupBy("term", "id", "col").agg(F.array_sort(F.flatten(F.collect_list("positions"))).alias("positions"))
+                    .withColumn("leads", F.row_number().over(Window.partitionBy("term", "id").orderBy("col")) == 1))
     lengths = toks.select("id", sum((F.size(f"_t_{c}") for c in INDEXED_COLUMNS), F.lit(0))
                           .cast("long").alias("n_tokens"))
     return postings, lengths
@@ -215,7 +239,8 @@ def search_count(postings: DataFrame, lengths: DataFrame, docs: DataFrame, q: st
 
 def term_document_frequency(postings: DataFrame) -> DataFrame:
     """Per term: records holding it, total occurrences, and the columns it occurs in."""
+    held = [F.when(F.bool_or(F.col("col") == c), F.lit(c)) for c in sorted(INDEXED_COLUMNS)]
     return postings.groupBy("term").agg(
-        F.countDistinct("id").alias("records"),
+        F.count_if(F.col("leads") & F.col("id").isNotNull()).alias("records"),
         F.sum(F.size("positions")).cast("long").alias("occurrences"),
-        F.array_sort(F.collect_set("col")).alias("columns"))
+        F.array_compact(F.array(*held)).alias("columns"))

@@ -29,7 +29,7 @@ def build_text_index(spark: SparkSession, data_dir: str, index_dir: str | None =
     """Store the index of a dataset, in ``index_dir`` if given, and return its postings."""
     index_dir = index_dir or new_output_dir(spark, "build_text_index")
     search.write_text_index(*catalog_and_records(spark, data_dir), index_dir)
-    return search.read_text_index(spark, index_dir)[0]
+    return search.read_text_index(spark, index_dir)[0].select("term", "id", "col", "positions")
 
 
 def search_prefix(spark: SparkSession, data_dir: str, q: str = "agua", index_dir: str | None = None) -> DataFrame:

@@ -86,3 +86,21 @@ def test_terms_are_filtered_before_the_shuffle(spark, sf0001):
     plan = search_jobs.search_phrase(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     lowest = plan.rindex("Aggregate")
     assert "term" in plan[lowest:] and "Filter term" in plan[lowest:].replace("(", "")
+
+
+def test_postings_and_term_counts_need_no_shuffle_of_postings(spark):
+    postings, _ = search.build_text_index(_docs(spark, SMALL))
+    assert "Exchange" not in postings._jdf.queryExecution().sparkPlan().toString()
+    counts = search.term_document_frequency(postings)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in map(lambda r: (r.term, r.records, r.occurrences, tuple(r.columns)), counts.collect())} >= {
+        ("agua", 3, 5, ("module", "text")), ("cngmd", 1, 2, ("census", "text")), ("mexico", 1, 1, ("state",))}
+
+
+def test_rows_with_one_id_are_indexed_as_one_record(spark):
+    rows = [(1, "A", "b", "", "b c b"), (1, "A", "", "", "b a"), (2, "", "", "", "b")]
+    postings, _ = search.build_text_index(_docs(spark, rows))
+    assert {(r.term, r.id, r.col): r.positions for r in postings.collect()} == {
+        ("a", 1, "census"): [0, 0], ("a", 1, "text"): [1], ("b", 1, "module"): [0], ("b", 1, "text"): [0, 0, 2], ("c", 1, "text"): [1],
+        ("b", 2, "text"): [0]}
+    assert {r.term: r.records for r in search.term_document_frequency(postings).collect()} == {"a": 1, "b": 2, "c": 1}
