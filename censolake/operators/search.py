@@ -25,6 +25,7 @@ from censolake.operators.views import joined_records
 
 INDEXED_COLUMNS = ("text", "census", "module", "state")
 MAX_QUERY = 200  # characters
+FILE_RECORDS = 100_000  # whose postings a task sorts in memory
 
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("id", T.LongType()),
@@ -98,13 +99,15 @@ def build_text_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_text_index(catalog: DataFrame, records: DataFrame, index_dir: str) -> None:
     """Store search text, postings and lengths of a dataset for any number of searches, replacing an earlier index.
 
-    Postings are range-partitioned and sorted by term, so a term filter skips row groups.
+    Each file holds the postings of up to ``FILE_RECORDS`` records or so, sorted by term, so a term filter skips most of its pages
+    and the postings, many times the text, are never shuffled.
     """
     spark = records.sparkSession
     build_search_text(catalog, records).write.mode("overwrite").parquet(f"{index_dir}/search_text")
-    postings, lengths = build_text_index(spark.read.parquet(f"{index_dir}/search_text"))
-    (postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id", "col")
-     .write.mode("overwrite").parquet(f"{index_dir}/postings"))
+    docs = spark.read.parquet(f"{index_dir}/search_text")
+    files = max(spark.sparkContext.defaultParallelism, -(-docs.count() // FILE_RECORDS))
+    postings, lengths = build_text_index(docs.repartition(files))
+    postings.sortWithinPartitions("term", "id", "col").write.mode("overwrite").parquet(f"{index_dir}/postings")
     lengths.write.mode("overwrite").parquet(f"{index_dir}/doc_lengths")
 
 

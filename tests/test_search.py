@@ -104,3 +104,17 @@ def test_rows_with_one_id_are_indexed_as_one_record(spark):
         ("a", 1, "census"): [0, 0], ("a", 1, "text"): [1], ("b", 1, "module"): [0], ("b", 1, "text"): [0, 0, 2], ("c", 1, "text"): [1],
         ("b", 2, "text"): [0]}
     assert {r.term: r.records for r in search.term_document_frequency(postings).collect()} == {"a": 1, "b": 2, "c": 1}
+
+
+def test_an_index_is_stored_without_shuffling_postings(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "FILE_RECORDS", 100)
+    catalog, records = catalog_and_records(spark, sf0001)
+    search.write_text_index(catalog, records, str(tmp_path))
+    postings = search.read_text_index(spark, str(tmp_path))[0]
+    files = postings.select("term", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"))
+    terms = {}
+    for r in files.orderBy("at").collect():
+        terms.setdefault(r.file, []).append(r.term)
+    assert len(terms) > 4 and all(found == sorted(found) for found in terms.values())
+    of_a_record = postings.select("id", F.col("_metadata.file_name").alias("file")).distinct()
+    assert of_a_record.count() == of_a_record.select("id").distinct().count()  # a record's postings stay together
