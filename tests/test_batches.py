@@ -4,7 +4,7 @@ import io
 
 import pandas as pd
 
-from censolake.sources import dbf, pieces
+from censolake.sources import csvfiles, dbf, pieces
 from tests.fixtures import dbf_bytes
 
 
@@ -18,3 +18,11 @@ def test_dbf_rows_leave_in_batches_of_few_cells():
     assert max(len(batch) * 2 for batch in out) <= 50_000
     assert [n for batch in out for n in batch["row_no"]] == list(range(1, 60_001))
     assert [cells[0]["text"] for batch in out for cells in batch["cells"]] == [str(i) for i in range(60_000)]
+
+
+def test_csv_rows_leave_in_batches_of_few_cells():
+    header = ",".join(f"c{i}" for i in range(100))
+    table = "\n".join([header, *(",".join([str(i)] * 100) for i in range(2_000))]).encode()
+    out = list(csvfiles._parse("cp850")(iter([piece_frame(pieces.csv_pieces(io.BytesIO(table), 8 << 20))])))
+    assert max(len(batch) * 100 for batch in out) <= 50_100  # the last batch also counts the rows
+    assert [cells[0] for batch in out for cells in batch["cells"] if cells] == [str(i) for i in range(2_000)]
