@@ -1,9 +1,13 @@
 """What Python holds at a time.  All contents are made up for the tests."""
 
 import io
+import json
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 
+from censolake.functions import payload
 from censolake.sources import csvfiles, dbf, pieces
 from tests.fixtures import dbf_bytes
 
@@ -26,3 +30,14 @@ def test_csv_rows_leave_in_batches_of_few_cells():
     out = list(csvfiles._parse("cp850")(iter([piece_frame(pieces.csv_pieces(io.BytesIO(table), 8 << 20))])))
     assert max(len(batch) * 100 for batch in out) <= 50_100  # the last batch also counts the rows
     assert [cells[0] for batch in out for cells in batch["cells"] if cells] == [str(i) for i in range(2_000)]
+
+
+def test_few_parsed_payloads_are_held_at_a_time():
+    texts = pa.array([json.dumps({f"name{k}": f"text {i} {k}" for k in range(20)}) for i in range(5_000)] + [None, "{"])
+    tracemalloc.start()
+    parsed = payload.parse_payload.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 << 20
+    assert len(parsed) == 5_002 and parsed[4_999].as_py()["members"][3] == {"name": "name3", "kind": "string", "text": "text 4999 3"}
+    assert [row["valid"] for row in parsed[-2:].to_pylist()] == [False, False]
