@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from censolake.functions.partitions import spread
 from censolake.operators.browse import decoded_data, record_filter
 from censolake.operators.views import consolidated_view
 
@@ -70,6 +69,18 @@ PUBLISHED_SCHEMA = T.StructType([
 ])
 
 
+def published_rows(catalog: DataFrame, records: DataFrame, tasks: int) -> DataFrame:
+    """Every consolidated record in ``tasks`` ranges of census, year and id.
+
+    Payloads are decoded after the partitioning, which reads its input twice.
+    """
+    ranged = (consolidated_view(catalog, records).withColumnRenamed("publication_year", "year")
+              .repartitionByRange(tasks, "census", "year", "id"))
+    return (ranged.select("id", "level", "period", "module", "source_type", "state", "municipality", "geo_key",
+                          decoded_data().alias("data"), "census", "year")
+            .sortWithinPartitions("census", "year", "id"))
+
+
 def export_by_census_partitioned(spark: SparkSession, catalog: DataFrame, records: DataFrame,
                                  out_dir: str, files_per_task_rows: int = 5_000_000) -> DataFrame:
     """Publish every consolidated record under ``census=<c>/year=<y>/`` folders.
@@ -80,13 +91,7 @@ def export_by_census_partitioned(spark: SparkSession, catalog: DataFrame, record
     publication replaces any earlier one and the returned rows are read back
     from the written folders.
     """
-    rows = (consolidated_view(catalog, spread(records))
-            .select("id", "level", "period", "module", "source_type", "state", "municipality",
-                    "geo_key", decoded_data().alias("data"), "census",
-                    F.col("publication_year").alias("year")))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "census", "year", "id")
-     .sortWithinPartitions("census", "year", "id")
+    (published_rows(catalog, records, int(spark.conf.get("spark.sql.shuffle.partitions")))
      .write.mode("overwrite").option("maxRecordsPerFile", files_per_task_rows)
      .partitionBy("census", "year").parquet(out_dir))
     back = spark.read.schema(PUBLISHED_SCHEMA).parquet(out_dir)
