@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censolake.functions.joins import dimension
-from censolake.functions.partitions import materialize, spread
+from censolake.functions.partitions import materialize
 from censolake.functions.payload import last_values, parsed
 from censolake.functions.text import strip
 
@@ -30,7 +30,9 @@ def source_values(catalog: DataFrame, records: DataFrame, missing: Sequence[str]
     Texts that stand for missing data have the kind ``missing``.
     """
     known = records.join(dimension(catalog.select("source_id").distinct()), "source_id", "left_semi")
-    objects = spread(known.select("source_id", "id", "payload")).select("source_id", "id", parsed("payload").alias("p")).filter("p.kind = 'object'")
+    # Range partitioning reads its input twice, so payloads are parsed after it.
+    ranged = known.select("source_id", "id", "payload").repartitionByRange("source_id", "id")
+    objects = ranged.select("source_id", "id", parsed("payload").alias("p")).filter("p.kind = 'object'")
 
     def cell(m: Column) -> Column:
         code = (m["kind"] == "string") & strip(m["text"]).isin(*missing) if missing else F.lit(False)
@@ -73,8 +75,7 @@ def publish_source_tables(catalog: DataFrame, records: DataFrame, out_dir: str,
     ``out_dir`` is replaced.
     """
     spark = records.sparkSession
-    values = materialize(source_values(catalog, records, missing).repartitionByRange("source_id", "id")
-                         .sortWithinPartitions("source_id", "id"), "source_values")
+    values = materialize(source_values(catalog, records, missing).sortWithinPartitions("source_id", "id"), "source_values")
     columns = materialize(column_types(values), "source_columns")
     layout = F.transform(F.array_sort(F.collect_list(F.struct("place", "name", "type"))), lambda c: F.struct(c["name"], c["type"]))
     by_source = values.select("source_id").distinct().join(columns.groupBy("source_id").agg(layout.alias("layout")), "source_id", "left")

@@ -1,6 +1,7 @@
 """Payloads are parsed after a range partitioning, which reads its input twice.  All contents are made up for the tests."""
 
 from censolake.sinks.exports import published_rows
+from censolake.sinks.source_tables import source_values
 
 
 def parses_last(rows) -> bool:
@@ -21,3 +22,8 @@ def catalog(spark):
 def test_published_rows(spark):
     rows = published_rows(catalog(spark), records(spark), 3)
     assert parses_last(rows) and [(r.data, r.year) for r in rows.collect()] == [('{"a":1}', 2019)]
+
+
+def test_source_values(spark):
+    rows = source_values(catalog(spark), records(spark))
+    assert parses_last(rows) and [tuple(c) for r in rows.collect() for c in r.cells] == [("a", "int", "1")]
