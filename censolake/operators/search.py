@@ -14,18 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from censolake.functions.partitions import materialize, spread
-from censolake.functions.payload import parsed, python_text
-from censolake.functions.text import like_contains, tokens, tokens_py
+from censolake.functions.payload import shown_members
+from censolake.functions.text import like_contains, token_count, tokens_py
 from censolake.operators.views import joined_records
 
 INDEXED_COLUMNS = ("text", "census", "module", "state")
 MAX_QUERY = 200  # characters
 FILE_RECORDS = 100_000  # whose postings a task sorts in memory
+HELD_PLACES = 2_000_000  # tokens that it sorts at a time; long records make several sorted runs in a file
+BATCH_POSTINGS = 50_000
 
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("id", T.LongType()),
@@ -44,28 +47,25 @@ def build_search_text(catalog: DataFrame, records: DataFrame) -> DataFrame:
     j = joined_records(catalog, spread(records)).select(
         "id", F.coalesce("census", F.lit("")).alias("census"),
         F.coalesce("module", F.lit("")).alias("module"),
-        F.coalesce("state", F.lit("")).alias("state"), parsed("payload").alias("p"))
-    members = F.coalesce(F.col("p.members"), F.array().cast("array<struct<name:string,kind:string,text:string>>"))
-    shown = F.filter(members, lambda m: (m["kind"] != "null") & ~m["name"].startswith("_"))
-    parts = F.transform(shown, lambda m: F.concat(m["name"], F.lit(": "), python_text(m)))
-    text = F.array_join(F.concat(F.array("census", "module"), parts), " | ")
+        F.coalesce("state", F.lit("")).alias("state"), shown_members("payload").alias("members"))
+    text = F.concat("census", F.lit(" | "), "module", "members")
     return j.select("id", "census", "module", "state", text.alias("text"))
 
 
 def _batch_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The postings of records, given as id and the tokens of every indexed column.
+    """The postings of records, given as id and the indexed columns.
 
     Places are ordered by record, term and column; each posting is then one run.
     """
     for batch in batches:
-        columns = [batch.column(f"_t_{c}") for c in INDEXED_COLUMNS]
-        sizes = [np.diff(tokens.offsets.to_numpy()) for tokens in columns]
+        columns = [[tokens_py(text) for text in batch.column(c).to_pylist()] for c in INDEXED_COLUMNS]
+        sizes = [np.array([len(tokens) for tokens in column], np.int64) for column in columns]
         record = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
         if not record.size:
             continue
         position = np.concatenate([np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) for n in sizes]).astype(np.int32)
         column = np.repeat(np.arange(len(columns)), [n.sum() for n in sizes])
-        terms = pa.concat_arrays([tokens.flatten() for tokens in columns]).dictionary_encode()
+        terms = pa.array([token for texts in columns for tokens in texts for token in tokens], pa.string()).dictionary_encode()
         held = record * len(terms.dictionary) + terms.indices.to_numpy()  # one number per record and term
         order = np.argsort(held * len(columns) + column, kind="stable")
         held, column = held[order], column[order]
@@ -79,35 +79,60 @@ def _batch_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pa.array(changes[starts])], names=POSTINGS_SCHEMA.names)
 
 
-def build_text_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _by_term(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings of ``held`` sorted by term; those of one term keep their order."""
+    postings = pa.Table.from_batches(held).combine_chunks()
+    terms = postings["term"].combine_chunks().dictionary_encode()
+    rank = np.empty(len(terms.dictionary), np.int32)
+    rank[pc.array_sort_indices(terms.dictionary).to_numpy()] = np.arange(len(rank))
+    order = np.argsort(rank[terms.indices.to_numpy()], kind="stable")
+    for at in range(0, len(order), BATCH_POSTINGS):
+        yield from postings.take(pa.array(order[at:at + BATCH_POSTINGS])).combine_chunks().to_batches()
+
+
+def _sorted_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As :func:`_batch_postings`, sorted by term.  Beyond ``HELD_PLACES`` tokens, the next ones are sorted apart."""
+    held, places = [], 0
+    for postings in _batch_postings(batches):
+        held.append(postings)
+        places += len(postings.column("positions").values)
+        if places > HELD_PLACES:
+            yield from _by_term(held)
+            held, places = [], 0
+    if held:
+        yield from _by_term(held)
+
+
+def build_text_index(docs: DataFrame, by_term: bool = False) -> tuple[DataFrame, DataFrame]:
     """(postings, doc_lengths) over the text, census, module and state columns.
 
     Tokens are folded runs of letters and digits.  Each record's postings are
     made from its own row, without a shuffle.  ``leads`` marks one posting per
     term and record, so that counting records needs no distinct ids.
+    ``by_term`` sorts the postings of each partition by term.
     """
-    toks = docs.select("id", *[tokens(F.col(c)).alias(f"_t_{c}") for c in INDEXED_COLUMNS])
-    postings = toks.mapInArrow(_batch_postings, POSTINGS_SCHEMA)
+    rows = docs.select("id", *INDEXED_COLUMNS)
+    postings = rows.mapInArrow(_sorted_postings if by_term else _batch_postings, POSTINGS_SCHEMA)
     if not docs.groupBy("id").count().filter("count > 1").isEmpty():  # rows with one id are one record
         postings = (postings.groupBy("term", "id", "col").agg(F.array_sort(F.flatten(F.collect_list("positions"))).alias("positions"))
                     .withColumn("leads", F.row_number().over(Window.partitionBy("term", "id").orderBy("col")) == 1))
-    lengths = toks.select("id", sum((F.size(f"_t_{c}") for c in INDEXED_COLUMNS), F.lit(0))
-                          .cast("long").alias("n_tokens"))
-    return postings, lengths
+        postings = postings.sortWithinPartitions("term", "id", "col") if by_term else postings
+    return postings, docs.select("id", token_count(F.concat_ws(" ", *INDEXED_COLUMNS)).alias("n_tokens"))
 
 
 def write_text_index(catalog: DataFrame, records: DataFrame, index_dir: str) -> None:
     """Store search text, postings and lengths of a dataset for any number of searches, replacing an earlier index.
 
-    Each file holds the postings of up to ``FILE_RECORDS`` records or so, sorted by term, so a term filter skips most of its pages
+    Each file holds the postings of up to ``FILE_RECORDS`` records or so in runs sorted by term, so a term filter skips most of its pages
     and the postings, many times the text, are never shuffled.
     """
     spark = records.sparkSession
     build_search_text(catalog, records).write.mode("overwrite").parquet(f"{index_dir}/search_text")
     docs = spark.read.parquet(f"{index_dir}/search_text")
     files = max(spark.sparkContext.defaultParallelism, -(-docs.count() // FILE_RECORDS))
-    postings, lengths = build_text_index(docs.repartition(files))
-    postings.sortWithinPartitions("term", "id", "col").write.mode("overwrite").parquet(f"{index_dir}/postings")
+    postings, _ = build_text_index(docs.repartition(files).sortWithinPartitions("id"), by_term=True)
+    _, lengths = build_text_index(docs)
+    postings.write.mode("overwrite").parquet(f"{index_dir}/postings")
     lengths.write.mode("overwrite").parquet(f"{index_dir}/doc_lengths")
 
 

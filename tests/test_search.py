@@ -118,3 +118,15 @@ def test_an_index_is_stored_without_shuffling_postings(spark, sf0001, tmp_path,
     assert len(terms) > 4 and all(found == sorted(found) for found in terms.values())
     of_a_record = postings.select("id", F.col("_metadata.file_name").alias("file")).distinct()
     assert of_a_record.count() == of_a_record.select("id").distinct().count()  # a record's postings stay together
+
+
+@pytest.mark.parametrize("places", [10, 10_000_000])
+def test_postings_are_sorted_where_they_are_made(spark, monkeypatch, places):
+    monkeypatch.setattr(search, "HELD_PLACES", places)
+    docs = _docs(spark, SMALL).coalesce(1)
+    plain, by_term = search.build_text_index(docs)[0], search.build_text_index(docs, by_term=True)[0]
+    assert "Sort" not in by_term._jdf.queryExecution().executedPlan().toString()
+    found = by_term.collect()
+    assert sorted(map(str, found)) == sorted(map(str, plain.collect()))
+    terms = [r.term for r in found]
+    assert (terms == sorted(terms)) == (places > 10)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from censolake.operators import search
-from censolake.operators.search_many import search_many
+from censolake.operators.search_many import matching_terms, query_slots, search_many, terms_together
 from censolake.plans import search_jobs
 from censolake.sources.tables import catalog_and_records
 
@@ -38,6 +38,18 @@ def test_each_query_gets_its_own_answer(spark):
             search_many(postings, lengths, docs, spark.createDataFrame([("agua",), (wrong,)], "q string"))
 
 
+def test_queries_with_a_common_term_are_counted_together(spark):
+    rare = [f"tema{i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, "", f"{r}_microdatos", "", f"{r}_microdatos | microdatos {r}") for i, r in enumerate(rare)],
+                                 "id long, census string, module string, state string, text string")
+    postings, lengths = search.build_text_index(docs)
+    asked = spark.createDataFrame([(f"{r}_microdatos",) for r in rare] + [("microdatos | tema3",)], "q string")
+    assert {(r.q, r.id, r.total) for r in search_many(postings, lengths, docs, asked).collect()} == {
+        (f"{r}_microdatos", i, 1) for i, r in enumerate(rare)} | {("microdatos | tema3", 3, 1)}
+    terms = terms_together(matching_terms(postings, query_slots(asked)))
+    assert terms.filter("term = 'microdatos' and slot = 1").count() == 4  # not one per query
+
+
 def test_module_names_are_searched_in_the_stored_index(spark, sf0001, tmp_path):
     index = str(tmp_path / "index")
     for _ in range(2):
