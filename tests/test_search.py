@@ -123,10 +123,14 @@ def test_an_index_is_stored_without_shuffling_postings(spark, sf0001, tmp_path,
 @pytest.mark.parametrize("places", [10, 10_000_000])
 def test_postings_are_sorted_where_they_are_made(spark, monkeypatch, places):
     monkeypatch.setattr(search, "HELD_PLACES", places)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 1)
     docs = _docs(spark, SMALL).coalesce(1)
     plain, by_term = search.build_text_index(docs)[0], search.build_text_index(docs, by_term=True)[0]
     assert "Sort" not in by_term._jdf.queryExecution().executedPlan().toString()
     found = by_term.collect()
+    spark.conf.set(batch_rows, before)
     assert sorted(map(str, found)) == sorted(map(str, plain.collect()))
     terms = [r.term for r in found]
     assert (terms == sorted(terms)) == (places > 10)
