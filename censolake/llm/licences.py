@@ -2,8 +2,8 @@
 
 Both are normalised to lower-case words.  The measure is the Dice coefficient over sets of word bigrams.  Two sets
 can only reach it if their sizes are close, so a passage meets the templates of fitting size through an
-equi-join on the number of bigrams.  Notices inside longer passages are found around bigrams of which every
-notice holds at least one.  Everything is DataFrame expressions.
+equi-join on the number of bigrams.  Only texts with one of the bigrams of which every notice holds at least one are
+taken apart, and notices inside longer passages are found around them.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
+OTHER = r"[^\p{L}\p{N}]"
 
 # Short licence notices and the standard paragraphs of common licences, as published.
 TEMPLATES = [
@@ -46,7 +47,7 @@ TEMPLATES = [
 
 def words_of(text: Column) -> Column:
     """The lower-case words of a text."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(F.trim(F.regexp_replace(F.lower(text), OTHER + "+", " ")), " ")
 
 
 def word_pairs(words: Column) -> Column:
@@ -61,31 +62,41 @@ def bigrams(text: Column) -> Column:
     return F.array_distinct(word_pairs(words_of(text)))
 
 
-def notices_inside(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame | None:
+def telling_bigrams(template: list[str], least: float) -> set[str]:
+    """So many of a template's distinct bigrams that every passage with Dice >= ``least`` holds one of them.
+
+    Such a passage shares at least d / (2 - d) of the template's bigrams, so it holds one of any larger rest.  The
+    longest bigrams, which are rare in other texts, serve as that rest.
+    """
+    shared = math.ceil(least / (2 - least) * len(template) - 1e-9)
+    return set(sorted(template, key=len, reverse=True)[:len(template) - shared + 1])
+
+
+def holds_any(text: Column, pairs: set[str]) -> Column:
+    """Whether a text holds one of the bigrams, whatever stands between the words."""
+    found = "|".join(pair.replace(" ", OTHER + "+") for pair in sorted(pairs))
+    return F.lower(text).rlike(rf"(?:^|{OTHER})(?:{found})(?:{OTHER}|$)")
+
+
+def notices_inside(docs: DataFrame, templates: list[tuple[str, list[str], list[str]]], least: float) -> DataFrame | None:
     """doc_id, licence, dice and n, the number of separate runs of words as long as a template that reach ``least``.
 
-    A run with Dice >= d shares at least d / (2 - d) of the template's bigrams, so it holds one of any larger rest.
-    The longest bigrams, which are rare in other texts, serve as that rest and say where the run begins.
+    Templates are given as licence, words and distinct bigrams.  Their telling bigrams say where a run begins.
     """
     spark, marks = docs.sparkSession, []
-    for licence, words, t in spark.createDataFrame(templates, "licence string, template string").select(
-            "licence", words_of(F.col("template")), bigrams(F.col("template"))).collect():
-        shared = math.ceil(least / (2 - least) * len(t) - 1e-9)
+    for licence, words, t in templates:
+        telling = telling_bigrams(t, least)
         pairs = [" ".join(pair) for pair in zip(words, words[1:])]
-        rare = set(sorted(t, key=len, reverse=True)[:len(t) - shared + 1])
-        marks += [(pair, licence, t, place, len(words)) for place, pair in enumerate(pairs) if pair in rare]
+        marks += [(pair, licence, t, place, len(words)) for place, pair in enumerate(pairs) if pair in telling]
     if not marks:
         return None
     found = sorted({mark[0] for mark in marks})
-    other = r"[^\p{L}\p{N}]"
-    pattern = rf"(?:^|{other})(?:{'|'.join(pair.replace(' ', other + '+') for pair in found)})(?:{other}|$)"
     known = spark.createDataFrame(marks, "pair string, licence string, t array<string>, place int, length int")
     places = F.filter(F.transform(word_pairs(F.col("words")), lambda pair, i: F.struct(i.alias("at"), pair.alias("pair"))),
                       lambda x: x["pair"].isin(found))
     start = F.greatest(F.col("hit.at") + 1 - F.col("place"), F.lit(1))
     shared = F.size(F.array_intersect("p", "t"))
-    runs = (docs.filter(F.lower("text").rlike(pattern))
-            .select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
+    runs = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
             .select("doc_id", "row", "words", F.explode(places).alias("hit")).withColumn("pair", F.col("hit.pair"))
             .join(F.broadcast(known), "pair")  # a few hundred bigrams
             .select("doc_id", "row", "licence", "t", start.alias("start"), (start + F.col("length")).alias("end"),
@@ -106,21 +117,27 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     templates give no rows; repeated rows count together.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(templates, "licence string, template string").select("licence", bigrams(F.col("template")).alias("t"))
+    given = spark.createDataFrame(templates, "licence string, template string").select(
+        "licence", words_of(F.col("template")).alias("words"), bigrams(F.col("template")).alias("t"))
+    told = [tuple(row) for row in given.collect()]
+    telling = set().union(*(telling_bigrams(t, least) for _, _, t in told))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter(
+        holds_any(F.col("text"), telling) if telling else F.lit(False))
     # |A & B| <= min(|A|, |B|), so Dice >= d needs sizes within a factor of (2 - d) / d.
     factor = (2 - least) / least
     size = F.size("t")
-    known = known.withColumn("n", F.explode(F.sequence(F.ceil(size / factor - 1e-9).cast("int"), F.floor(size * factor + 1e-9).cast("int"))))
-    text = F.col(text_col)
+    sizes = F.sequence(F.ceil(size / factor - 1e-9).cast("int"), F.floor(size * factor + 1e-9).cast("int"))
+    known = given.select("licence", "t", F.explode(sizes).alias("n"))
+    text = F.col("text")
     paragraphs = F.filter(F.split(text, r"\n[\s#/*;%!-]*\n"), lambda p: p.contains("\n"))
-    passages = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage"))
+    passages = docs.select("doc_id", F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage"))
     shared = F.size(F.array_intersect("p", "t"))
     whole = (passages.filter(F.length(F.trim("passage")) > 0)
              .select("doc_id", bigrams(F.col("passage")).alias("p")).withColumn("n", F.size("p"))
              .join(F.broadcast(known), "n")
              .select("doc_id", "licence", (2 * shared / (F.size("p") + F.size("t"))).alias("dice")).filter(F.col("dice") >= least)
              .groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n")))
-    inside = notices_inside(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")), templates, least)
+    inside = notices_inside(docs, told, least)
     found = whole.withColumn("whole", F.lit(True))
     if inside is not None:
         found = found.unionByName(inside.withColumn("whole", F.lit(False)))

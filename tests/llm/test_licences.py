@@ -38,3 +38,15 @@ def test_notices_inside_longer_passages(spark):
 def test_empty_inputs(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert find_licences(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), []).count() == 0
+
+
+def test_templates_of_one_word_and_of_none(spark):
+    texts = spark.createDataFrame([(1, "Copyright\nUNLICENSE"), (2, "unlicense this"), (3, "see below\n---\nend"), (4, "plain")], "doc_id long, text string")
+    out = find_licences(texts, [("Unlicense", "Unlicense."), ("rule", "***")])
+    assert {(r.doc_id, r.licence, r.dice, r.passages) for r in out.collect()} == {(1, "Unlicense", 1.0, 1), (3, "rule", 1.0, 1)}
+
+
+def test_only_texts_with_a_telling_bigram_are_taken_apart(spark):
+    found = find_licences(spark.createDataFrame([(1, "a b")], "doc_id long, text string").repartition(2))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # once for lines and paragraphs, once for runs of words inside them
