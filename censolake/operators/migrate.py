@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from censolake.functions.joins import dimension
 from censolake.functions.partitions import spread
-from censolake.functions.payload import parsed
+from censolake.functions.payload import compact_payload
 from censolake.functions.ranking import rank_within
 from censolake.operators.views import CATALOG_COLUMNS
 
 
 def compacted(records: DataFrame) -> DataFrame:
     """``records`` with ``payload`` compacted in place and the stored text as ``_stored``."""
-    p = spread(records).withColumn("_p", parsed("payload")).withColumnRenamed("payload", "_stored")
-    return (p.withColumn("payload", F.when(F.col("_p.valid"), F.col("_p.compact"))
-                         .otherwise(F.col("_stored"))).drop("_p"))
+    stored = spread(records).withColumnRenamed("payload", "_stored")
+    return stored.withColumn("payload", F.coalesce(compact_payload("_stored"), "_stored"))
 
 
 def compact_payloads(records: DataFrame) -> DataFrame:
