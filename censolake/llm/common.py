@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from censolake.functions.partitions import materialize, spread
+from censolake.functions.partitions import PIECE_BYTES, materialize, pieces, spread
 
 
 def release_finished(spark: SparkSession) -> None:
@@ -42,20 +42,6 @@ def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", c
                               F.col(text_col).cast("string").alias("text"), *kept))
 
 
-# Bytes of input that a task works on at once; a batch from Spark can hold several times as much.
-PIECE_BYTES = 2 << 20
-
-
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Halve a batch until each part is small or a single row."""
-    if batch.num_rows > 1 and batch.nbytes > PIECE_BYTES:
-        half = batch.num_rows // 2
-        yield from pieces(batch.slice(0, half))
-        yield from pieces(batch.slice(half))
-    elif batch.num_rows:
-        yield batch
-
-
 def arrow_map(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """``mapInArrow`` with a function from a batch to columns.
 

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from censolake.functions.partitions import materialize, spread
+from censolake.functions.partitions import materialize, pieces, spread
 from censolake.functions.payload import shown_members
-from censolake.functions.text import like_contains, token_count, tokens_py
+from censolake.functions.text import like_contains, token_count, tokens_py, tokens_together
 from censolake.operators.views import joined_records
 
 INDEXED_COLUMNS = ("text", "census", "module", "state")
@@ -57,15 +57,14 @@ def _batch_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     Places are ordered by record, term and column; each posting is then one run.
     """
-    for batch in batches:
-        columns = [[tokens_py(text) for text in batch.column(c).to_pylist()] for c in INDEXED_COLUMNS]
-        sizes = [np.array([len(tokens) for tokens in column], np.int64) for column in columns]
+    for batch in (piece for batch in batches for piece in pieces(batch)):
+        columns, sizes = zip(*(tokens_together(batch.column(c)) for c in INDEXED_COLUMNS))
         record = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
         if not record.size:
             continue
         position = np.concatenate([np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) for n in sizes]).astype(np.int32)
         column = np.repeat(np.arange(len(columns)), [n.sum() for n in sizes])
-        terms = pa.array([token for texts in columns for tokens in texts for token in tokens], pa.string()).dictionary_encode()
+        terms = pa.concat_arrays(columns).dictionary_encode()
         held = record * len(terms.dictionary) + terms.indices.to_numpy()  # one number per record and term
         order = np.argsort(held * len(columns) + column, kind="stable")
         held, column = held[order], column[order]
@@ -117,7 +116,12 @@ def build_text_index(docs: DataFrame, by_term: bool = False) -> tuple[DataFrame,
         postings = (postings.groupBy("term", "id", "col").agg(F.array_sort(F.flatten(F.collect_list("positions"))).alias("positions"))
                     .withColumn("leads", F.row_number().over(Window.partitionBy("term", "id").orderBy("col")) == 1))
         postings = postings.sortWithinPartitions("term", "id", "col") if by_term else postings
-    return postings, docs.select("id", token_count(F.concat_ws(" ", *INDEXED_COLUMNS)).alias("n_tokens"))
+    return postings, record_lengths(docs)
+
+
+def record_lengths(docs: DataFrame) -> DataFrame:
+    """id and the number of tokens of each record."""
+    return docs.select("id", token_count(F.concat_ws(" ", *INDEXED_COLUMNS)).alias("n_tokens"))
 
 
 def write_text_index(catalog: DataFrame, records: DataFrame, index_dir: str) -> None:
@@ -131,9 +135,8 @@ def write_text_index(catalog: DataFrame, records: DataFrame, index_dir: str) ->
     docs = spark.read.parquet(f"{index_dir}/search_text")
     files = max(spark.sparkContext.defaultParallelism, -(-docs.count() // FILE_RECORDS))
     postings, _ = build_text_index(docs.repartition(files).sortWithinPartitions("id"), by_term=True)
-    _, lengths = build_text_index(docs)
     postings.write.mode("overwrite").parquet(f"{index_dir}/postings")
-    lengths.write.mode("overwrite").parquet(f"{index_dir}/doc_lengths")
+    record_lengths(docs).write.mode("overwrite").parquet(f"{index_dir}/doc_lengths")
 
 
 def read_text_index(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 
 from censolake.functions import payload
+from censolake.operators import search
 from censolake.sources import csvfiles, dbf, pieces
 from tests.fixtures import dbf_bytes
 
@@ -41,3 +42,11 @@ def test_few_parsed_payloads_are_held_at_a_time():
     assert peak < 10 << 20
     assert len(parsed) == 5_002 and parsed[4_999].as_py()["members"][3] == {"name": "name3", "kind": "string", "text": "text 4999 3"}
     assert [row["valid"] for row in parsed[-2:].to_pylist()] == [False, False]
+
+
+def test_postings_are_made_from_few_texts_at_a_time():
+    texts = [f"{i} " + "agua potable " * 100 for i in range(5_000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(5_000)), "text": texts, "census": ["C"] * 5_000, "module": ["m"] * 5_000, "state": [None] * 5_000})
+    postings = list(search._batch_postings(iter([batch])))
+    assert max(len(part.column("positions").values) for part in postings) <= 500_000
+    assert sum(len(part.column("positions").values) for part in postings) == 5_000 * 203

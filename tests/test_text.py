@@ -1,10 +1,12 @@
 """LIKE matching, accent folding and tokens, checked against SQLite's own behaviour."""
 
+import random
 import sqlite3
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from censolake.functions.text import like_contains, tokens, tokens_py
+from censolake.functions.text import like_contains, tokens, tokens_py, tokens_together
 
 VALUES = ["México", "MEXICO", "mexico", "Méx", "a%b", "a_b", "axb", "back\\slash", None, "Ojo de Agua", "ÁGUA"]
 NEEDLES = ["méx", "MÉX", "mex", "%", "a_b", "\\", "agua", "Á", "o d"]
@@ -39,3 +41,13 @@ def test_tokens_match_sqlite_unicode61():
         con.execute("INSERT INTO v VALUES (?)", (s,))
         want = [t for t, in con.execute("SELECT term FROM vv ORDER BY offset")]
         assert tokens_py(s) == want, s
+
+
+def test_texts_tokenised_together_keep_their_own_tokens():
+    chance = random.Random(1)
+    for _ in range(500):
+        texts = [None, *("".join(chance.choices("aB_ 1\0\n.ÑáİΣσςß中—\u0301²½𝔸😀é", k=chance.randrange(9))) for _ in range(chance.randrange(5)))]
+        found, sizes = tokens_together(pa.array(texts, pa.string()))
+        want = [tokens_py(text) for text in texts]
+        assert found.to_pylist() == sum(want, []) and sizes.tolist() == [len(tokens) for tokens in want], texts
+    assert [len(part) for part in tokens_together(pa.array([], pa.string()))] == [0, 0]
