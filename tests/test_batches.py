@@ -6,11 +6,12 @@ import tracemalloc
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from censolake.functions import payload
 from censolake.operators import search
-from censolake.sources import csvfiles, dbf, pieces
-from tests.fixtures import dbf_bytes
+from censolake.sources import archives, csvfiles, dbf, pieces, workbooks
+from tests.fixtures import dbf_bytes, files_frame
 
 
 def piece_frame(found) -> pd.DataFrame:
@@ -25,6 +26,14 @@ def test_dbf_rows_leave_in_batches_of_few_cells():
     assert [cells[0]["text"] for batch in out for cells in batch["cells"]] == [str(i) for i in range(60_000)]
 
 
+@pytest.mark.parametrize("read", [archives.extract_tables, workbooks.workbook_table])
+def test_files_reach_python_in_small_batches(spark, read):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    read(files_frame(spark, []))
+    assert int(spark.conf.get(limit)) <= 4 << 20
+
+
 def test_csv_rows_leave_in_batches_of_few_cells():
     header = ",".join(f"c{i}" for i in range(100))
     table = "\n".join([header, *(",".join([str(i)] * 100) for i in range(2_000))]).encode()
