@@ -26,6 +26,12 @@ def test_dbf_rows_leave_in_batches_of_few_cells():
     assert [cells[0]["text"] for batch in out for cells in batch["cells"]] == [str(i) for i in range(60_000)]
 
 
+def test_equal_dbf_cells_are_held_once():
+    table = dbf_bytes([("A", "N", 6, 0), ("B", "C", 3, 0)], [(str(i % 2), "x") for i in range(100)])
+    [batch] = dbf._decode(iter([piece_frame(pieces.dbf_pieces(io.BytesIO(table), 8 << 20))]))
+    assert len({id(cell) for cells in batch["cells"] for cell in cells}) == 3
+
+
 @pytest.mark.parametrize("read", [archives.extract_tables, workbooks.workbook_table])
 def test_files_reach_python_in_small_batches(spark, read):
     limit = "spark.sql.execution.arrow.maxBytesPerBatch"
